@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import with_computed
 from tickloom.session import configure
 
 # Spark's defaults would drop null fields and cut times to milliseconds.
@@ -29,17 +30,6 @@ _ANY_INSTANT = (
 )
 
 
-def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are evaluated once per row, however later filters use them.
-
-    The optimizer copies a projected expression into every filter above it. It does not look
-    through a generator, and this one yields exactly one row.
-    """
-    record = F.struct(*[value.alias(name) for name, value in columns.items()])
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(record)))
-
-
 def with_object(rows: DataFrame, name: str, text: Column, fields: Sequence[str]) -> DataFrame:
     """Add a struct of VARIANT ``fields``, null unless ``text`` is exactly one JSON object.
 

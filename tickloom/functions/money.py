@@ -1,20 +1,60 @@
 """Exact arithmetic on prices."""
 
+from collections.abc import Sequence
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import as_column
+
 PRICE_PLACES = 4
 UNITS_PER_DOLLAR = 10**PRICE_PLACES
 
+_DIGIT_BITS = 20
+_DIGIT_MASK = 2**_DIGIT_BITS - 1
+
+
+def exact_pct(pct: float) -> Column:
+    """A percentage as a decimal constant, so that comparisons with prices stay exact."""
+    return F.lit(Decimal(str(pct)))
+
+
+def price_units() -> Column:
+    """The stored price in ten-thousandths. Its twelve digits pass through a double unharmed."""
+    return F.rint(F.col("price").cast("double") * UNITS_PER_DOLLAR).cast("bigint")
+
 
 def notional() -> Column:
     """A trade's exact dollar value."""
     return F.col("price") * F.col("volume")
 
 
+def notional_digits() -> list[Column]:
+    """A trade's value in price units, as four base 2^20 digits, the lowest first.
+
+    The value itself can overflow a BIGINT, and wide decimals are slow to add. Each of these digits
+    can be summed as a BIGINT over 2^43 trades.
+    """
+    units, volume = price_units(), F.col("volume")
+    low = units.bitwiseAND(_DIGIT_MASK) * volume
+    high = F.shiftright(units, _DIGIT_BITS) * volume + F.shiftright(low, _DIGIT_BITS)
+    lower_digits = [low, high, F.shiftright(high, _DIGIT_BITS)]
+    top_digit = F.shiftright(high, 2 * _DIGIT_BITS)
+    return [*(digit.bitwiseAND(_DIGIT_MASK) for digit in lower_digits), top_digit]
+
+
+def notional_from_digits(sums: Sequence[Column]) -> Column:
+    """The exact dollar value that sums of :func:`notional_digits` stand for."""
+    units = sums[-1].cast("decimal(19,0)")
+    for digit_sum in reversed(sums[:-1]):
+        units = units * 2**_DIGIT_BITS + digit_sum
+    return (units.cast("decimal(34,0)") * F.lit(Decimal(1) / UNITS_PER_DOLLAR)).cast("decimal(38,4)")
+
+
 def total_notional() -> Column:
     """The exact dollar value of a group of trades, as an aggregate."""
-    return F.sum(notional()).cast("decimal(38,4)")
+    return notional_from_digits([F.sum(digit) for digit in notional_digits()])
 
 
 def average_price(amount: Column | str, weight: Column | str) -> Column:
@@ -22,8 +62,8 @@ def average_price(amount: Column | str, weight: Column | str) -> Column:
 
     Both sides are scaled to integers first, so the division is usually the only rounding step.
     """
-    units = (_column(amount) * UNITS_PER_DOLLAR).cast("decimal(38,0)")
-    return F.try_divide(units.cast("double"), _column(weight).cast("double") * UNITS_PER_DOLLAR)
+    units = (as_column(amount) * UNITS_PER_DOLLAR).cast("decimal(38,0)")
+    return F.try_divide(units.cast("double"), as_column(weight).cast("double") * UNITS_PER_DOLLAR)
 
 
 def rounded_average_price(amount: Column | str, weight: Column | str) -> Column:
@@ -32,8 +72,8 @@ def rounded_average_price(amount: Column | str, weight: Column | str) -> Column:
     Decimal division rounds by itself, and rounding its result again can cross a half. So the
     last place is decided from the exact remainder.
     """
-    units = (_column(amount) * UNITS_PER_DOLLAR).cast("decimal(38,0)")
-    divisor = F.nullif(_column(weight), F.lit(0)).cast("decimal(19,0)")
+    units = (as_column(amount) * UNITS_PER_DOLLAR).cast("decimal(38,0)")
+    divisor = F.nullif(as_column(weight), F.lit(0)).cast("decimal(19,0)")
     remainder = units % divisor
     carry = F.call_function("div", remainder * 2, divisor)
     return (((units - remainder) / divisor + carry) / UNITS_PER_DOLLAR).cast("decimal(28,4)")
@@ -41,15 +81,11 @@ def rounded_average_price(amount: Column | str, weight: Column | str) -> Column:
 
 def float_change_pct(new: Column | str, old: Column | str) -> Column:
     """Percent change computed on doubles, as the alert rules do; null if ``old`` is zero."""
-    new, old = _column(new).cast("double"), _column(old).cast("double")
+    new, old = as_column(new).cast("double"), as_column(old).cast("double")
     return F.try_divide(new - old, old) * 100
 
 
 def change_pct(new: Column | str, old: Column | str) -> Column:
     """Percent change from the exact difference of two prices; null if ``old`` is zero."""
-    new, old = _column(new), _column(old)
+    new, old = as_column(new), as_column(old)
     return F.try_divide(((new - old) * 100).cast("double"), old.cast("double"))
-
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value

@@ -1,15 +1,19 @@
 """Served tables that take in each day's stored trades without reading the older ones."""
 
+from datetime import date, datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MINUTE, bucket_start, utc_date
+from tickloom.functions.clock import DAY, MINUTE, bucket_start, instant, utc_date
 from tickloom.functions.money import average_price
 from tickloom.operators.tallies import merge_tallies, ohlcv, tally
 from tickloom.plans.scratch import materialize
 from tickloom.sources.loads import Load
 from tickloom.sources.snapshots import SnapshotTable
 
+_ONE_DAY = timedelta(days=1)
+
 
 class SymbolSummaryTable:
     """Latest price, weighted average price and range per symbol."""
@@ -53,9 +57,17 @@ class MinuteBarTable:
         )
 
 
+def stored_before_today(trades: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """The loads that are complete. A day is merged only once, so it must be over by then."""
+    return trades.where(F.col("stored_at") < bucket_start(instant(as_of), DAY))
+
+
 def _merge_loads(table: SnapshotTable, trades: DataFrame, keys: list[Column], unused: str) -> None:
-    """Tally all loads in one pass over the trades, then merge them one at a time."""
+    """Tally all new loads in one pass over the trades, then merge them one at a time."""
     names = trades.select(*keys).columns
+    for first, last in _stretches(sorted(map(date.fromisoformat, table.sources()))):
+        stored_at = F.col("stored_at")
+        trades = trades.where((stored_at < instant(first)) | (stored_at >= instant(last + _ONE_DAY)))
     loads = materialize(
         tally(trades, *keys, utc_date("stored_at").alias("last_load"))
         .withColumn("load_count", F.lit(1).cast("bigint"))
@@ -65,4 +77,12 @@ def _merge_loads(table: SnapshotTable, trades: DataFrame, keys: list[Column], un
     table.create(loads.schema)
     for day in sorted(loads.agg(F.collect_set("last_load")).first()[0]):
         changes = loads.where(F.col("last_load") == day)
-        table.upsert(changes, Load(f"stored-{day}"), lambda rows: merge_tallies(rows, *names))
+        table.upsert(changes, Load(day.isoformat()), lambda rows: merge_tallies(rows, *names))
+
+
+def _stretches(days: list[date]) -> list[tuple[date, date]]:
+    """Sorted days as unbroken ranges, which the Parquet reader can use to skip merged trades."""
+    known = set(days)
+    firsts = [day for day in days if day - _ONE_DAY not in known]
+    lasts = [day for day in days if day + _ONE_DAY not in known]
+    return list(zip(firsts, lasts))

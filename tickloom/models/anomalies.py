@@ -16,7 +16,7 @@ from tickloom.operators.alert_rules import (
 )
 from tickloom.plans.scratch import materialize
 
-TRAITS = ["price_move", "volume_size", "trade_rate"]
+TRAITS = ["price_move", "trade_size", "trade_rate"]
 
 # One in a thousand draws from a normal distribution in three dimensions lies further out.
 UNUSUAL_SCORE = 4.033
@@ -29,7 +29,7 @@ _PRIOR_VARIANCE = 2.0
 def score_unusual_trading(trades: DataFrame, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
     """Score every traded minute by its Mahalanobis distance from the symbol's normal minute.
 
-    A minute is described by the logarithms of its price range, volume and trade count. The fit is
+    A minute is described by the logarithms of its price range, volume per trade and trade count. The fit is
     repeated without the minutes it found unusual, so that they do not hide each other. Because
     the traits are correlated, an odd mix stands out too, such as a wide range on a single small
     trade. ``main_factor`` is the trait furthest from normal, and ``missed_by_rules`` marks the
@@ -73,7 +73,7 @@ def _minute_traits(trades: DataFrame, rules: AlertRules) -> DataFrame:
         .withColumns(
             {
                 "price_move": F.log1p(F.col("range_pct") * 10),
-                "volume_size": F.log1p(F.col("volume") / 100),
+                "trade_size": F.log1p(F.col("volume") / F.col("trade_count") / 100),
                 "trade_rate": F.log("trade_count"),
             }
         )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import text
 from tickloom.functions.clock import MINUTE, SECOND, bucket_no
-from tickloom.functions.money import change_pct, float_change_pct
+from tickloom.functions.money import change_pct, exact_pct, float_change_pct
 from tickloom.plans.running import First, Highest, Lowest, Reach, Total
 from tickloom.plans.sliding import trailing
 
@@ -150,7 +150,7 @@ def window_price_swings(trades: DataFrame, seconds: int = 60, pct: float = 2) ->
     low, high = F.col("window_low"), F.col("window_high")
     return (
         trailing(usable, ["symbol"], "ingested_at", "id", seconds * SECOND, extremes)
-        .where((high - low) * 100 >= low * F.lit(pct).cast("decimal(12,6)"))
+        .where((high - low) * 100 >= low * exact_pct(pct))
         .select("id", "symbol", "price", low, high, change_pct(high, low).alias("swing_pct"))
     )
 

@@ -15,6 +15,8 @@ from tickloom.functions.clock import (
     in_session,
     shifted,
 )
+from tickloom.functions.columns import with_computed
+from tickloom.functions.money import UNITS_PER_DOLLAR, exact_pct, price_units
 from tickloom.operators.ingest import accepted_trades, classify_frames, decode_messages
 from tickloom.operators.intraday import SYMBOL_DAY, dated
 from tickloom.plans.running import First, Highest, Reach, running, with_neighbours
@@ -177,21 +179,22 @@ def bad_prints(
 ) -> DataFrame:
     """Trades priced at or below zero, or more than ``pct`` percent off their neighbours' median."""
     price, median, count = F.col("price"), F.col("median_price"), F.size("neighbours")
-    limit = F.lit(pct).cast("decimal(12,6)")
     middle = [F.get("neighbours", F.shiftright(count - back, 1)) for back in (1, 0)]
-    is_outlier = (
-        (count >= min_neighbours) & (median > 0) & (F.abs(price - median) * 100 > median * limit)
-    )
+    exact_median = (middle[0] + middle[1]).cast("decimal(13,0)") / (2 * UNITS_PER_DOLLAR)
+    is_far = F.abs(price - median) * 100 > median * exact_pct(pct)
+    is_outlier = (count >= min_neighbours) & (median > 0) & is_far
     reason = F.when(price <= 0, "not_positive").when(is_outlier, "outlier")
+
     # Most trades are close to all their neighbours, and need no median to be cleared.
-    low, high = (extreme("neighbours").cast("double") for extreme in (F.array_min, F.array_max))
-    furthest = F.greatest(high - price, price - low)
-    suspect = (price <= 0) | (furthest * 200 > low * pct)
+    units, low, high = F.col("units"), F.array_min("neighbours"), F.array_max("neighbours")
+    is_suspect = (units <= 0) | (F.greatest(high - units, units - low) * 200 > low * pct)
+    measured = dated(trades).withColumn("units", price_units())
+    suspects = with_neighbours(measured, SYMBOL_DAY, TRADE_ORDER, "units", each_side).where(
+        is_suspect
+    )
     return (
-        with_neighbours(dated(trades), SYMBOL_DAY, TRADE_ORDER, "price", each_side)
-        .where(suspect)
-        .withColumn("neighbours", F.sort_array("neighbours"))
-        .withColumn("median_price", ((middle[0] + middle[1]) / 2).cast("decimal(13,5)"))
+        with_computed(suspects, neighbours=F.sort_array(F.array_compact("neighbours")))
+        .withColumn("median_price", exact_median.cast("decimal(13,5)"))
         .select("id", "symbol", "price", "median_price", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )

@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import text
+from tickloom.functions.columns import with_computed
 from tickloom.functions.json_fields import (
     OUTPUT_OPTIONS,
     as_integer,
     as_number,
     as_string,
     parse_instant,
-    with_computed,
     with_object,
 )
 from tickloom.schemas import MAX_SYMBOL_LENGTH, MESSAGE_POSITION, PRICE, TRADE_FIELDS

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType
 
+from tickloom.functions.columns import as_column, with_computed
 from tickloom.plans.slicing import SLICE, Slices, slice_hot_keys
 
 
@@ -36,7 +37,7 @@ class Measure:
 
     @property
     def column(self) -> Column:
-        return F.col(self.value) if isinstance(self.value, str) else self.value
+        return as_column(self.value)
 
     def only(self, condition: Column, reach: Reach | None = None) -> "Measure":
         """The same measure over the rows that meet ``condition``."""
@@ -170,23 +171,24 @@ def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str
 def with_neighbours(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], value: str, count: int
 ) -> DataFrame:
-    """Add ``neighbours``: ``value``, never null, of up to ``count`` rows on either side."""
+    """Add ``neighbours``: the ``value``, which is never null, of ``count`` rows on either side.
+
+    Near the ends of a key's rows the array is shorter or holds nulls.
+    """
     slices = slice_hot_keys(rows, by, order)
     window = slices.window().orderBy(*order)
-    distances = range(1, count + 1)
-    before = [F.lag(value, distance).over(window) for distance in distances]
-    after = [F.lead(value, distance).over(window) for distance in distances]
-    placed = slices.rows.repartition(*slices.keys).withColumns(
-        {"_before": F.array_compact(F.array(*before)), "_after": F.array_compact(F.array(*after))}
-    )
-    sides = [F.col("_before"), F.col("_after")]
+    sides = {
+        name: F.array(*[shift(value, step + 1).over(window) for step in range(count)])
+        for name, shift in [("_before", F.lag), ("_after", F.lead)]
+    }
+    placed = slices.rows.repartition(*slices.keys).withColumns(sides)
     if slices.is_cut is not None:
         placed = slices.attach(placed, _values_around_slices(slices, order, value, count))
-        sides = [
-            F.slice(F.concat(side, F.coalesce(beyond, F.array())), 1, count)
-            for side, beyond in zip(sides, ["_before_slice", "_after_slice"])
-        ]
-    return placed.select(*rows.columns, F.concat(*sides).alias("neighbours"))
+        for name in sides:
+            at_edge = F.col(name)[count - 1].isNull() & F.col(f"{name}_slice").isNotNull()
+            continued = F.slice(F.concat(F.array_compact(name), f"{name}_slice"), 1, count)
+            placed = placed.withColumn(name, F.when(at_edge, continued).otherwise(F.col(name)))
+    return with_computed(placed, neighbours=F.concat(*sides)).select(*rows.columns, "neighbours")
 
 
 def _inputs(measures: Mapping[str, Measure]) -> dict[str, Column]:

@@ -8,10 +8,12 @@ is spread by its tie-breaker. Results never depend on where the cuts fall; only
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tickloom.functions.columns import with_computed
 from tickloom.functions.json_fields import OUTPUT_OPTIONS
 
 SLICE = "_slice"
@@ -87,9 +89,13 @@ def slice_hot_keys(rows: DataFrame, by: Sequence[str], order: Sequence[str]) ->
     if not found.cut_count:
         return Slices(rows, by)
 
-    # Passed as text, each of these lists is one call to the JVM instead of thousands.
     is_cut = F.expr(f"{key_hash} IN ({', '.join(f'{key}L' for key in found.hot_keys)})")
-    cuts = F.from_json(F.lit(found.cuts), ArrayType(sample.schema["place"].dataType))
+    # As a subquery on a fixed row, the cuts are the same in every pass and do not swell the plan.
+    cuts = (
+        rows.sparkSession.createDataFrame(pa.table({"cuts": [found.cuts]}))
+        .select(F.from_json("cuts", ArrayType(sample.schema["place"].dataType)))
+        .scalar()
+    )
     rows = rows.withColumns({"_place": F.when(is_cut, place), SLICE: F.when(is_cut, 0)})
     return Slices(_count_cuts_passed(rows, cuts, found.cut_count).drop("_place"), by, is_cut)
 
@@ -111,4 +117,5 @@ def _count_cuts_passed(rows: DataFrame, cuts: Column, cut_count: int) -> DataFra
         further = F.col(SLICE) + 2**power
         passed = F.get(cuts, further - 1) <= F.col("_place")
         rows = rows.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
-    return rows
+    # Substituted into one another, as for a join key, the steps would grow exponentially.
+    return with_computed(rows, **{SLICE: F.col(SLICE)})

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +33,14 @@ from tickloom.streaming.producer import start_producer
 from tickloom.streaming.runner import finish
 from tickloom.streaming.silences import QuietSymbols
 
+Live = TypeVar("Live")
+
 
 def _topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     return FolderTopic(spark, table_path(data_dir, "trade_messages"))
 
 
-def _caught_up[Live](kind: type[Live], spark: SparkSession, data_dir: str) -> Live:
+def _caught_up(kind: type[Live], spark: SparkSession, data_dir: str) -> Live:
     """A new live table of this kind that has taken in the whole topic."""
     live = kind(spark, scratch_folder(spark, "live"))
     finish(live.start(_topic(spark, data_dir)))

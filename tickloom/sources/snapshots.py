@@ -71,6 +71,10 @@ class SnapshotTable:
         """Whether the table already reflects ``load``."""
         return self._versions.has(load)
 
+    def sources(self) -> list[str]:
+        """The sources from which the table has taken a load."""
+        return list(self._versions.current()["loads"])
+
     def partitions(self) -> list[str]:
         return sorted(self._versions.current().get("partitions", {}))
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import HOUR, SECOND, bucket_no, utc_date
-from tickloom.functions.money import change_pct
+from tickloom.functions.money import change_pct, exact_pct
 from tickloom.operators.alert_log import trading_after_alerts
 from tickloom.operators.bars import daily_closes, priced
 from tickloom.operators.ingest import accepted_trades
@@ -48,7 +48,7 @@ class MovesFromClose:
         closes = materialize(daily_closes(history))
         live = dated(priced(accepted_trades(topic.stream(self.checkpoint))))
         price, close = F.col("price"), F.col("prior_close")
-        is_far = F.abs(price - close) * 100 >= close * F.lit(self.pct).cast("decimal(12,6)")
+        is_far = F.abs(price - close) * 100 >= close * exact_pct(self.pct)
 
         def flag(batch: DataFrame, load: Load) -> None:
             with cached(batch), cached(_prior_closes(batch, closes)) as prior:
