@@ -82,7 +82,9 @@ def awkward_tables(seed=0):
     def moment():
         if rng.random() < 0.3:
             return datetime(2024, 3, 11, 14) + timedelta(minutes=rng.randrange(150))
-        step = timedelta(seconds=15 * rng.randint(-8, 24), microseconds=rng.choice([0, 0, 0, 1, -1]))
+        step = timedelta(
+            seconds=15 * rng.randint(-8, 24), microseconds=rng.choice([0, 0, 0, 1, -1])
+        )
         return datetime(2024, 3, *rng.choice(anchors)) + step
 
     def price():
@@ -117,7 +119,8 @@ def awkward_tables(seed=0):
     alerts = []
     for number in ids[1_400:]:
         symbol, kind = rng.choice(symbols), rng.choice(["price_spike"] * 4 + ["volume_spike", "x"])
-        alerts.append((number, symbol, kind, rng.choice(wordings).format(symbol), price(), moment()))
+        text = rng.choice(wordings).format(symbol)
+        alerts.append((number, symbol, kind, text, price(), moment()))
 
     def fields():
         _, symbol, cost, size, vendor_time, seen, _ = rng.choice(trades)
@@ -144,9 +147,9 @@ def awkward_tables(seed=0):
         frames.append((number * 2**50 - 5, seen, payload))
 
     headlines = [None, "", "b", "B", "\U0001d538", "ﬁ"]
-    epoch = datetime(1970, 1, 1)
+    epoch, second = datetime(1970, 1, 1), timedelta(seconds=1)
     news = [
-        (rng.choice(symbols), int((moment() - epoch).total_seconds()) - rng.choice([0, 1_800]), text)
+        (rng.choice(symbols), (moment() - epoch) // second - rng.choice([0, 1_800]), text)
         for text in rng.choices(headlines, k=300)
     ]
     news += [("AAA", time, "edge") for time in (None, 0, 2**63 - 1, 1709251200, 1711929600)]

@@ -100,9 +100,11 @@ def test_rules_on_a_stream_that_restarts_after_every_trade(spark, tmp_path):
         topic = FolderTopic(spark, land(tmp_path, "trade_messages", sent))
         finish(start_alerter(topic, warehouse, start="earliest"))
     alerts = warehouse.alerts.read()
-    assert sorted(rows_of(alerts.selectExpr("msg_offset div 100", "message"))) == expected_messages(cases)
+    fired = alerts.selectExpr("msg_offset div 100", "message")
+    assert sorted(rows_of(fired)) == expected_messages(cases)
     assert alerts.select("id").distinct().count() == alerts.count()
-    assert sorted(rows_of(alerts.where("symbol = 'LATE'").select("created_at"))) == [(at(5),), (at(130),)]
+    late = alerts.where("symbol = 'LATE'").select("created_at")
+    assert sorted(rows_of(late)) == [(at(5),), (at(130),)]
 
 
 def test_window_and_thresholds_are_parameters(spark):

@@ -16,7 +16,8 @@ def test_a_day_at_the_command_line(spark, tmp_path, capsys):
     land(tmp_path, "trades", [trade(1, -600, symbol="OLD")])
     land(tmp_path, "alerts", [alert(1, -600, "OLD")])
     home = tmp_path / "warehouse"
-    data, topic, warehouse = f"--data={tmp_path}", f"--topic={tmp_path}/topic", f"--warehouse={home}"
+    data, topic = f"--data={tmp_path}", f"--topic={tmp_path}/topic"
+    warehouse = f"--warehouse={home}"
 
     main(["import", f"--source={tmp_path}", "--load=history", warehouse])
     main(["produce", data, topic, warehouse])

@@ -3,7 +3,7 @@
 import math
 import random
 from datetime import datetime
-from decimal import ROUND_HALF_UP, Decimal, localcontext
+from decimal import ROUND_HALF_UP, localcontext
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -21,8 +21,12 @@ def doubles(spark, values):
 
 def test_fixed_prints_the_exact_binary_value(spark):
     rng = random.Random(0)
-    values = [0.005, 0.015, 0.125, 0.5, 2.675, 10.5, 0.001, 0.0, 1e15 + 0.125, 1e23, 1.7e308, 5e-324]
-    values += [math.nextafter(2.0**power, side) for power in (43, 53, 63, 64) for side in (0, 2**99)]
+    values = [
+        0.005, 0.015, 0.125, 0.5, 2.675, 10.5, 0.001, 0.0, 1e15 + 0.125, 1e23, 1.7e308, 5e-324
+    ]
+    values += [
+        math.nextafter(2.0**power, side) for power in (43, 53, 63, 64) for side in (0, 2**99)
+    ]
     values += [2.0**43 + 0.5, 2.0**63, math.inf, math.nan]
     values += [round(rng.random() * 10 ** rng.randrange(25), 3) for _ in range(3_000)]
     values += [-value for value in values]

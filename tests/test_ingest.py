@@ -45,11 +45,26 @@ def expected_fields(fields, names):
 
 
 def test_decoding_agrees_with_a_plain_json_parser(spark):
-    decoded = ingest.decode_messages(messages(spark, OBJECTS)).select("malformed", *TRADE_FIELDS[:4])
+    decoded = ingest.decode_messages(messages(spark, OBJECTS)).select(
+        "malformed", *TRADE_FIELDS[:4]
+    )
     names = ["symbol", "price", "volume", "timestamp"]
     assert rows_of(decoded) == [(False, *expected_fields(json.loads(v), names)) for v in OBJECTS]
 
 
+def test_the_producers_layout_decodes_like_any_other(spark):
+    symbols = ["", "A B", "$1", "Å", 'Q"', "\\", "\x7f"]
+    sent = [body(0, price, price, symbol) for price in (0, 0.1, -1, 1e22, 7) for symbol in symbols]
+    sent += [body(timestamp=time) for time in (0, 10**18 - 1, 2**63, 1.0)]
+    sent += [body(ingested_at="soon"), body() + "x", body() + "\n", body() * 2]
+    sent += [body().replace(": 100", spelling) for spelling in (":100", ": 0100", ": 100.", ": ١")]
+    plain, indented = (
+        rows_of(ingest.decode_messages(messages(spark, values)).drop("msg_value"))
+        for values in (sent, [f" {value}" for value in sent])
+    )
+    assert plain == indented
+
+
 def test_anything_but_one_object_in_utf8_is_malformed(spark):
     values = [*NOT_ONE_OBJECT, None, b'{"symbol": "\xff"}', "{}".encode("utf-16")]
     decoded = ingest.decode_messages(messages(spark, values)).select("malformed", *TRADE_FIELDS)
@@ -140,7 +155,8 @@ def test_a_watchlist_may_be_a_list_or_a_table(spark):
     ticks = ingest.flatten_frames(table(spark, "feed_frames", sent))
     subscriptions = table(spark, "subscriptions", [("A", at(0)), ("A", at(1)), (None, at(0))])
     for watchlist in (["A"], subscriptions):
-        assert sorted(rows_of(ingest.watched(ticks, watchlist).select("tick_index"))) == [(0,), (3,)]
+        kept = ingest.watched(ticks, watchlist)
+        assert sorted(rows_of(kept.select("tick_index"))) == [(0,), (3,)]
 
 
 def test_validation_rounds_and_names_the_first_fault(spark):

@@ -33,10 +33,12 @@ def trades(spark, data_dir):
 
 def assert_blind_to_the_future(predict, trades, predictions):
     """Taking away later trades, and dealing the rest out differently, changes no prediction."""
-    earlier = predict(trades.where(F.col("ingested_at") < instant(MIDDAY)).repartition(3), TEST_FROM)
+    morning = trades.where(F.col("ingested_at") < instant(MIDDAY))
+    earlier = predict(morning.repartition(3), TEST_FROM)
     columns = ["symbol", "interval_start", predictions.columns[-1]]
     before_midday = predictions.where(F.col("interval_start") < instant(MIDDAY))
-    assert sorted(rows_of(earlier.select(*columns))) == sorted(rows_of(before_midday.select(*columns)))
+    expected = sorted(rows_of(before_midday.select(*columns)))
+    assert sorted(rows_of(earlier.select(*columns))) == expected
 
 
 def test_volume_forecast_beats_both_naive_ones(trades, data_dir):
@@ -69,7 +71,8 @@ def test_spike_labels_follow_the_price_rule(trades, data_dir):
         SELECT *, (symbol, interval_start + INTERVAL 5 MINUTES) IN (
             SELECT (symbol, {INTERVAL_START}) FROM ({PRICE_SPIKES_SQL})) AS spiked_next
         FROM (SELECT symbol, {INTERVAL_START} AS interval_start, count(*) AS trade_count
-              FROM {UTC_TRADES} WHERE symbol <> '' AND ingested_at >= '{TEST_FROM:%F}' GROUP BY ALL)"""
+              FROM {UTC_TRADES} WHERE symbol <> '' AND ingested_at >= '{TEST_FROM:%F}'
+              GROUP BY ALL)"""
     assert_matches_sql(predictions.drop("probability"), observed, data_dir)
     assert_blind_to_the_future(forecasts.predict_price_spikes, trades, predictions)
 
@@ -81,7 +84,8 @@ def test_market_factor_is_the_leading_singular_vector(trades, data_dir, gram_lim
     wide = returns.pivot(index="step", columns="symbol", values="log_return").clip(-0.02, 0.02)
     wide = wide.loc[:, wide.abs().max() > 0]
     _, strengths, directions = np.linalg.svd(wide.fillna(0))
-    loadings, share = directions[0] * np.sign(directions[0].sum()), strengths[0] ** 2 / sum(strengths**2)
+    loadings = directions[0] * np.sign(directions[0].sum())
+    share = strengths[0] ** 2 / sum(strengths**2)
     found = comovement.market_factor(trades).toPandas().set_index("symbol").sort_index()
     assert found.return_count.to_dict() == wide.count().to_dict()
     np.testing.assert_allclose(found.loading, loadings, atol=1e-7)
@@ -114,11 +118,15 @@ def test_clipping_equals_repeated_exact_rounds(spark):
                 break
             kept = [size for size in kept if n * size <= limit]
     rows = [trade(0, 0, 1, size, symbol) for symbol in sizes for size in [*sizes[symbol], 0, -5]]
-    assert_same_rows(rows_of(baselines.clipped_volume_baseline(table(spark, "trades", rows))), expected)
+    assert_same_rows(
+        rows_of(baselines.clipped_volume_baseline(table(spark, "trades", rows))), expected
+    )
 
 
 def test_clusters_are_stable_and_repeatable(trades, data_dir):
-    counts = duck(data_dir).sql(f"SELECT symbol, slot, count(*) AS n FROM {SESSION_TRADES} GROUP BY ALL")
+    counts = duck(data_dir).sql(
+        f"SELECT symbol, slot, count(*) AS n FROM {SESSION_TRADES} GROUP BY ALL"
+    )
     counts = counts.df().pivot(index="symbol", columns="slot", values="n").fillna(0)
     profiles = counts.div(counts.sum(axis=1), axis=0)
     found = baselines.cluster_symbols(trades).toPandas().set_index("symbol").sort_index()
@@ -127,14 +135,20 @@ def test_clusters_are_stable_and_repeatable(trades, data_dir):
 
     assert found.trade_count.to_dict() == counts.sum(axis=1).to_dict()
     assert list(found.cluster_no.unique()) == [0, 1, 2, 3]
-    np.testing.assert_allclose(found.distance, distances[range(len(found)), found.cluster_no], atol=1e-9)
+    np.testing.assert_allclose(
+        found.distance, distances[range(len(found)), found.cluster_no], atol=1e-9
+    )
     np.testing.assert_allclose(found.distance, distances.min(axis=1), atol=1e-5)
     again = baselines.cluster_symbols(trades.repartition(5)).select("symbol", "cluster_no")
     assert dict(rows_of(again)) == found.cluster_no.to_dict()
 
 
 def test_few_distinct_profiles_get_a_cluster_each(spark):
-    rows = [trade(n, seconds, symbol=name) for n, (name, seconds) in enumerate(zip("CBA", [0, 3_600, 0]))]
+    rows = [
+        trade(n, seconds, symbol=name) for n, (name, seconds) in enumerate(
+            zip("CBA", [0, 3_600, 0])
+        )
+    ]
     clusters = baselines.cluster_symbols(table(spark, "trades", rows))
     assert sorted(rows_of(clusters)) == [("A", 1, 0, 0.0), ("B", 1, 1, 0.0), ("C", 1, 0, 0.0)]
 
@@ -143,7 +157,10 @@ def test_a_burst_of_ordinary_trades_is_unusual_though_no_rule_fires(spark):
     rng = random.Random(2)
     times = [m * 60 + rng.uniform(0, 59) for m in range(300) for _ in range(rng.randint(3, 6))]
     times += [100 * 60 + rng.uniform(0, 59) for _ in range(150)]
-    rows = [trade(n, time, round(rng.gauss(100, 0.05), 2), rng.randint(80, 120)) for n, time in enumerate(times)]
+    rows = [
+        trade(n, time, round(rng.gauss(100, 0.05), 2), rng.randint(80, 120))
+        for n, time in enumerate(times)
+    ]
     rows.append(trade(-1, 200 * 60 + 59.5, 100, 90_000))
     unusual = anomalies.score_unusual_trading(table(spark, "trades", rows)).where("is_unusual")
     assert sorted(rows_of(unusual.select("minute", "main_factor", "missed_by_rules"))) == [
@@ -163,5 +180,7 @@ def test_planted_volatility_regimes_are_recovered(spark):
     labelled = regimes.volatility_regimes(table(spark, "trades", rows))
     found = rows_of(labelled.select("symbol", "minute", "regime"))
     assert np.mean([(row[2] == "turbulent") == turbulent[row[:2]] for row in found]) > 0.9
-    calm, wild = sorted(rows_of(labelled.select("regime", "stay_probability", "threshold_pct").distinct()))
+    calm, wild = sorted(
+        rows_of(labelled.select("regime", "stay_probability", "threshold_pct").distinct())
+    )
     assert calm[1] > wild[1] > 0.9 and wild[2] > 3 * calm[2] == 6.0

@@ -9,8 +9,17 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from tickloom.plans.components import component_roots
-from tickloom.plans.running import First, Highest, Last, Lowest, Reach, Total
-from tickloom.plans.running import numbered, running, with_neighbours
+from tickloom.plans.running import (
+    First,
+    Highest,
+    Last,
+    Lowest,
+    Reach,
+    Total,
+    numbered,
+    running,
+    with_neighbours,
+)
 from tickloom.plans.scratch import materialize
 from tickloom.plans.selection import exact_percentile
 from tickloom.plans.slicing import slice_hot_keys
@@ -100,7 +109,8 @@ def test_neighbours_reach_across_several_slices(spark, any_slicing):
         place = own.index(number)
         expected.append((number, own[max(place - 12, 0) : place] + own[place + 1 : place + 13]))
     found = with_neighbours(frame_of(spark, rows), ["key"], ["time", "id"], "id", 12)
-    assert sorted(rows_of(found.select("id", F.sort_array(F.array_compact("neighbours"))))) == expected
+    neighbours = F.sort_array(F.array_compact("neighbours"))
+    assert sorted(rows_of(found.select("id", neighbours))) == expected
 
 
 def test_a_third_of_all_rows_on_one_key_and_one_instant_is_spread_out(spark):

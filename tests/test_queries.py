@@ -35,7 +35,9 @@ def outcomes(request, spark, data_root, tmp_path_factory):
     sessions["awkward"].conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
     sessions["awkward"].conf.set(SLICE_ROWS_SETTING, 20)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(4)
     yield {
         (kind, name): pool.submit(check, sessions[kind], folders[kind], name)

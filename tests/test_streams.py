@@ -98,10 +98,14 @@ def test_table_writer_stores_or_quarantines_each_message_once(survived):
     warehouse = survived.opened(Warehouse)
     stored = warehouse.trades.read()
     assert_matches_sql(
-        stored.select(*MESSAGE_POSITION, *TRADE_FIELDS), streams.STORE_TRADES_STREAM_SQL, survived.data
+        stored.select(*MESSAGE_POSITION, *TRADE_FIELDS),
+        streams.STORE_TRADES_STREAM_SQL,
+        survived.data,
     )
     assert stored.where("stored_at IS NOT NULL").select("id").distinct().count() == stored.count()
-    rejects = rows_of(warehouse.quarantine.read().select("msg_offset", "raw_value", "reject_reason"))
+    rejects = rows_of(
+        warehouse.quarantine.read().select("msg_offset", "raw_value", "reject_reason")
+    )
     sent = {offset: value for offset, _, _, value, _ in survived.messages}
     assert len(rejects) + stored.count() == len(sent)
     assert all(reason and value == sent[offset] for offset, value, reason in rejects)
@@ -141,7 +145,9 @@ def test_followups_do_not_depend_on_which_side_came_first(survived):
 
 
 def test_busiest_symbols_keep_their_bounds(survived):
-    found = {row[:2]: row[2:] for row in rows_of(survived.opened(live_tables.BusiestSymbols).read())}
+    found = {
+        row[:2]: row[2:] for row in rows_of(survived.opened(live_tables.BusiestSymbols).read())
+    }
     exact = duck(survived.data).sql(f"""
         SELECT date_trunc('hour', appended_at) AS hour, symbol, count(*),
                sum(count(*)) OVER (PARTITION BY hour)
@@ -158,7 +164,9 @@ def test_busiest_symbols_keep_their_bounds(survived):
 
 def test_producer_sends_each_tick_once_and_in_order(survived):
     messages = decode_messages(survived.opened(FolderTopic).read())
-    assert_matches_sql(messages.select(*TICK_POSITION, *TRADE_FIELDS), WATCHED_TICKS_SQL, survived.data)
+    assert_matches_sql(
+        messages.select(*TICK_POSITION, *TRADE_FIELDS), WATCHED_TICKS_SQL, survived.data
+    )
     sent = sorted(rows_of(messages.select(*MESSAGE_POSITION, *TICK_POSITION, "msg_key", "symbol")))
     assert all(key == symbol.encode() for *_, key, symbol in sent)
     assert len({(row[0], row[4]) for row in sent}) == len({row[4] for row in sent})
@@ -174,7 +182,8 @@ def test_live_consumers_skip_the_backlog_only_on_their_first_start(spark, tmp_pa
     for sent in [*arrivals, [message(7, body(2, 103))]]:
         topic = FolderTopic(spark, land(tmp_path, "trade_messages", sent))
         finish(*consumers.start_consumers(topic, warehouse).values())
-    assert sorted(rows_of(consumers.read_relay(warehouse).select("msg_offset"))) == [(0,), (6,), (7,)]
+    relayed = consumers.read_relay(warehouse)
+    assert sorted(rows_of(relayed.select("msg_offset"))) == [(0,), (6,), (7,)]
     assert rows_of(warehouse.alerts.read().select("message")) == [
         ("AAA price UP 3.00% in 60s ($100.00 -> $103.00)",)
     ]
@@ -183,8 +192,12 @@ def test_live_consumers_skip_the_backlog_only_on_their_first_start(spark, tmp_pa
 
 def test_consumers_go_on_while_one_is_stopped(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "warehouse")
-    topic = FolderTopic(spark, land(tmp_path, "trade_messages", [message(0, body())]), files_per_batch=1)
-    queries = consumers.start_consumers(topic, warehouse, live_start="earliest", interval="1 second")
+    topic = FolderTopic(
+        spark, land(tmp_path, "trade_messages", [message(0, body())]), files_per_batch=1
+    )
+    queries = consumers.start_consumers(
+        topic, warehouse, live_start="earliest", interval="1 second"
+    )
     try:
         writer = queries.pop(consumers.TABLE_WRITER)
         writer.processAllAvailable()
@@ -215,6 +228,21 @@ def test_taking_over_from_commits_keeps_ids_apart_and_happens_once(spark, tmp_pa
         assert len(ids) == len(set(ids)) == 4 + 2 + 4
 
 
+def test_extreme_positions_and_times_are_stored_under_unique_ids(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    times = ["0001-01-01T00:00:00+01:00", "1582-10-10T00:00:00Z", "9999-12-31T23:59:59-01:00"]
+    batches = [
+        [message(offset, body(0, price), -1) for offset, price in [(-(2**63), 1), (2**63 - 1, 2)]],
+        [message(2**62 + n, body(ingested_at=time), 2**40) for n, time in enumerate(times)],
+    ]
+    for sent in batches:
+        topic = FolderTopic(spark, land(tmp_path, "trade_messages", sent))
+        finish(*consumers.start_consumers(topic, warehouse, live_start="earliest").values())
+    stored = dict(rows_of(warehouse.trades.read().orderBy("id").select("id", "msg_offset")))
+    assert len(stored) == 5 and list(stored.values())[2:] == [sent[0] for sent in batches[1]]
+    assert warehouse.alerts.read().count() == 1
+
+
 def test_the_chain_adds_nothing_twice(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "warehouse")
     first = [frame(1, 0, ("AAA", 100, 1), ("AAA", 103, 1), ("AAA", None, 1), ("BBB", 1, 1))]

@@ -34,7 +34,9 @@ def stored_trades(warehouse):
 def append_in_small_loads(warehouse):
     rows = [trade(n, n % 2 * DAY + n, symbol="AB"[n % 3 == 0]) for n in range(24)]
     for number in range(3):
-        warehouse.trades.append(table(warehouse.spark, "trades", rows[number::3]), Load("a", number))
+        warehouse.trades.append(
+            table(warehouse.spark, "trades", rows[number::3]), Load("a", number)
+        )
     return rows
 
 
@@ -101,7 +103,9 @@ def test_compaction_leaves_few_sorted_files_and_the_same_rows(spark, warehouse):
 def test_compaction_that_would_lose_a_row_gives_up_nothing(warehouse, monkeypatch):
     rows, write_load = append_in_small_loads(warehouse), AppendTable.write_load
     monkeypatch.setattr(
-        AppendTable, "write_load", lambda self, new, *rest: write_load(self, new.where("id > 0"), *rest)
+        AppendTable,
+        "write_load",
+        lambda self, new, *rest: write_load(self, new.where("id > 0"), *rest),
     )
     with pytest.raises(RuntimeError, match="differ"):
         compact(warehouse.trades)
@@ -149,7 +153,9 @@ def test_a_writer_tidies_up_only_the_versions_that_it_made(spark, tmp_path):
     snapshots = SnapshotTable(spark, tmp_path)
     for size in range(2, 15):
         snapshots.replace(spark.range(size, numPartitions=1))
-    holding_data = [int(path.parent.name[-2:]) for path in sorted(tmp_path.glob("version-*/part=*"))]
+    holding_data = [
+        int(path.parent.name[-2:]) for path in sorted(tmp_path.glob("version-*/part=*"))
+    ]
     assert holding_data == [1, *range(4, 15)]
     assert snapshots.read().count() == 14
 

@@ -18,7 +18,7 @@ from tickloom.operators.summaries import run_sql
 from tickloom.queries.catalog import all_queries
 from tickloom.session import build_session
 from tickloom.sources.datasets import read_table, stream_table
-from tickloom.sources.jdbc import read_jdbc_table
+from tickloom.sources.jdbc import append_jdbc_table, read_jdbc_table
 from tickloom.sources.loads import Load
 from tickloom.sources.topics import PARTITIONS, FolderTopic, KafkaTopic, Topic
 from tickloom.sources.warehouse import Warehouse
@@ -42,6 +42,7 @@ ARGUMENTS = {
     "tables": {"choices": sorted(LIVE_TABLES), "nargs": "+"},
     "--data": {"required": True, "help": "folder that holds the input tables"},
     "--source": {"required": True, "help": "a data folder, or a jdbc: address"},
+    "--url": {"required": True, "help": "a jdbc: address"},
     "--load": {"required": True, "help": "name of this load; one that is known is skipped"},
     "--warehouse": {"required": True, "help": "folder of the kept tables and checkpoints"},
     "--topic": {"required": True, "help": "a folder, or kafka://host:port/name?option=value"},
@@ -145,6 +146,14 @@ def _import(spark: SparkSession, args: Namespace) -> None:
     loading.import_history(Warehouse(spark, args.warehouse), trades, alerts, Load(args.load))
 
 
+@command("copy-to-database", "--warehouse", "--url")
+def _copy_to_database(spark: SparkSession, args: Namespace) -> None:
+    """Append all of the warehouse's trades and alerts to a database's tables."""
+    warehouse = Warehouse(spark, args.warehouse)
+    append_jdbc_table(warehouse.trades.read(), args.url, "trades")
+    append_jdbc_table(warehouse.alerts.read(), args.url, "alerts")
+
+
 @command("backfill", "--data", "--warehouse")
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Add the trades of landed frames that the trades table lacks."""

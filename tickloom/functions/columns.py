@@ -15,6 +15,5 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     The optimizer copies a projected expression into every condition above it. It does not look
     through a generator, and this one yields exactly one row.
     """
-    record = F.struct(*[value.alias(name) for name, value in columns.items()])
     kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(record)))
+    return rows.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*columns))))

@@ -31,7 +31,7 @@ _ANY_INSTANT = (
 
 
 def with_object(rows: DataFrame, name: str, text: Column, fields: Sequence[str]) -> DataFrame:
-    """Add a struct of VARIANT ``fields``, null unless ``text`` is exactly one JSON object.
+    """Add a struct of VARIANT ``fields``, null unless ``text`` is one JSON object in UTF-8.
 
     Spark stops reading after the first value and would overlook trailing text. So the text is
     parsed as the first element of an array, and counts only if the parser goes on to reach a
@@ -43,23 +43,25 @@ def with_object(rows: DataFrame, name: str, text: Column, fields: Sequence[str])
     members = ", ".join(f"`{field}`: VARIANT" for field in [*fields, _SEAL])
     parsed = F.from_json(sealed, f"ARRAY<STRUCT<{members}>>", _STRICT_OPTIONS)
     whole = (F.size(name) == 2) & (F.get(name, 1)[_SEAL].try_cast("bigint") == seal)
-    rows = with_computed(rows, **{name: parsed})
-    return with_computed(rows, **{name: F.when(whole, F.get(name, 0))})
+    first = F.when(whole & F.is_valid_utf8(text), F.get(name, 0))
+    return with_computed(rows.withColumn(name, parsed), **{name: first})
 
 
-def as_string(field: Column) -> Column:
+def as_string(field: str) -> Column:
     """The field if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(field) == "STRING", field.try_cast("string"))
+    return F.when(F.schema_of_variant(field) == "STRING", F.col(field).try_cast("string"))
 
 
-def as_number(field: Column) -> Column:
+def as_number(field: str) -> Column:
     """The nearest double if the field is a JSON number, else null."""
-    return F.when(~F.schema_of_variant(field).isin("STRING", "BOOLEAN"), field.try_cast("double"))
+    # Of the other kinds of value, only these two would survive the cast.
+    mistyped = F.schema_of_variant(field).isin("STRING", "BOOLEAN")
+    return F.when(~mistyped, F.col(field).try_cast("double"))
 
 
-def as_integer(field: Column) -> Column:
+def as_integer(field: str) -> Column:
     """The field if it is a JSON integer that fits 64 bits, else null."""
-    return F.when(F.schema_of_variant(field) == "BIGINT", field.try_cast("bigint"))
+    return F.when(F.schema_of_variant(field) == "BIGINT", F.col(field).try_cast("bigint"))
 
 
 def parse_instant(text: Column) -> Column:

@@ -49,7 +49,8 @@ def notional_from_digits(sums: Sequence[Column]) -> Column:
     units = sums[-1].cast("decimal(19,0)")
     for digit_sum in reversed(sums[:-1]):
         units = units * 2**_DIGIT_BITS + digit_sum
-    return (units.cast("decimal(34,0)") * F.lit(Decimal(1) / UNITS_PER_DOLLAR)).cast("decimal(38,4)")
+    dollars = units.cast("decimal(34,0)") * F.lit(Decimal(1) / UNITS_PER_DOLLAR)
+    return dollars.cast("decimal(38,4)")
 
 
 def total_notional() -> Column:

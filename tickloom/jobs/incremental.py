@@ -67,7 +67,8 @@ def _merge_loads(table: SnapshotTable, trades: DataFrame, keys: list[Column], un
     names = trades.select(*keys).columns
     for first, last in _stretches(sorted(map(date.fromisoformat, table.sources()))):
         stored_at = F.col("stored_at")
-        trades = trades.where((stored_at < instant(first)) | (stored_at >= instant(last + _ONE_DAY)))
+        merged = (stored_at >= instant(first)) & (stored_at < instant(last + _ONE_DAY))
+        trades = trades.where(~merged)
     loads = materialize(
         tally(trades, *keys, utc_date("stored_at").alias("last_load"))
         .withColumn("load_count", F.lit(1).cast("bigint"))

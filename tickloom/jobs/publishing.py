@@ -47,11 +47,12 @@ class Dashboard:
 
     def refresh(self, trades: DataFrame, alerts: DataFrame, as_of: datetime | None = None) -> None:
         """Compute all panels and put them in the place of the last refresh."""
+        lows_first = F.col("variable") == "high"
         with cached(summaries.symbol_tallies(trades)) as tallies:
             panels = [
                 _panel("latest_prices", summaries.latest_prices(tallies), F.lit(0)),
                 _panel("vwap_rounded", summaries.vwap_rounded(tallies), F.lit(0)),
-                _panel("price_range_long", summaries.price_range_long(tallies), F.col("variable") == "high"),
+                _panel("price_range_long", summaries.price_range_long(tallies), lows_first),
                 _panel("volume_series", summaries.volume_series(trades, as_of), F.col("minute")),
                 _panel("recent_alerts", summaries.recent_alerts(alerts), F.col("row_no")),
                 _panel("recent_trades", summaries.recent_trades(trades), F.col("row_no")),

@@ -2,8 +2,7 @@
 
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, bucket_start, utc_date
@@ -29,11 +28,11 @@ _PRIOR_VARIANCE = 2.0
 def score_unusual_trading(trades: DataFrame, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
     """Score every traded minute by its Mahalanobis distance from the symbol's normal minute.
 
-    A minute is described by the logarithms of its price range, volume per trade and trade count. The fit is
-    repeated without the minutes it found unusual, so that they do not hide each other. Because
-    the traits are correlated, an odd mix stands out too, such as a wide range on a single small
-    trade. ``main_factor`` is the trait furthest from normal, and ``missed_by_rules`` marks the
-    unusual minutes in which neither alert rule fired.
+    A minute is described by the logarithms of its price range, volume per trade and trade count.
+    The fit is repeated without the minutes it found unusual, so that they do not hide each other.
+    Because the traits are correlated, an odd mix stands out too, such as a wide range on a single
+    small trade. ``main_factor`` is the trait furthest from normal, and ``missed_by_rules`` marks
+    the unusual minutes in which neither alert rule fired.
     """
     minutes = materialize(_minute_traits(trades, rules))
     first_pass = _scored(minutes, _fit(minutes))
@@ -105,7 +104,7 @@ def _scored(minutes: DataFrame, model: DataFrame) -> DataFrame:
         explained = sum(_root(i, k) * earlier for k, earlier in enumerate(whitened))
         whitened.append((deviation - explained) / _root(i, i))
     factors = [
-        F.struct((deviations[i] ** 2 / F.col(f"cov_{i}{i}")).alias("size"), F.lit(trait).alias("name"))
+        F.struct(deviations[i] ** 2 / F.col(f"cov_{i}{i}"), F.lit(trait).alias("name"))
         for i, trait in enumerate(TRAITS)
     ]
     return minutes.join(model, "symbol").select(

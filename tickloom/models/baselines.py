@@ -45,6 +45,7 @@ def clipped_volume_baseline(trades: DataFrame, deviations: int = 3) -> DataFrame
 
     start = F.struct(F.lit(2**31).alias("cutoff"), F.lit(0).alias("rounds"))
     step = F.when(F.col("cutoff").isNotNull(), F.struct("least", "cutoff"))
+    mean_volume = F.col("kept.kept_volume").cast("double") / F.col("kept.kept_count")
     return (
         cutoffs.groupBy("symbol", "trade_count", F.when(~stable, F.col("cutoff")).alias("cutoff"))
         .agg(F.max(kept).alias("kept"), F.min(volume).alias("least"))
@@ -54,7 +55,7 @@ def clipped_volume_baseline(trades: DataFrame, deviations: int = 3) -> DataFrame
             "symbol",
             "trade_count",
             "kept.kept_count",
-            (F.col("kept.kept_volume").cast("double") / F.col("kept.kept_count")).alias("mean_volume"),
+            mean_volume.alias("mean_volume"),
             F.col("kept.volume").alias("max_volume"),
             F.aggregate("steps", start, step_down)["rounds"].alias("rounds"),
         )
@@ -124,10 +125,11 @@ def cluster_symbols(trades: DataFrame, clusters: int = 4) -> DataFrame:
         .agg(F.struct(F.min("symbol"), "cluster", mean.alias("mean")).alias("centre"))
         .agg(F.sort_array(F.collect_list("centre")))
     )
+    cluster_no = F.array_position("centres.cluster", F.col("cluster")).cast("int") - 1
     squares = F.zip_with("profile", F.get("centres.mean", "cluster_no"), lambda a, b: (a - b) ** 2)
     return (
         members.withColumn("centres", centres.scalar())
-        .withColumn("cluster_no", F.array_position("centres.cluster", F.col("cluster")).cast("int") - 1)
+        .withColumn("cluster_no", cluster_no)
         .withColumn("distance", F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)))
         .select("symbol", "trade_count", "cluster_no", "distance")
     )
@@ -170,7 +172,9 @@ def _with_cluster(profiles: DataFrame, clusters: int) -> DataFrame:
             return profiles.withColumn("cluster", F.col("profile"))
         # A start can leave a cluster empty; the next seed is tried then.
         for seed in count():
-            means = KMeans(k=clusters, weightCol="count", seed=seed, tol=1e-9, maxIter=_UNTIL_CONVERGED)
+            means = KMeans(
+                k=clusters, weightCol="count", seed=seed, tol=1e-9, maxIter=_UNTIL_CONVERGED
+            )
             model = means.fit(distinct)
             if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
                 break

@@ -74,7 +74,7 @@ def co_alert_groups(alerts: DataFrame, min_shared: int = 2, min_overlap: float =
 
 
 def market_beta(trades: DataFrame, min_symbols: int = 3, min_intervals: int = 20) -> DataFrame:
-    """Each symbol's least-squares slope on the market, which is the median return of an interval."""
+    """Each symbol's least-squares slope on the market, the median return of an interval."""
     returns = _returns(trades)
     market = (
         returns.groupBy("step")
@@ -182,7 +182,8 @@ def _best_peers(left: Block, right: Block, count: int, min_shared: int) -> pd.Da
         peers = np.argsort(-scores, axis=1, kind="stable")[:, :count]
         at = np.repeat(np.arange(len(peers)), peers.shape[1]), peers.ravel()
         columns = {"symbol": own.symbols[at[0]], "peer": other.symbols[at[1]]}
-        found.append(pd.DataFrame({**columns, "shared_count": counts[at], "correlation": scores[at]}))
+        columns |= {"shared_count": counts[at], "correlation": scores[at]}
+        found.append(pd.DataFrame(columns))
     return pd.concat(found).dropna()
 
 

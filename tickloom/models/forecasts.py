@@ -122,12 +122,14 @@ def _features(values: Sequence[Column]) -> Column:
     upcoming = shifted("interval_start", INTERVAL)
     shut = (~is_open(upcoming)).cast("double")
     share = session_share(upcoming) * (1 - shut)
-    return F.array(*values, share, share**2, shut, *[value * shut for value in values]).alias("features")
+    when_shut = [value * shut for value in values]
+    return F.array(*values, share, share**2, shut, *when_shut).alias("features")
 
 
 def _training(examples: DataFrame, test_from: datetime) -> DataFrame:
     settled = shifted("interval_start", 2 * INTERVAL) <= instant(test_from)
-    return examples.where(settled).select("label", array_to_vector(F.col("features")).alias("features"))
+    features = array_to_vector(F.col("features")).alias("features")
+    return examples.where(settled).select("label", features)
 
 
 def _score(model) -> Column:

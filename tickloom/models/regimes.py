@@ -13,8 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MINUTE
-from tickloom.functions.clock import utc_date
+from tickloom.functions.clock import MINUTE, utc_date
 from tickloom.operators.alert_rules import DEFAULT_RULES, AlertRules
 from tickloom.operators.bars import interval_returns
 from tickloom.plans.scratch import cached, materialize
@@ -40,7 +39,8 @@ class RegimeModel:
     def from_counts(cls, counts: np.ndarray) -> "RegimeModel":
         """From expected counts with a row per state: start, two switches, then the classes."""
         start, switch, emit = np.split(counts + 0.5, [1, 1 + len(REGIMES)], axis=1)
-        return cls(*(part / part.sum(axis=-1, keepdims=True) for part in (start[:, 0], switch, emit)))
+        parts = start[:, 0], switch, emit
+        return cls(*(part / part.sum(axis=-1, keepdims=True) for part in parts))
 
     @property
     def typical_moves(self) -> np.ndarray:
@@ -91,7 +91,9 @@ def volatility_regimes(trades: DataFrame, rules: AlertRules = DEFAULT_RULES) ->
 
     @F.pandas_udf("ARRAY<DOUBLE>")
     def turbulence(classes: pd.Series) -> pd.Series:
-        return pd.Series([day[:, turbulent] for part in _parts(classes) for day in model.filter(part)])
+        return pd.Series(
+            [day[:, turbulent] for part in _parts(classes) for day in model.filter(part)]
+        )
 
     def by_regime(if_calm, if_turbulent):
         return F.when(F.col("turbulent_probability") > 0.5, if_turbulent).otherwise(if_calm)

@@ -92,9 +92,9 @@ def alert_follow_through(
     alerts: DataFrame, trades: DataFrame, horizons: Sequence[int] = (60, 300, 1800)
 ) -> DataFrame:
     """The last trade within each horizon, in seconds, after each alert, and the return to it."""
-    horizon = F.col("horizon_seconds")
+    horizon, each_horizon = F.col("horizon_seconds"), F.explode(F.lit(sorted(set(horizons))))
     probes = alerts.select(
-        "symbol", "id", "price", "alert_type", F.explode(F.lit(sorted(set(horizons)))).alias("horizon_seconds"), "created_at"
+        *SYMBOL_RULE, "id", "price", "created_at", each_horizon.alias("horizon_seconds")
     ).withColumn("at", shifted("created_at", horizon.cast("bigint") * SECOND))
     # A horizon of 0 marks the trades, and sorts them ahead of the probes at the same instant.
     facts = priced(trades).select(
@@ -118,7 +118,7 @@ def alert_follow_through(
 
 
 def trading_after_alerts(alerts: DataFrame, trades: DataFrame, seconds: int = 60) -> DataFrame:
-    """Add count, volume and price range of the symbol's trades in the ``seconds`` after an alert."""
+    """Add count, volume and price range of the trades in the ``seconds`` after each alert."""
     probes = alerts.withColumn("ingested_at", shifted("created_at", seconds * SECOND))
     facts = trades.select("id", "symbol", "ingested_at", "price", "volume")
     measures = {

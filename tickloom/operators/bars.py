@@ -7,7 +7,7 @@ a window's group depends on the calendar and not on how heavily the symbol trade
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import (
@@ -23,6 +23,7 @@ from tickloom.functions.clock import (
 )
 from tickloom.functions.money import average_price, change_pct, float_change_pct
 from tickloom.operators.tallies import merge_tallies, ohlcv, tally
+from tickloom.plans.scratch import materialize
 
 EMA_SPANS = {"fast_ema": 12, "slow_ema": 26}
 
@@ -192,9 +193,9 @@ def price_ema(trades: DataFrame, spans: Mapping[str, int] = EMA_SPANS) -> DataFr
     decays = {name: (span - 1) / (span + 1) for name, span in spans.items()}
     close = F.col("close")
     block = Window.partitionBy("symbol", "block").orderBy("minute")
+    minutes = interval_tallies(priced(trades), 1, "minute")
     steps = (
-        interval_tallies(priced(trades), 1, "minute")
-        .select("symbol", "minute", F.col("last_trade.price").alias("close"))
+        materialize(minutes.select("symbol", "minute", F.col("last_trade.price").alias("close")))
         .withColumn("block", bucket_no("minute", _EMA_BLOCK))
         .withColumns(
             {
@@ -240,7 +241,9 @@ def _inherited_lags(lags: DataFrame, decays: Mapping[str, float]) -> DataFrame:
     return (
         ends.withColumn("jump", jump)
         .groupBy("symbol")
-        .agg(F.sort_array(F.collect_list(F.struct("block", "jump", "steps", *decays))).alias("ends"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("block", "jump", "steps", *decays))).alias("ends")
+        )
         .withColumns({name: lags_before_blocks(name) for name in decays})
         .select("symbol", F.inline(F.arrays_zip("ends", *decays)))
         .select(
@@ -251,5 +254,5 @@ def _inherited_lags(lags: DataFrame, decays: Mapping[str, float]) -> DataFrame:
     )
 
 
-def _symbol_day():
+def _symbol_day() -> WindowSpec:
     return Window.partitionBy("symbol", utc_date("interval_start")).orderBy("interval_start")

@@ -57,7 +57,9 @@ def alert_cooldown(
         .groupBy(*SYMBOL_RULE)
         .agg(F.sort_array(F.collect_list(F.struct("block", "ways.*"))).alias("ways"))
         .withColumn("ready_at", ready_times("ways.entered_by", "ways.ready_at"))
-        .select(*SYMBOL_RULE, F.inline(F.arrays_zip(F.col("ways.block").alias("block"), "ready_at")))
+        .select(
+            *SYMBOL_RULE, F.inline(F.arrays_zip(F.col("ways.block").alias("block"), "ready_at"))
+        )
     )
     return (
         blocks.join(entries, [*SYMBOL_RULE, "block"])

@@ -24,6 +24,14 @@ from tickloom.schemas import MAX_SYMBOL_LENGTH, MESSAGE_POSITION, PRICE, TRADE_F
 _TICK_ARRAY = "ARRAY<STRUCT<s: VARIANT, p: VARIANT, v: VARIANT, t: VARIANT>>"
 _MESSAGE_FIELDS = ["symbol", "price", "volume", "timestamp", "ingested_at"]
 
+# A message as the producer writes it, with plain text and unsigned numbers. Nearly all messages
+# look like this, and one pattern takes them apart in half the time of the strict JSON parser.
+_TEXT, _NUMBER = r'"([ !#-\[\]-~]*+)"', r"((?:0|[1-9]\d*+)(?:\.\d++)?)"
+_USUAL_MESSAGE = (
+    rf'^\{{"symbol": ?{_TEXT}, ?"price": ?{_NUMBER}, ?"volume": ?{_NUMBER}, ?'
+    rf'"timestamp": ?([1-9]\d{{0,17}}), ?"ingested_at": ?{_TEXT}\}}\z'
+)
+
 # A tape line: consumer, symbol, price, volume, partition, offset.
 _TAPE_LINE = "[%s] %s $%10s vol=%s partition=%s offset=%s"
 _TAPE_SYMBOL_WIDTH = 5
@@ -36,7 +44,7 @@ def classify_frames(frames: DataFrame) -> DataFrame:
     """
     parsed = with_computed(
         with_object(frames, "body", F.col("payload"), ["type", "data"]),
-        is_trade=as_string(F.col("body.type")).eqNullSafe("trade"),
+        is_trade=as_string("body.type").eqNullSafe("trade"),
         ticks=F.col("body.data").try_cast(_TICK_ARRAY),
     )
     kind = (
@@ -70,10 +78,10 @@ def flatten_frames(frames: DataFrame, keep_raw: bool = False) -> DataFrame:
     )
     typed = with_computed(
         ticks,
-        symbol=as_string(F.col("raw_tick.s")),
-        price=as_number(F.col("raw_tick.p")),
-        volume=as_number(F.col("raw_tick.v")),
-        trade_ts=as_integer(F.col("raw_tick.t")),
+        symbol=as_string("raw_tick.s"),
+        price=as_number("raw_tick.p"),
+        volume=as_number("raw_tick.v"),
+        trade_ts=as_integer("raw_tick.t"),
     )
     return typed.select("frame_id", "tick_index", *TRADE_FIELDS, *["raw_tick"] * keep_raw)
 
@@ -105,21 +113,31 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     A missing or mistyped field is null and spoils no other.
     """
-    payload = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    typed = with_computed(
-        with_object(messages, "body", payload, _MESSAGE_FIELDS),
-        malformed=F.col("body").isNull(),
-        symbol=as_string(F.col("body.symbol")),
-        price=as_number(F.col("body.price")),
-        volume=as_number(F.col("body.volume")),
-        trade_ts=as_integer(F.col("body.timestamp")),
-        ingested_at=as_string(F.col("body.ingested_at")),
-    ).drop("body")
+    payload = F.col("msg_value").cast("string")
+    # Any other message matches the second alternative, and leaves five empty parts.
+    parts = F.split(F.regexp_replace(payload, f"{_USUAL_MESSAGE}|^(?s).*", '$1"$2"$3"$4"$5'), '"')
+    symbol, price, volume, time, ingested_at = (F.col("parts")[place] for place in range(5))
+    usual = price != ""
+    parsed = with_object(
+        messages.withColumn("parts", parts), "body", F.when(~usual, payload), _MESSAGE_FIELDS
+    )
+    typed = parsed.withColumns(
+        {
+            "symbol": F.when(usual, symbol).otherwise(as_string("body.symbol")),
+            "price": F.when(usual, price.cast("double")).otherwise(as_number("body.price")),
+            "volume": F.when(usual, volume.cast("double")).otherwise(as_number("body.volume")),
+            "trade_ts": F.when(usual, time.cast("bigint")).otherwise(as_integer("body.timestamp")),
+            "ingested_at": F.when(usual, ingested_at).otherwise(as_string("body.ingested_at")),
+        }
+    )
     # VARIANT forgets the sign of a zero, which a printed price still shows.
-    signed_zero = F.when(F.col("price") == 0, F.from_json(payload, "price DOUBLE")["price"])
+    as_written = F.get_json_object(payload, "$.price").try_cast("double")
+    is_zero = (F.col("price") == 0) & (as_written == 0)
     return with_computed(
         typed,
-        price=F.coalesce(signed_zero, F.col("price")),
+        malformed=~usual.eqNullSafe(True) & F.col("body").isNull(),
+        symbol=F.col("symbol"),
+        price=F.when(is_zero, as_written).otherwise(F.col("price")),
         ingested_at=parse_instant(F.col("ingested_at")),
     ).select(*messages.columns, "malformed", *TRADE_FIELDS)
 
@@ -152,16 +170,27 @@ def validate_trades(trades: DataFrame) -> DataFrame:
     )
 
 
+def validated_messages(messages: DataFrame) -> DataFrame:
+    """Decode and validate messages. A reject keeps its ``raw_value`` and when it ``arrived_at``."""
+    return validate_trades(decode_messages(messages)).select(
+        *MESSAGE_POSITION,
+        *TRADE_FIELDS,
+        "reject_reason",
+        F.when(~_is_accepted(), F.col("msg_value")).alias("raw_value"),
+        F.when(~_is_accepted(), F.col("appended_at")).alias("arrived_at"),
+    )
+
+
 def split_validated(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The accepted and the rejected rows of :func:`validate_trades`, as two outputs."""
-    accepted = validated.where(_is_accepted()).drop("reject_reason")
+    accepted = validated.where(_is_accepted()).drop("reject_reason", "raw_value", "arrived_at")
     return accepted, validated.where(~_is_accepted()).drop(*TRADE_FIELDS)
 
 
 def accepted_trades(messages: DataFrame) -> DataFrame:
     """The messages that the trades table would take, with its types and their position."""
-    accepted, _ = split_validated(validate_trades(decode_messages(messages)))
-    return accepted.select(*MESSAGE_POSITION, *TRADE_FIELDS)
+    accepted, _ = split_validated(validated_messages(messages))
+    return accepted
 
 
 def trade_tape(messages: DataFrame, consumer: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, bucket_start, utc_date
-from tickloom.functions.money import average_price, notional, total_notional
+from tickloom.functions.money import average_price, notional, notional_digits, total_notional
 from tickloom.operators.bars import priced
 from tickloom.plans.running import Highest, Last, Reach, Total, running
 from tickloom.schemas import TRADE_ORDER
@@ -94,15 +94,14 @@ def order_flow_imbalance(trades: DataFrame) -> DataFrame:
         {"side": Last(tick)},
     )
     sides = {"buy_volume": 1, "sell_volume": -1, "unsigned_volume": None}
+    volumes = [
+        F.sum(F.when(F.col("side").eqNullSafe(side), F.col("volume")).otherwise(0)).alias(name)
+        for name, side in sides.items()
+    ]
     bought, sold = F.col("buy_volume"), F.col("sell_volume")
     return (
         signed.groupBy("symbol", bucket_start("ingested_at", MINUTE).alias("minute"))
-        .agg(
-            *[
-                F.sum(F.when(F.col("side").eqNullSafe(side), F.col("volume")).otherwise(0)).alias(name)
-                for name, side in sides.items()
-            ]
-        )
+        .agg(*volumes)
         .withColumn("imbalance", F.try_divide(bought - sold, bought + sold))
     )
 
@@ -130,13 +129,14 @@ def largest_trades(trades: DataFrame, count: int = 10) -> DataFrame:
     """The day's largest trades by dollar value, with their share of its turnover."""
     filled = _filled(trades)
     turnover = filled.groupBy(*SYMBOL_DAY).agg(total_notional().alias("turnover"))
-    ranking = Window.partitionBy(*SYMBOL_DAY).orderBy(F.desc("notional"), *TRADE_ORDER)
+    largest_first = [digit.desc() for digit in reversed(notional_digits())]
+    ranking = Window.partitionBy(*SYMBOL_DAY).orderBy(*largest_first, *TRADE_ORDER)
     share = F.col("notional").cast("double") / F.col("turnover").cast("double")
     # Spark applies the rank limit before the shuffle, so a busy symbol sends few rows.
     return (
-        filled.withColumn("notional", notional())
-        .withColumn("place", F.row_number().over(ranking))
+        filled.withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= count)
+        .withColumn("notional", notional())
         .join(turnover, SYMBOL_DAY)
         .select(
             *SYMBOL_DAY, "place", "id", "price", "volume", "notional", share.alias("turnover_share")

@@ -23,7 +23,11 @@ def trade_quantiles(trades: DataFrame, pcts: Sequence[int] = (1, 25, 50, 75, 99)
         trades.groupBy("symbol")
         .agg(
             F.count("*").alias("trade_count"),
-            *[_quantiles(F.col(name).cast("double"), pcts).alias(name) for name in ("price", "volume")],
+            *[
+                _quantiles(
+                    F.col(name).cast("double"), pcts
+                ).alias(name) for name in ("price", "volume")
+            ],
         )
         .unpivot(["symbol", "trade_count"], ["price", "volume"], "measure", "estimates")
         .select("*", F.explode("estimates").alias("pct", "estimate"))

@@ -35,7 +35,8 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's larger neighbours to its least neighbour."""
     least = _least_neighbours(links).withColumnRenamed("node", "root")
-    return links.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    root = F.coalesce("least", "root").alias("root")
+    return links.join(least, "root", "left").select("node", root)
 
 
 def _small_star(links: DataFrame) -> DataFrame:

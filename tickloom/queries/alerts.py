@@ -13,7 +13,7 @@ from tickloom.sources.warehouse import Warehouse
 
 
 def window_stats_sql(trades: str = UTC_TRADES, seconds: int = 60, key: str = "symbol") -> str:
-    """SQL that joins each trade with its whole window; ``turn`` orders and ``micros`` dates them."""
+    """SQL that joins each trade with its window; ``turn`` orders and ``micros`` dates them."""
     return f"""(
     WITH used AS MATERIALIZED (SELECT * FROM {trades} WHERE symbol <> '')
     SELECT *, (price::DOUBLE - oldest_price::DOUBLE) / nullif(oldest_price::DOUBLE, 0) * 100
@@ -54,7 +54,9 @@ TRAILING_STATS_SQL = f"""
 SELECT id, symbol, window_count, oldest_price, prior_count, avg_volume FROM {window_stats_sql()}"""
 
 
-def price_spikes(spark: SparkSession, data_dir: str, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
+def price_spikes(
+    spark: SparkSession, data_dir: str, rules: AlertRules = DEFAULT_RULES
+) -> DataFrame:
     """The trades at least 2% away from the oldest price of their trailing 60 seconds."""
     return alert_rules.price_spikes(read_table(spark, data_dir, "trades"), rules)
 
@@ -65,7 +67,9 @@ SELECT id, symbol, ingested_at, price, oldest_price, pct_change, {_DIRECTION} AS
 FROM {window_stats_sql()} WHERE {_PRICE_FIRES.format(2)}"""
 
 
-def volume_spikes(spark: SparkSession, data_dir: str, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
+def volume_spikes(
+    spark: SparkSession, data_dir: str, rules: AlertRules = DEFAULT_RULES
+) -> DataFrame:
     """The trades more than five times as large as the earlier ones of their trailing 60 seconds."""
     return alert_rules.volume_spikes(read_table(spark, data_dir, "trades"), rules)
 
@@ -76,7 +80,9 @@ SELECT id, symbol, ingested_at, volume, prior_count, avg_volume, volume / avg_vo
 FROM {window_stats_sql()} WHERE {_VOLUME_FIRES.format(5)}"""
 
 
-def replay_alerts(spark: SparkSession, data_dir: str, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
+def replay_alerts(
+    spark: SparkSession, data_dir: str, rules: AlertRules = DEFAULT_RULES
+) -> DataFrame:
     """Replay both rules over the stored history into a new alerts table, and return it."""
     warehouse = Warehouse(spark, scratch_folder(spark, "replay"))
     loading.replay_alerts(warehouse, read_table(spark, data_dir, "trades"), rules)
@@ -169,10 +175,12 @@ def alert_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ALERT_FOLLOW_THROUGH_SQL = f"""
 SELECT a.id AS alert_id, horizon_seconds, a.symbol, alert_type, t.id AS trade_id,
-       t.price AS later_price, if(a.price > 0, 100 * (t.price - a.price) / a.price, NULL) AS return_pct
+       t.price AS later_price,
+       if(a.price > 0, 100 * (t.price - a.price) / a.price, NULL) AS return_pct
 FROM (SELECT *, unnest([60, 300, 1800]) AS horizon_seconds FROM {UTC_ALERTS}) a
 LEFT JOIN (SELECT * FROM {UTC_TRADES} WHERE price > 0) t
-  ON t.symbol = a.symbol AND t.micros > a.micros AND t.micros <= a.micros + horizon_seconds * 1000000
+  ON t.symbol = a.symbol AND t.micros > a.micros
+     AND t.micros <= a.micros + horizon_seconds * 1000000
 QUALIFY row_number() OVER (PARTITION BY a.id, horizon_seconds ORDER BY t.turn DESC) = 1"""
 
 

@@ -57,7 +57,8 @@ RECONCILE_TOPIC_WITH_TABLE_SQL = f"""
 WITH sent AS (SELECT symbol, price, volume, trade_ts, ingested_at FROM {ACCEPTED_MESSAGES}),
 kept AS (SELECT symbol, price, volume, trade_ts, ingested_at FROM {UTC_TRADES})
 SELECT symbol, ingested_at::DATE AS trade_date, count(*) FILTER (side = 'both') AS matched,
-       count(*) FILTER (side = 'topic') AS topic_only, count(*) FILTER (side = 'table') AS table_only
+       count(*) FILTER (side = 'topic') AS topic_only,
+       count(*) FILTER (side = 'table') AS table_only
 FROM (SELECT *, 'both' AS side FROM (FROM sent INTERSECT ALL FROM kept)
       UNION ALL SELECT *, 'topic' FROM (FROM sent EXCEPT ALL FROM kept)
       UNION ALL SELECT *, 'table' FROM (FROM kept EXCEPT ALL FROM sent))
@@ -111,7 +112,8 @@ SELECT symbol, count(*) AS message_count, count(DISTINCT msg_partition)::INT AS
        count(*) FILTER (msg_key IS DISTINCT FROM encode(symbol)) AS miskeyed_count,
        count(*) FILTER (lateness > 0) AS late_count, max(lateness) AS max_lateness_us
 FROM (SELECT *, max(epoch_us(ingested_at)) OVER (
-          PARTITION BY symbol, msg_partition ORDER BY msg_offset) - epoch_us(ingested_at) AS lateness
+          PARTITION BY symbol, msg_partition ORDER BY msg_offset)
+          - epoch_us(ingested_at) AS lateness
       FROM {DECODED_MESSAGES} WHERE symbol IS NOT NULL AND ingested_at IS NOT NULL)
 GROUP BY symbol"""
 

@@ -19,7 +19,8 @@ def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
 CORRELATED_PEERS_SQL = f"""
 WITH returns AS (FROM {FIVE_MINUTE_RETURNS})
 SELECT symbol,
-       (row_number() OVER (PARTITION BY symbol ORDER BY round(correlation, 12) DESC, peer))::INT AS place,
+       (row_number() OVER (PARTITION BY symbol ORDER BY round(correlation, 12) DESC, peer))::INT
+       AS place,
        peer, shared_count, correlation
 FROM (SELECT a.symbol, b.symbol AS peer, count(*) AS shared_count,
              corr(a.log_return, b.log_return) AS correlation
@@ -118,7 +119,9 @@ def cluster_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.cluster_symbols(read_table(spark, data_dir, "trades"))
 
 
-def forecast_volume(spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM) -> DataFrame:
+def forecast_volume(
+    spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM
+) -> DataFrame:
     """Forecasts of each symbol's next five minutes of volume, on held-out trades."""
     return forecasts.forecast_volume(read_table(spark, data_dir, "trades"), test_from)
 

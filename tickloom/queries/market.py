@@ -172,7 +172,8 @@ def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_MOVERS_SQL = f"""
 SELECT interval_start, direction, (row_number() OVER (
-           PARTITION BY interval_start, direction ORDER BY abs(change_pct) DESC, symbol))::INT AS place,
+           PARTITION BY interval_start, direction
+           ORDER BY abs(change_pct) DESC, symbol))::INT AS place,
        symbol, open AS first_price, close AS last_price, change_pct
 FROM (SELECT *, (close::DOUBLE - open::DOUBLE) / open::DOUBLE * 100 AS change_pct,
              if(close > open, 'UP', 'DOWN') AS direction

@@ -78,7 +78,9 @@ SELECT msg_partition, msg_offset, symbol, price, volume, trade_ts, ingested_at
 FROM {ACCEPTED_MESSAGES}"""
 
 
-def alert_stream(spark: SparkSession, data_dir: str, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
+def alert_stream(
+    spark: SparkSession, data_dir: str, rules: AlertRules = DEFAULT_RULES
+) -> DataFrame:
     """Run the alerter into a new alerts table, and return the alerts."""
     warehouse = Warehouse(spark, scratch_folder(spark, "alerter"))
     finish(consumers.start_alerter(_topic(spark, data_dir), warehouse, rules, "earliest"))
@@ -123,7 +125,9 @@ def fan_out_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
         "alerts": warehouse.alerts.read(),
         "relay": consumers.read_relay(warehouse),
     }
-    written = [rows.select(F.lit(sink).alias("sink"), *MESSAGE_POSITION) for sink, rows in sinks.items()]
+    written = [
+        rows.select(F.lit(sink).alias("sink"), *MESSAGE_POSITION) for sink, rows in sinks.items()
+    ]
     return (
         reduce(DataFrame.union, written)
         .groupBy("sink", "msg_partition")

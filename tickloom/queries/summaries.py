@@ -199,13 +199,26 @@ FROM (SELECT *, row_number() OVER (ORDER BY {order}) AS row_no FROM ({records}))
 
 EXPORT_API_SUMMARIES_SQL = " UNION ALL ".join(
     [
-        _figures_sql("latest_prices", LATEST_PRICES_SQL, "ingested_at", "symbol", "price", "volume"),
         _figures_sql(
-            "vwap_by_symbol", VWAP_BY_SYMBOL_SQL, "NULL", "symbol", "vwap", "total_volume", "trade_count"
+            "latest_prices", LATEST_PRICES_SQL, "ingested_at", "symbol", "price", "volume"
+        ),
+        _figures_sql(
+            "vwap_by_symbol",
+            VWAP_BY_SYMBOL_SQL,
+            "NULL",
+            "symbol",
+            "vwap",
+            "total_volume",
+            "trade_count",
         ),
         _figures_sql("price_range", PRICE_RANGE_SQL, "NULL", "symbol", "low", "high", "spread"),
         _figures_sql(
-            "volume_per_minute", VOLUME_PER_MINUTE_SQL, "minute", "minute DESC, symbol", "volume", "trade_count"
+            "volume_per_minute",
+            VOLUME_PER_MINUTE_SQL,
+            "minute",
+            "minute DESC, symbol",
+            "volume",
+            "trade_count",
         ),
     ]
 )

@@ -12,6 +12,20 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Streams plan and run the same few dozen stages batch after batch. These settings let them share
+# compiled code and build plans with fewer calls to the JVM. They can only be given at the start.
+STARTUP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# A compressed trade takes about ten bytes, so even a few megabytes are worth splitting.
+DEFAULT_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the library needs. Parsers and writers call this themselves."""
@@ -28,8 +42,11 @@ def ship_with_tasks() -> None:
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, leaving whatever is not given here to ``spark-submit``."""
-    builder = SparkSession.builder.appName("tickloom").config(map=settings or {})
+    """Start a tuned session, leaving the cluster and its size to ``spark-submit``."""
+    builder = SparkSession.builder.appName("tickloom")
     if master:
         builder = builder.master(master)
-    return configure(builder.getOrCreate())
+    spark = builder.config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return configure(spark)

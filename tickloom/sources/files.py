@@ -20,7 +20,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -52,7 +52,11 @@ class Folder:
         """Sorted names of the entries that start with ``prefix``."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        # Joined inside the JVM, a long listing costs one call instead of several per entry.
+        entries = self._fs.listStatus(self._path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        names = f",{listing[1:-1]}".split(f",{self.uri}/")[1:]
         return sorted(name for name in names if name.startswith(prefix))
 
     def note(self) -> Any:
@@ -94,6 +98,9 @@ class Folder:
         else:
             self._fs.delete(self._path, True)
 
+    def _java(self, class_name: str) -> Any:
+        return getattr(self.spark._jvm, class_name)
+
     def _write_note(self, note: Any) -> None:
         stream = self._fs.create((self / _NOTE)._path, False)
         try:

@@ -22,7 +22,9 @@ def read_jdbc_table(
     properties = {"fetchsize": str(ROWS_PER_REQUEST), **(properties or {})}
     id_range = f"(SELECT MIN(id) AS first_id, MAX(id) AS last_id FROM {name}) id_range"
     first, last = spark.read.jdbc(url, id_range, properties=properties).first()
-    rows = spark.read.jdbc(url, name, "id", first or 0, last or 0, connections, properties=properties)
+    rows = spark.read.jdbc(
+        url, name, "id", first or 0, last or 0, connections, properties=properties
+    )
     return rows.to(schema)
 
 

@@ -29,11 +29,14 @@ class Versions:
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        self._newest: dict[str, Any] = {"number": 0, "loads": {}}
 
     def current(self) -> dict[str, Any]:
         """The newest version's note."""
         names = self.folder.names(_VERSION)
-        return (self.folder / names[-1]).note() if names else {"number": 0, "loads": {}}
+        if names and names[-1] != _version_name(self._newest["number"]):
+            self._newest = (self.folder / names[-1]).note()
+        return self._newest
 
     def has(self, load: Load) -> bool:
         return self.current()["loads"].get(load.source, -1) >= load.number
@@ -42,7 +45,7 @@ class Versions:
         """Publish the next version. ``fill`` gets the folder and its name, and returns the note."""
         current = self.current()
         number = current["number"] + 1
-        name = f"{_VERSION}{number:012d}"
+        name = _version_name(number)
         loads = current["loads"] | ({load.source: load.number} if load else {})
         (self.folder / name).publish(
             lambda staged: fill(staged, name) | {"number": number, "loads": loads}
@@ -62,7 +65,7 @@ class SnapshotTable:
         self.partition = partition
         self._versions = Versions(self.folder)
         self._written: set[str] = set()
-        self._superseded: deque[set[str]] = deque()
+        self._recently_used: deque[set[str]] = deque(maxlen=_READABLE_VERSIONS + 1)
 
     def exists(self) -> bool:
         return self._versions.current()["number"] > 0
@@ -100,19 +103,22 @@ class SnapshotTable:
     ) -> None:
         """Put ``rows`` in the place of the given partitions, or of the whole table."""
         before = self._versions.current().get("partitions", {})
-        after = {} if partitions is None else {n: p for n, p in before.items() if n not in partitions}
+        replaced = before if partitions is None else partitions
+        after = {name: place for name, place in before.items() if name not in replaced}
 
         def fill(staged: Folder, version: str) -> dict:
             named = rows.withColumn(_PART, self._partition_name())
             named.write.mode("append").partitionBy(_PART).parquet(staged.path)
-            written = {name.split("=")[1]: f"{version}/{name}" for name in staged.names(f"{_PART}=")}
+            written = {
+                name.split("=")[1]: f"{version}/{name}" for name in staged.names(f"{_PART}=")
+            }
             if strays := written.keys() & after.keys():
                 raise ValueError(f"rows belong to partitions that are kept: {sorted(strays)}")
             after.update(written)
             return {"schema": rows.schema.jsonValue(), "partitions": after}
 
         self._versions.add(fill, load)
-        self._tidy(set(before.values()), set(after.values()))
+        self._tidy()
 
     def upsert(
         self, changes: DataFrame, load: Load, merge: Callable[[DataFrame], DataFrame]
@@ -134,11 +140,18 @@ class SnapshotTable:
     def _partitions_of(self, rows: DataFrame) -> Sequence[str]:
         return rows.agg(F.collect_set(self._partition_name())).first()[0]
 
-    def _tidy(self, before: set[str], after: set[str]) -> None:
-        """Remove long-superseded partitions, but only those that this writer made itself."""
-        self._written |= after - before
-        self._superseded.append((before - after) & self._written)
-        self._written -= self._superseded[-1]
-        if len(self._superseded) > _READABLE_VERSIONS:
-            for place in self._superseded.popleft():
-                (self.folder / place).discard()
+    def _tidy(self) -> None:
+        """Remove the long-superseded versions, but only those that this writer made itself."""
+        note = self._versions.current()
+        newest = _version_name(note["number"])
+        self._written.add(newest)
+        self._recently_used.append(
+            {newest, *(p.split("/")[0] for p in note["partitions"].values())}
+        )
+        for version in self._written.difference(*self._recently_used):
+            (self.folder / version).discard()
+            self._written.remove(version)
+
+
+def _version_name(number: int) -> str:
+    return f"{_VERSION}{number:012d}"

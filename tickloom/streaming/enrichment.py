@@ -42,7 +42,9 @@ class MovesFromClose:
         self.checkpoint = f"{location}/checkpoint"
         self.pct = pct
 
-    def start(self, topic: Topic, history: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, topic: Topic, history: DataFrame, interval: str | None = None
+    ) -> StreamingQuery:
         """Follow the topic. The stored trades in ``history`` are read once, at this start."""
         self.table.create()
         closes = materialize(daily_closes(history))
@@ -79,7 +81,9 @@ class AlertFollowups:
         self.checkpoint = f"{location}/checkpoint"
         self.seconds = seconds
 
-    def start(self, alerts: DataFrame, trades: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, alerts: DataFrame, trades: DataFrame, interval: str | None = None
+    ) -> StreamingQuery:
         """Follow both streams under one position, so that they stop and resume together."""
         self.seen.create()
         self.table.create(StructType.fromDDL(_FOLLOWUPS))
@@ -112,7 +116,9 @@ class AlertFollowups:
 
     def _shares_of_seen_trades(self, new_alerts: DataFrame) -> DataFrame:
         first, last = _span(new_alerts, "created_at") or (0, 0)
-        since, until = (F.timestamp_micros(F.lit(at)) for at in (first, last + self.seconds * SECOND))
+        since, until = (
+            F.timestamp_micros(F.lit(at)) for at in (first, last + self.seconds * SECOND)
+        )
         trades = self.seen.read().where(
             F.col("trade_date").between(utc_date(since), utc_date(until))
             & F.col("ingested_at").between(since, until)

@@ -54,14 +54,19 @@ class QuietSymbols:
         # No silence fits inside a bucket as long as the gap, so a bucket is one spell.
         spells = (
             trades.groupBy("symbol", bucket_no("ingested_at", self.gap).alias("bucket"))
-            .agg(F.min("ingested_at").alias("active_from"), F.max("ingested_at").alias("quiet_since"))
+            .agg(
+                F.min("ingested_at").alias("active_from"),
+                F.max("ingested_at").alias("quiet_since"),
+            )
             .drop("bucket")
         )
         with cached(spells):
             first_day = spells.agg(F.min(bucket_no("active_from", DAY))).first()[0]
             if first_day is None:
                 return
-            exposed = [day for day in self.table.partitions() if day == _OPEN or int(day) >= first_day]
+            exposed = [
+                day for day in self.table.partitions() if day == _OPEN or int(day) >= first_day
+            ]
             known = self.table.read(exposed).drop("resumed_at")
             self.table.replace(self._joined(spells.unionByName(known)), load, exposed)
 
@@ -73,7 +78,10 @@ class QuietSymbols:
             spells.withColumn("resumes", F.col("active_from") > shifted(active_until, self.gap))
             .withColumn("spell", F.count_if("resumes").over(in_order))
             .groupBy("symbol", "spell")
-            .agg(F.min("active_from").alias("active_from"), F.max("quiet_since").alias("quiet_since"))
+            .agg(
+                F.min("active_from").alias("active_from"),
+                F.max("quiet_since").alias("quiet_since"),
+            )
             .withColumn("resumed_at", F.lead("active_from").over(in_order))
             .drop("spell")
         )
