@@ -123,8 +123,7 @@ def test_swings_are_exact_where_the_price_rule_is_not(spark):
     assert rows_of(swings) == [(2, "AAA", Decimal("10.2"), 10, Decimal("10.2"), 2.0)]
 
 
-@pytest.mark.parametrize("cooldowns_per_block", [1, 3, 30])
-def test_cooldown_equals_a_walk_through_the_log(spark, cooldowns_per_block):
+def test_cooldown_equals_a_walk_through_the_log(spark, any_slicing):
     rng = random.Random(0)
     times = [rng.choice([rng.randrange(0, 7_200, 20), rng.uniform(0, 7_200)]) for _ in range(2_000)]
     rows = [alert(n, time, *rng.choices("ABC", [30, 3, 1])) for n, time in enumerate(times)]
@@ -134,5 +133,5 @@ def test_cooldown_equals_a_walk_through_the_log(spark, cooldowns_per_block):
             suppressed[last_sent[symbol][0]] += 1
         else:
             suppressed[number], last_sent[symbol] = 0, (number, time)
-    sent = alert_cooldown(table(spark, "alerts", rows), 60, cooldowns_per_block)
+    sent = alert_cooldown(table(spark, "alerts", rows))
     assert sorted(rows_of(sent.select("id", "suppressed_count"))) == sorted(suppressed.items())

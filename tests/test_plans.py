@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
+from tickloom.plans import lookup
 from tickloom.plans.components import component_roots
 from tickloom.plans.running import (
     First,
@@ -138,6 +139,18 @@ def test_exact_percentile(spark, any_slicing):
     assert sorted(rows_of(exact_percentile(rows, ["k"], "v", 99))) == sorted(expected)
 
 
+@pytest.mark.parametrize("limit, join", [(10_000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+@pytest.mark.parametrize("how", ["inner", "left", "semi"])
+def test_a_lookup_is_broadcast_only_if_it_is_small(spark, monkeypatch, capsys, limit, join, how):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", limit)
+    rows = spark.range(300).withColumn("key", F.least(F.col("id") % 9, F.lit(5)))
+    names = spark.range(3, 8).select(F.col("id").alias("key"), F.hex("id").alias("name"))
+    joined = lookup.join_lookup(rows, names, ["key"], how)
+    assert_same_rows(rows_of(joined), rows_of(rows.join(names, "key", how)))
+    joined.explain()
+    assert join in capsys.readouterr().out
+
+
 def test_components_of_long_shuffled_chains(spark):
     nodes = random.Random(8).sample(range(300), 300)
     chains = [nodes[:200], nodes[200:298], nodes[298:]]

@@ -217,7 +217,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
     address = urlsplit(args.topic)
     if address.scheme != "kafka":
-        return FolderTopic(spark, args.topic)
+        topic = FolderTopic(spark, args.topic)
+        return topic.create() if args.command == "produce" else topic
     options = dict(parse_qsl(address.query))
     partitions = int(options.pop("partitions", PARTITIONS))
     return KafkaTopic(spark, address.netloc, address.path.strip("/"), partitions, **options)

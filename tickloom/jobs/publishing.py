@@ -57,8 +57,9 @@ class Dashboard:
                 _panel("recent_alerts", summaries.recent_alerts(alerts), F.col("row_no")),
                 _panel("recent_trades", summaries.recent_trades(trades), F.col("row_no")),
             ]
-            rows = numbered(_stacked(panels), ["panel"], ["rank", "symbol"], "row_no")
-            self.table.replace(rows.to(StructType.fromDDL(PANEL_ROWS)))
+            with cached(_stacked(panels)) as unnumbered:
+                rows = numbered(unnumbered, ["panel"], ["rank", "symbol"], "row_no")
+                self.table.replace(rows.to(StructType.fromDDL(PANEL_ROWS)))
 
     def read(self) -> DataFrame:
         return self.table.read()

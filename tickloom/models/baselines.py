@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HALF_HOUR, SESSION_SLOTS, bucket_start, in_session, instant
 from tickloom.operators.alert_rules import DEFAULT_RULES, AlertRules, trailing_stats
+from tickloom.plans.lookup import join_lookup
 from tickloom.plans.running import Reach, Total, running
 from tickloom.plans.scratch import cached, materialize
 from tickloom.plans.selection import exact_percentile
@@ -91,7 +92,7 @@ def learn_alert_thresholds(
     above_learned = F.count_if(~training & (move > F.col("learned")))
     above_fixed = F.count_if(~training & (move > rules.price_pct))
     return (
-        moves.join(learned, "symbol", "left")
+        join_lookup(moves, learned, ["symbol"], "left")
         .groupBy("symbol")
         .agg(
             F.count_if(training).alias("train_count"),

@@ -19,6 +19,7 @@ from tickloom.functions.columns import with_computed
 from tickloom.functions.money import UNITS_PER_DOLLAR, exact_pct, price_units
 from tickloom.operators.ingest import accepted_trades, classify_frames, decode_messages
 from tickloom.operators.intraday import SYMBOL_DAY, dated
+from tickloom.plans.lookup import join_lookup
 from tickloom.plans.running import First, Highest, Reach, running, with_neighbours
 from tickloom.plans.scratch import materialize
 from tickloom.schemas import MESSAGE_POSITION, TRADE_FIELDS, TRADE_ORDER
@@ -119,7 +120,7 @@ def consumer_lag(
         F.col("msg_offset") >= F.col("next_offset"), ~F.col("group_name").isin(list(live_groups))
     )
     pending = (
-        messages.join(positions, "msg_partition")
+        join_lookup(messages, positions, ["msg_partition"])
         .where(is_pending)
         .groupBy(*pair)
         .agg(F.count("*").alias("pending_count"), F.min("appended_at").alias("oldest_pending_at"))

@@ -1,106 +1,69 @@
 """Thin the alert log to the notifications that a cooldown would let through.
 
-Whether an alert is sent depends on the last one sent, so the decision is a chain through time.
-To spread a flood over tasks, time is cut into blocks. Each block works out when the cooldown would
-end after it for every way of entering it; a short walk over those answers fixes each block's real
-entry; then all blocks pick their alerts independently.
+Whether an alert is sent depends on the last one sent, which reads like a walk through the log. But
+every instant can tell on its own which one would be sent next after it, and an instant that follows
+a long enough pause is sent for certain. So the sent alerts are the chains from those pauses, and a
+flood never has to pass through one task.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import SECOND, floor_div
+from tickloom.functions.clock import SECOND, shifted
 from tickloom.operators.alert_log import SYMBOL_RULE
-from tickloom.session import ship_with_tasks
-
-_ALWAYS_READY = -(2**63)
+from tickloom.plans.chains import reached_nodes
+from tickloom.plans.running import First, Last, Reach, Total, running
+from tickloom.plans.sliding import look_back
 
 
-def alert_cooldown(
-    alerts: DataFrame, seconds: int = 60, cooldowns_per_block: int = 30
-) -> DataFrame:
+def alert_cooldown(alerts: DataFrame, seconds: int = 60) -> DataFrame:
     """The alerts sent when each one mutes its symbol and type for ``seconds``.
 
     ``suppressed_count`` counts the alerts muted by it; those do not prolong the cooldown.
     """
     if seconds <= 0:
         raise ValueError("the cooldown must be positive")
-    ship_with_tasks()
     cooldown = seconds * SECOND
+    sent_at = F.timestamp_micros("target")
+    # A cooldown's alerts are counted by looking back from its last microsecond.
+    cooldown_ends = reached_nodes(_links(alerts, cooldown), SYMBOL_RULE).select(
+        *SYMBOL_RULE,
+        sent_at.alias("sent_at"),
+        shifted(sent_at, cooldown - 1).alias("created_at"),
+        F.lit(0).alias("id"),
+    )
+    measures = {"sent_id": First("id"), "alerts": Total(F.lit(1))}
+    counted = look_back(
+        cooldown_ends, alerts, SYMBOL_RULE, "created_at", "id", cooldown - 1, measures
+    )
+    return counted.select(
+        F.col("sent_id").alias("id"),
+        *SYMBOL_RULE,
+        F.col("sent_at").alias("created_at"),
+        (F.col("alerts") - 1).alias("suppressed_count"),
+    )
 
-    @F.pandas_udf("entered_by ARRAY<BIGINT>, ready_at ARRAY<BIGINT>")
-    def crossings(times: pd.Series) -> pd.DataFrame:
-        found = [_crossings(block, cooldown) for block in times]
-        return pd.DataFrame(found, columns=["entered_by", "ready_at"])
-
-    @F.pandas_udf("ARRAY<BIGINT>")
-    def ready_times(entered_by: pd.Series, ready_at: pd.Series) -> pd.Series:
-        return pd.Series([list(_ready_times(*key)) for key in zip(entered_by, ready_at)])
-
-    @F.pandas_udf("ARRAY<STRUCT<sent_at: BIGINT, id: BIGINT, alerts: BIGINT>>")
-    def cooldowns(at: pd.Series, ids: pd.Series, counts: pd.Series, ready: pd.Series) -> pd.Series:
-        return pd.Series([list(_cooldowns(*row, cooldown)) for row in zip(at, ids, counts, ready)])
 
-    blocks = (
-        alerts.groupBy(*SYMBOL_RULE, F.unix_micros("created_at").alias("at"))
-        .agg(F.min("id").alias("id"), F.count("*").alias("alerts"))
-        .withColumn("block", floor_div(F.col("at"), cooldown * cooldowns_per_block))
-        .groupBy(*SYMBOL_RULE, "block")
-        .agg(F.sort_array(F.collect_list(F.struct("at", "id", "alerts"))).alias("instants"))
+def _links(alerts: DataFrame, cooldown: int) -> DataFrame:
+    """Link each instant to the first one a cooldown later, unless that starts a chain itself."""
+    at, expired, previous, upcoming = map(F.col, ["at", "expired", "previous", "upcoming"])
+    events = alerts.withColumn("expired", F.explode(F.lit([True, False]))).withColumns(
+        {"at": F.unix_micros("created_at") + expired.cast("int") * cooldown, "is_alert": ~expired}
     )
-    entries = (
-        blocks.withColumn("ways", crossings("instants.at"))
-        .groupBy(*SYMBOL_RULE)
-        .agg(F.sort_array(F.collect_list(F.struct("block", "ways.*"))).alias("ways"))
-        .withColumn("ready_at", ready_times("ways.entered_by", "ways.ready_at"))
+    instant = F.when(~expired, at)
+    around = {
+        "previous": Last(instant, Reach.BEFORE),
+        "upcoming": First(instant, Reach.AFTER),
+        "previous_expiry": Last(F.when(expired, at), Reach.BEFORE),
+    }
+    starts_chain = F.coalesce(at - previous >= cooldown, F.lit(True))
+    continues_chain = (upcoming - previous < cooldown) & ~at.eqNullSafe(F.col("previous_expiry"))
+    return (
+        running(events, SYMBOL_RULE, ["at", "is_alert", "id"], around)
+        .where(F.when(expired, continues_chain).otherwise(starts_chain))
         .select(
-            *SYMBOL_RULE, F.inline(F.arrays_zip(F.col("ways.block").alias("block"), "ready_at"))
+            *SYMBOL_RULE,
+            F.when(expired, at - cooldown).alias("source"),
+            F.when(expired, upcoming).otherwise(at).alias("target"),
         )
     )
-    return (
-        blocks.join(entries, [*SYMBOL_RULE, "block"])
-        .withColumn("sent", cooldowns("instants.at", "instants.id", "instants.alerts", "ready_at"))
-        .select(*SYMBOL_RULE, F.inline_outer("sent"))
-        .groupBy(*SYMBOL_RULE, F.timestamp_micros("sent_at").alias("created_at"))
-        .agg(F.max("id").alias("id"), (F.sum("alerts") - 1).alias("suppressed_count"))
-        .select("id", *SYMBOL_RULE, "created_at", "suppressed_count")
-    )
-
-
-def _crossings(times: np.ndarray, cooldown: int) -> tuple[np.ndarray, np.ndarray]:
-    """A step function: if the cooldown ends by this time, it ends at that time after the block."""
-    following = np.searchsorted(times, times + cooldown)
-    last_sent = np.where(following < len(times), following, np.arange(len(times)))
-    while not np.array_equal(further := last_sent[last_sent], last_sent):
-        last_sent = further
-    # A cooldown carried in from before ends sooner than one started by the block's first alert.
-    ready_at = times[last_sent[: following[0] + 1]] + cooldown
-    steps = np.flatnonzero(np.append(np.diff(ready_at), 1))
-    return times[steps], ready_at[steps]
-
-
-def _ready_times(entered_by: np.ndarray, ready_at: np.ndarray) -> Iterator[int]:
-    """For each block in turn, when the cooldown carried into it ends."""
-    ready = _ALWAYS_READY
-    for deadlines, outcomes in zip(entered_by, ready_at):
-        yield ready
-        step = np.searchsorted(deadlines, ready)
-        if step < len(deadlines):
-            ready = outcomes[step]
-
-
-def _cooldowns(
-    times: np.ndarray, ids: np.ndarray, counts: np.ndarray, ready: int, cooldown: int
-) -> Iterator[dict]:
-    """The block's alerts counted by the cooldown they fall in; one carried in has no id here."""
-    start = np.searchsorted(times, ready)
-    if start:
-        yield {"sent_at": ready - cooldown, "id": None, "alerts": counts[:start].sum()}
-    while start < len(times):
-        end = np.searchsorted(times, times[start] + cooldown)
-        yield {"sent_at": times[start], "id": ids[start], "alerts": counts[start:end].sum()}
-        start = end

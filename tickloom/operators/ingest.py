@@ -18,6 +18,7 @@ from tickloom.functions.json_fields import (
     parse_instant,
     with_object,
 )
+from tickloom.plans.lookup import join_lookup
 from tickloom.schemas import MAX_SYMBOL_LENGTH, MESSAGE_POSITION, PRICE, TRADE_FIELDS
 
 # Field names on the wire: in a vendor's tick, and in a message on the topic.
@@ -89,7 +90,8 @@ def flatten_frames(frames: DataFrame, keep_raw: bool = False) -> DataFrame:
 def watched(trades: DataFrame, watchlist: DataFrame | Iterable[str]) -> DataFrame:
     """Keep the rows whose symbol is on the watchlist: a table of subscriptions, or a list."""
     if isinstance(watchlist, DataFrame):
-        return trades.join(watchlist.select("symbol"), "symbol", "semi").select(*trades.columns)
+        symbols = watchlist.select("symbol").distinct()
+        return join_lookup(trades, symbols, ["symbol"], "semi").select(*trades.columns)
     return trades.where(F.col("symbol").isin(list(watchlist)))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import floor_div
+from tickloom.plans.lookup import join_lookup
 from tickloom.plans.running import Reach, Total, running
 from tickloom.plans.scratch import materialize
 
@@ -30,7 +31,8 @@ def exact_percentile(rows: DataFrame, by: Sequence[str], value: str, pct: int) -
         .where(F.col("rank").between(1, F.col("count")))
         .drop("count")
     )
-    candidates = materialize(binned.join(chosen, [*by, "bin"]).groupBy(*by, "rank", value).count())
+    in_chosen_bin = join_lookup(binned, chosen, [*by, "bin"])
+    candidates = materialize(in_chosen_bin.groupBy(*by, "rank", value).count())
     return (
         running(candidates, by, [value], {"reached": Total("count")})
         .where(F.col("reached") >= F.col("rank"))

@@ -50,7 +50,7 @@ def _caught_up(kind: type[Live], spark: SparkSession, data_dir: str) -> Live:
 def publish_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the producer into a new topic, and return its messages with their decoded fields."""
     folder = scratch_folder(spark, "producer")
-    topic = FolderTopic(spark, f"{folder}/topic")
+    topic = FolderTopic(spark, f"{folder}/topic").create()
     frames = stream_table(spark, data_dir, "feed_frames")
     watchlist = read_table(spark, data_dir, "subscriptions")
     finish(start_producer(frames, watchlist, topic, f"{folder}/checkpoint"))

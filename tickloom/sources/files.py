@@ -50,13 +50,13 @@ class Folder:
 
     def names(self, prefix: str = "") -> list[str]:
         """Sorted names of the entries that start with ``prefix``."""
-        if not self.exists():
+        entries = self._fs.listStatus(self._path) if self.exists() else []
+        if not len(entries):
             return []
-        # Joined inside the JVM, a long listing costs one call instead of several per entry.
-        entries = self._fs.listStatus(self._path)
+        # Printed as "{parent/a,parent/b}", a long listing costs one call to the JVM, not thousands.
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        names = f",{listing[1:-1]}".split(f",{self.uri}/")[1:]
+        names = f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
         return sorted(name for name in names if name.startswith(prefix))
 
     def note(self) -> Any:

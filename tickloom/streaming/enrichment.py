@@ -12,6 +12,7 @@ from tickloom.operators.bars import daily_closes, priced
 from tickloom.operators.ingest import accepted_trades
 from tickloom.operators.intraday import SYMBOL_DAY, dated
 from tickloom.operators.tallies import merge_tallies
+from tickloom.plans.lookup import join_lookup
 from tickloom.plans.scratch import cached, materialize
 from tickloom.schemas import PRICE
 from tickloom.sources.loads import Load
@@ -54,9 +55,7 @@ class MovesFromClose:
 
         def flag(batch: DataFrame, load: Load) -> None:
             with cached(batch), cached(_prior_closes(batch, closes)) as prior:
-                # Counting fills the cache, from whose real size Spark decides on a broadcast.
-                prior.count()
-                moves = batch.join(prior, SYMBOL_DAY).where(is_far)
+                moves = join_lookup(batch, prior, SYMBOL_DAY).where(is_far)
                 self.table.append(moves.withColumn("change_pct", change_pct(price, close)), load)
 
         return start_batches(live.drop("volume", "trade_ts"), self.checkpoint, flag, interval)
