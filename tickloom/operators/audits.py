@@ -17,7 +17,12 @@ from tickloom.functions.clock import (
 )
 from tickloom.functions.columns import with_computed
 from tickloom.functions.money import UNITS_PER_DOLLAR, exact_pct, price_units
-from tickloom.operators.ingest import accepted_trades, classify_frames, decode_messages
+from tickloom.operators.ingest import (
+    accepted_trades,
+    classify_frames,
+    decode_messages,
+    validate_trades,
+)
 from tickloom.operators.intraday import SYMBOL_DAY, dated
 from tickloom.plans.lookup import join_lookup
 from tickloom.plans.running import First, Highest, Reach, running, with_neighbours
@@ -92,6 +97,56 @@ def find_replayed_trades(trades: DataFrame) -> DataFrame:
     )
 
 
+def find_retried_messages(messages: DataFrame) -> DataFrame:
+    """Messages whose value, byte for byte, already stood earlier in their partition.
+
+    A producer that retries a send leaves these. So do equal ticks of one frame, which is why they
+    are only reported.
+    """
+    prints = messages.where(F.col("msg_value").isNotNull()).select(
+        *MESSAGE_POSITION, "appended_at", F.unhex(F.sha2("msg_value", 256)).alias("fingerprint")
+    )
+    original = {"original_offset": First("msg_offset"), "original_at": First("appended_at")}
+    delay = F.unix_micros("appended_at") - F.unix_micros("original_at")
+    return (
+        running(prints, ["fingerprint", "msg_partition"], ["msg_offset"], original)
+        .where(F.col("msg_offset") > F.col("original_offset"))
+        .select(*MESSAGE_POSITION, "original_offset", delay.alias("delay_us"))
+    )
+
+
+def reject_report(messages: DataFrame) -> DataFrame:
+    """Per hour, reason and partition, the messages that the table would refuse."""
+    hour = Window.partitionBy("hour_start")
+    hour_start = bucket_start("appended_at", HOUR).alias("hour_start")
+    return (
+        validate_trades(decode_messages(messages))
+        .groupBy(hour_start, "reject_reason", "msg_partition")
+        .agg(F.count("*").alias("reject_count"), F.min("msg_offset").alias("first_offset"))
+        .withColumn("share_of_hour", F.col("reject_count") / F.sum("reject_count").over(hour))
+        .where(F.col("reject_reason").isNotNull())
+    )
+
+
+def partition_balance(messages: DataFrame) -> DataFrame:
+    """Per hour, each partition's share of the topic and the key that loads it most."""
+    hour_start = bucket_start("appended_at", HOUR).alias("hour_start")
+    busiest = F.min(F.struct(-F.col("count"), "msg_key"))["msg_key"]
+    total = F.sum("message_count").over(Window.partitionBy("hour_start"))
+    return (
+        messages.groupBy(hour_start, "msg_partition", "msg_key")
+        .count()
+        .groupBy("hour_start", "msg_partition")
+        .agg(
+            F.sum("count").alias("message_count"),
+            F.count("msg_key").alias("key_count"),
+            F.try_validate_utf8(busiest.cast("string")).alias("busiest_key"),
+            (F.max("count") / F.sum("count")).alias("busiest_key_share"),
+        )
+        .withColumn("share_of_hour", F.col("message_count") / total)
+    )
+
+
 def committed_positions(commits: DataFrame) -> DataFrame:
     """Each group's ``next_offset`` per partition: that of its newest commit, rewinds included."""
     newest = F.max(F.struct("committed_at", "next_offset"))["next_offset"]

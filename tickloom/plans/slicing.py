@@ -45,8 +45,8 @@ class Slices:
         return [*self.by] if self.is_cut is None else [*self.by, SLICE]
 
     def window(self) -> WindowSpec:
-        """A window per group. The leading hash lets the sort tell groups apart by prefix."""
-        return Window.partitionBy(F.xxhash64(*self.keys), *self.keys)
+        """A window over one slice, or over the whole of a key that was not cut."""
+        return Window.partitionBy(*self.keys)
 
     def across(self) -> WindowSpec:
         """A window over each key's slices, for a table with one row per slice."""

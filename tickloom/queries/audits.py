@@ -8,6 +8,7 @@ from tickloom.queries.ingest import (
     DECODED_MESSAGES,
     FLATTEN_FEED_FRAMES_SQL,
     PARSED_FRAMES,
+    validated_sql,
 )
 from tickloom.queries.shared import SESSION_TRADES, UTC_TRADES
 from tickloom.sources.datasets import read_table
@@ -78,6 +79,49 @@ WINDOW copies AS (PARTITION BY symbol, price, volume, trade_ts, ingested_at ORDE
 QUALIFY delay_us > 0"""
 
 
+def find_retried_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that repeat an earlier value of their partition, as retried sends do."""
+    return audits.find_retried_messages(read_table(spark, data_dir, "trade_messages"))
+
+
+FIND_RETRIED_MESSAGES_SQL = """
+SELECT msg_partition, msg_offset, first(msg_offset) OVER copies AS original_offset,
+       epoch_us(appended_at) - epoch_us(first(appended_at) OVER copies) AS delay_us
+FROM trade_messages WHERE msg_value IS NOT NULL
+WINDOW copies AS (PARTITION BY msg_partition, msg_value ORDER BY msg_offset)
+QUALIFY msg_offset > original_offset"""
+
+
+def reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, reason and partition, how many messages the trades table would refuse."""
+    return audits.reject_report(read_table(spark, data_dir, "trade_messages"))
+
+
+REJECT_REPORT_SQL = f"""
+SELECT *, reject_count / sum(reject_count) OVER (PARTITION BY hour_start) AS share_of_hour
+FROM (SELECT date_trunc('hour', appended_at) AS hour_start, reject_reason, msg_partition,
+             count(*) AS reject_count, min(msg_offset) AS first_offset
+      FROM {validated_sql(DECODED_MESSAGES)} GROUP BY ALL)
+QUALIFY reject_reason IS NOT NULL"""
+
+
+def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, how evenly the topic's partitions are loaded, and by which keys."""
+    return audits.partition_balance(read_table(spark, data_dir, "trade_messages"))
+
+
+PARTITION_BALANCE_SQL = """
+SELECT *, message_count / sum(message_count) OVER (PARTITION BY hour_start) AS share_of_hour
+FROM (SELECT hour_start, msg_partition, sum(sent)::BIGINT AS message_count,
+             count(msg_key) AS key_count,
+             first(try(decode(msg_key)) ORDER BY sent DESC, msg_key NULLS FIRST) AS busiest_key,
+             max(sent) / sum(sent) AS busiest_key_share
+      FROM (SELECT date_trunc('hour', make_timestamp(epoch_us(appended_at))) AS hour_start,
+                   msg_partition, msg_key, count(*) AS sent
+            FROM trade_messages GROUP BY ALL)
+      GROUP BY hour_start, msg_partition)"""
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far behind each consumer group is on each partition."""
     commits = read_table(spark, data_dir, "group_commits")

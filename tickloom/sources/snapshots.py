@@ -1,7 +1,7 @@
 """Folders that advance in numbered versions, and tables that are revised that way."""
 
 from collections import deque
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,8 +41,11 @@ class Versions:
     def has(self, load: Load) -> bool:
         return self.current()["loads"].get(load.source, -1) >= load.number
 
-    def add(self, fill: Callable[[Folder, str], dict], load: Load | None = None) -> None:
-        """Publish the next version. ``fill`` gets the folder and its name, and returns the note."""
+    def add(self, fill: Callable[[Folder, str], dict], load: Load | None = None) -> str:
+        """Publish the next version and return its name.
+
+        ``fill`` gets the folder to write to and that name, and returns the note.
+        """
         current = self.current()
         number = current["number"] + 1
         name = _version_name(number)
@@ -50,6 +53,7 @@ class Versions:
         (self.folder / name).publish(
             lambda staged: fill(staged, name) | {"number": number, "loads": loads}
         )
+        return name
 
 
 class SnapshotTable:
@@ -117,8 +121,7 @@ class SnapshotTable:
             after.update(written)
             return {"schema": rows.schema.jsonValue(), "partitions": after}
 
-        self._versions.add(fill, load)
-        self._tidy()
+        self._tidy(self._versions.add(fill, load), after.values())
 
     def upsert(
         self, changes: DataFrame, load: Load, merge: Callable[[DataFrame], DataFrame]
@@ -140,14 +143,10 @@ class SnapshotTable:
     def _partitions_of(self, rows: DataFrame) -> Sequence[str]:
         return rows.agg(F.collect_set(self._partition_name())).first()[0]
 
-    def _tidy(self) -> None:
+    def _tidy(self, written: str, places: Iterable[str]) -> None:
         """Remove the long-superseded versions, but only those that this writer made itself."""
-        note = self._versions.current()
-        newest = _version_name(note["number"])
-        self._written.add(newest)
-        self._recently_used.append(
-            {newest, *(p.split("/")[0] for p in note["partitions"].values())}
-        )
+        self._written.add(written)
+        self._recently_used.append({written, *(place.split("/")[0] for place in places)})
         for version in self._written.difference(*self._recently_used):
             (self.folder / version).discard()
             self._written.remove(version)
