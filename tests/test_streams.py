@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, awkward_tables, body, frame, land, message, table, trade
 from tests.compare import assert_matches_sql, duck, rows_of
 from tickloom.jobs.chain import run_chain, symbol_report
+from tickloom.jobs.loading import replay_alerts
 from tickloom.operators.ingest import decode_messages
 from tickloom.queries import streams
 from tickloom.queries.ingest import DECODED_MESSAGES, WATCHED_TICKS_SQL
@@ -189,6 +190,12 @@ def test_live_consumers_skip_the_backlog_only_on_their_first_start(spark, tmp_pa
     ]
     assert warehouse.trades.read().count() == 4
 
+    # A replay adds the alerts that needed the backlog, and does not repeat the live one.
+    replay_alerts(warehouse, warehouse.trades.read())
+    assert sorted(rows_of(warehouse.alerts.read().select("created_at"))) == [
+        (at(seconds),) for seconds in (0, 1, 2)
+    ]
+
 
 def test_consumers_go_on_while_one_is_stopped(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "warehouse")

@@ -1,7 +1,6 @@
 """The command line: one subcommand per job."""
 
 import argparse
-import inspect
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -207,8 +206,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     if args.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:<28}{inspect.getdoc(query).splitlines()[0]}")
+        print("\n".join(f"{name:<28}{query.__doc__}" for name, query in all_queries().items()))
     else:
         run, _ = COMMANDS[args.command]
         run(build_session(), args)

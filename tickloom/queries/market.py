@@ -14,6 +14,7 @@ from tickloom.queries.shared import (
     UTC_ALERTS,
     UTC_TRADES,
     VWAP,
+    average_sql,
 )
 from tickloom.sources.datasets import read_table
 
@@ -64,7 +65,7 @@ def running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RUNNING_VWAP_SQL = f"""
-SELECT id, symbol, shares AS running_volume, amount::DOUBLE / nullif(shares, 0) AS running_vwap,
+SELECT id, symbol, shares AS running_volume, {average_sql("amount", "shares")} AS running_vwap,
        ['below', 'at', 'above'][
            2 + sign(price::DECIMAL(24,4) * shares - amount) * sign(nullif(shares, 0))] AS side
 FROM (SELECT *, (sum(volume) OVER day)::BIGINT AS shares, {NOTIONAL} OVER day AS amount
@@ -78,7 +79,7 @@ def time_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TIME_WEIGHTED_PRICE_SQL = f"""
 SELECT symbol, trade_date, count(*) AS trade_count, max(micros) - min(micros) AS span_us,
-       sum(price::DECIMAL(24,4) * held)::DOUBLE / nullif(span_us, 0) AS twap
+       {average_sql("sum(price::DECIMAL(24,4) * held)", "span_us")} AS twap
 FROM (SELECT *, lead(micros) OVER (PARTITION BY symbol, trade_date ORDER BY turn) - micros AS held
       FROM {UTC_TRADES})
 GROUP BY symbol, trade_date"""

@@ -30,8 +30,14 @@ SESSION_TRADES = f"""(
           FROM {UTC_TRADES})
     WHERE isodow(wall) <= 5 AND wall::TIME >= '09:30' AND wall::TIME < '16:00')"""
 
+
+def average_sql(amount: str, weight: str) -> str:
+    """SQL for an exact dollar amount over a whole weight, as a double."""
+    return f"({amount} * 10000)::HUGEINT / nullif({weight}::HUGEINT * 10000, 0)"
+
+
 NOTIONAL = "sum(price::DECIMAL(24,4) * volume)"
-VWAP = f"{NOTIONAL}::DOUBLE / nullif(sum(volume), 0)"
+VWAP = average_sql(NOTIONAL, "sum(volume)")
 BAR_COLUMNS = """
     first(price ORDER BY turn) AS open, max(price) AS high, min(price) AS low,
     last(price ORDER BY turn) AS close, sum(volume)::BIGINT AS volume, count(*) AS trade_count"""
