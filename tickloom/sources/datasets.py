@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.schemas import INPUT_TABLES
 from tickloom.sources.files import Folder
 
-# Parsing JSON costs far more than reading it, so small JSON tables are spread over all cores.
-_JSON_TABLE_KEYS = {"feed_frames": "frame_id", "trade_messages": "msg_offset"}
-_SPREAD_BELOW_BYTES_PER_CORE = 4 * 2**20
+# Parsing JSON costs far more than reading it: this much of a file keeps a task busy.
+_JSON_BYTES_PER_TASK = 128 * 2**10
+# From this size on, Spark's own file splits give every core work.
+_SELF_SPLITTING_BYTES_PER_CORE = 4 * 2**20
+# The columns that hold JSON, each with a column that tells its rows apart.
+_JSON_COLUMNS = {"payload": "frame_id", "msg_value": "msg_offset"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,9 +22,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    folder = Folder(spark, table_path(data_dir, name))
-    rows = spark.read.schema(INPUT_TABLES[name]).parquet(folder.path)
-    return spread_small(rows, folder, _JSON_TABLE_KEYS.get(name))
+    return read_files(Folder(spark, table_path(data_dir, name)), INPUT_TABLES[name])
 
 
 def stream_table(
@@ -29,25 +30,35 @@ def stream_table(
 ) -> DataFrame:
     """Follow an input table as a stream of the files that land in it."""
     folder = Folder(spark, table_path(data_dir, name))
-    rows = stream_files(folder, INPUT_TABLES[name], files_per_batch)
-    return spread_small(rows, folder, _JSON_TABLE_KEYS.get(name))
+    return stream_files(folder, INPUT_TABLES[name], files_per_batch)
+
+
+def read_files(folder: Folder, schema: str, **options: str) -> DataFrame:
+    """Read a folder of Parquet files, or a single such file."""
+    rows = folder.spark.read.schema(schema).options(**options).parquet(folder.path)
+    return _spread_json(rows, folder)
 
 
 def stream_files(
     folder: Folder, schema: str, files_per_batch: int | None = None, **options: str
 ) -> DataFrame:
-    """Stream a folder of Parquet files, or a single such file, oldest file first."""
+    """Stream a folder of Parquet files, oldest first, or a single such file."""
     reader = folder.spark.readStream.schema(schema).options(**options)
+    if folder.is_file():
+        # The file source takes a folder or a pattern, so a file is named by a pattern of one.
+        return _spread_json(reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", folder.path)), folder)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a folder or a pattern, so a file is named by a pattern of one.
-    path = re.sub(r"[^/]+$", r"{\g<0>}", folder.path) if folder.is_file() else folder.path
-    return reader.parquet(path)
+    return reader.parquet(folder.path)
 
 
-def spread_small(rows: DataFrame, folder: Folder, key: str | None) -> DataFrame:
-    """Shuffle on ``key`` if the files are too small to give every core a split of its own."""
-    cores = folder.spark.sparkContext.defaultParallelism
-    if key and folder.size() < cores * _SPREAD_BELOW_BYTES_PER_CORE:
-        return rows.repartition(cores, key)
-    return rows
+def _spread_json(rows: DataFrame, folder: Folder) -> DataFrame:
+    """Shuffle a table of JSON whose files are too small to give every core a split of its own."""
+    keys = [key for column, key in _JSON_COLUMNS.items() if column in rows.columns]
+    if not keys:
+        return rows
+    size, cores = folder.size(), folder.spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // _JSON_BYTES_PER_TASK)
+    if tasks < 2 or size >= cores * _SELF_SPLITTING_BYTES_PER_CORE:
+        return rows
+    return rows.repartition(tasks, *keys)

@@ -18,6 +18,7 @@ from tickloom.operators.bars import interval_tallies, sliding_tallies
 from tickloom.operators.ingest import accepted_trades, decode_messages
 from tickloom.operators.summaries import LOOKBACK_MINUTES
 from tickloom.operators.tallies import merge_tallies, ohlcv, tally
+from tickloom.schemas import MESSAGE_POSITION
 from tickloom.sources.loads import Load
 from tickloom.sources.snapshots import SnapshotTable
 from tickloom.sources.topics import Topic
@@ -37,16 +38,20 @@ class LiveTable:
 
     def start(self, topic: Topic, interval: str | None = None) -> StreamingQuery:
         """Follow the topic from its beginning, or from where an earlier start stopped."""
-        messages = topic.stream(self.checkpoint)
-        self.table.create(self.summarize(messages).schema)
+        trades = self.parse(topic.stream(self.checkpoint))
+        self.table.create(self.summarize(trades).schema)
 
         def update(batch: DataFrame, load: Load) -> None:
             self.table.upsert(self.summarize(batch), load, self.merge)
 
-        return start_batches(messages, self.checkpoint, update, interval)
+        return start_batches(trades, self.checkpoint, update, interval)
 
-    def summarize(self, messages: DataFrame) -> DataFrame:
-        """The table's rows for some messages alone."""
+    def parse(self, messages: DataFrame) -> DataFrame:
+        """The accepted trades, with their place on the topic breaking ties in time."""
+        return accepted_trades(messages).withColumn("id", F.struct(*MESSAGE_POSITION))
+
+    def summarize(self, trades: DataFrame) -> DataFrame:
+        """The table's rows for some trades alone."""
         raise NotImplementedError
 
     def merge(self, rows: DataFrame) -> DataFrame:
@@ -57,8 +62,8 @@ class LiveTable:
 class SymbolSummaries(LiveTable):
     """Latest price, weighted average price and range per symbol."""
 
-    def summarize(self, messages):
-        return tally(_ordered_trades(messages), "symbol").drop("first_trade")
+    def summarize(self, trades):
+        return tally(trades, "symbol").drop("first_trade")
 
     def read(self) -> DataFrame:
         return self.table.read().select(
@@ -80,8 +85,8 @@ class MinuteVolume(LiveTable):
 
     time = "minute"
 
-    def summarize(self, messages):
-        minutes = interval_tallies(_ordered_trades(messages), 1, self.time)
+    def summarize(self, trades):
+        minutes = interval_tallies(trades, 1, self.time)
         return minutes.select("symbol", self.time, "volume", "trade_count")
 
     def read(self, as_of: datetime | None = None, minutes: int = LOOKBACK_MINUTES) -> DataFrame:
@@ -96,8 +101,8 @@ class MinuteBars(LiveTable):
 
     time = "minute"
 
-    def summarize(self, messages):
-        return interval_tallies(_ordered_trades(messages), 1, self.time).drop("notional")
+    def summarize(self, trades):
+        return interval_tallies(trades, 1, self.time).drop("notional")
 
     def read(self) -> DataFrame:
         return self.table.read().select("symbol", self.time, *ohlcv())
@@ -108,8 +113,8 @@ class SlidingVwap(LiveTable):
 
     time = "window_start"
 
-    def summarize(self, messages):
-        windows = sliding_tallies(_ordered_trades(messages))
+    def summarize(self, trades):
+        windows = sliding_tallies(trades)
         return windows.select("symbol", self.time, "trade_count", "volume", "notional")
 
     def read(self) -> DataFrame:
@@ -121,8 +126,11 @@ class BusiestSymbols(LiveTable):
 
     time = "hour_start"
 
-    def summarize(self, messages):
-        return sketches.hourly_symbol_counts(decode_messages(messages))
+    def parse(self, messages):
+        return decode_messages(messages).select("symbol", "appended_at")
+
+    def summarize(self, trades):
+        return sketches.hourly_symbol_counts(trades)
 
     def merge(self, rows):
         return sketches.merge_symbol_counts(rows)
@@ -131,10 +139,5 @@ class BusiestSymbols(LiveTable):
         return sketches.busiest_symbols(self.table.read(), share)
 
 
-def _ordered_trades(messages: DataFrame) -> DataFrame:
-    """Accepted trades, with their place on the topic breaking ties in time."""
-    return accepted_trades(messages).withColumn("id", F.struct("msg_partition", "msg_offset"))
-
-
 def _vwap() -> Column:
     return average_price("notional", "volume").alias("vwap")
