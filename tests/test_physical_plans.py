@@ -29,19 +29,19 @@ def plan_of(spark, data_root):
 
 
 @pytest.mark.parametrize(
-    "query",
+    "query, windows",
     [
-        alerts.trailing_stats,
-        alerts.price_spikes,
-        alerts.volume_spikes,
-        audits.bad_prints,
-        audits.find_replayed_trades,
-        market.running_vwap,
+        (alerts.trailing_stats, 2),
+        (alerts.price_spikes, 2),
+        (alerts.volume_spikes, 2),
+        (audits.bad_prints, 1),
+        (audits.find_replayed_trades, 1),
+        (market.running_vwap, 1),
     ],
 )
-def test_trade_by_trade_queries_shuffle_and_sort_once_inside_the_jvm(plan_of, query):
+def test_trade_by_trade_queries_shuffle_and_sort_once_inside_the_jvm(plan_of, query, windows):
     steps = operators(plan_of(query))
-    assert (steps.count("Exchange"), steps.count("Sort"), steps.count("Window")) == (1, 1, 1)
+    assert (steps.count("Exchange"), steps.count("Sort"), steps.count("Window")) == (1, 1, windows)
     assert not any(re.search("Join|Cartesian|Python|Pandas", step) for step in steps)
 
 

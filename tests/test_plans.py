@@ -23,8 +23,8 @@ from tickloom.plans.running import (
 )
 from tickloom.plans.scratch import materialize
 from tickloom.plans.selection import exact_percentile
-from tickloom.plans.slicing import slice_hot_keys
-from tickloom.plans.sliding import look_back, trailing
+from tickloom.plans.slicing import groups_fit_tasks, slice_hot_keys
+from tickloom.plans.sliding import Oldest, look_back, trailing
 
 BRUTE_FORCE = {
     Total: sum,
@@ -92,6 +92,17 @@ def test_trailing_windows(spark, any_slicing, kind):
     assert sorted(rows_of(found.select("id", *measures))) == expected
 
 
+@pytest.mark.parametrize("width", [1, 3, 50])
+def test_trailing_windows_of_measures_that_can_be_subtracted(spark, any_slicing, width):
+    rows, expected = sample_rows(9), []
+    for key, time, number, _ in rows:
+        window = [row for row in rows[: number + 1] if row[0] == key and row[1] >= time - width]
+        expected.append((number, brute_force(window)[0], brute_force(window[:-1])[0], window[0][2]))
+    measures = {"all": Total("value"), "prior": Total("value", Reach.BEFORE), "first": Oldest("id")}
+    found = trailing(frame_of(spark, rows), ["key"], "time", "id", width, measures)
+    assert sorted(rows_of(found.select("id", *measures))) == expected
+
+
 def test_looking_back_from_probes(spark, any_slicing):
     probes, facts = sample_rows(4, 60), sample_rows(5)
     expected = [
@@ -121,6 +132,7 @@ def test_a_third_of_all_rows_on_one_key_and_one_instant_is_spread_out(spark):
         F.when(flooded, -1).otherwise(F.col("id") % 1_000).alias("key"),
         F.when(flooded, 0).otherwise(F.col("id")).alias("time"),
     )
+    assert groups_fit_tasks(rows, ["id"]) and not groups_fit_tasks(rows, ["key", "time"])
     slices = slice_hot_keys(rows, ["key"], ["time", "id"])
     assert slices.rows.groupBy(*slices.keys).count().agg(F.max("count")).first()[0] < total / 50
     assert rows_of(slices.rows.where(slices.is_cut).select("key").distinct()) == [(-1,)]

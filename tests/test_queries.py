@@ -33,7 +33,7 @@ def outcomes(request, spark, data_root, tmp_path_factory):
 
     sessions = {kind: spark.newSession() for kind in folders}
     sessions["awkward"].conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
-    sessions["awkward"].conf.set(SLICE_ROWS_SETTING, 20)
+    sessions["awkward"].conf.set(SLICE_ROWS_SETTING, 5)
 
     cases = [
         item.callspec.params for item in request.session.items if item.module is request.module

@@ -5,6 +5,7 @@ History replays and the live alerter both go through these functions.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from tickloom.functions import text
 from tickloom.functions.clock import MINUTE, SECOND, bucket_no
 from tickloom.functions.money import change_pct, exact_pct, float_change_pct
-from tickloom.plans.running import First, Highest, Lowest, Reach, Total
-from tickloom.plans.sliding import trailing
+from tickloom.plans.running import Highest, Lowest, Reach, Total
+from tickloom.plans.sliding import Oldest, trailing
 
 # The two alert types and the wording of their messages.
 PRICE_SPIKE = "price_spike"
@@ -54,7 +55,7 @@ def alertable(trades: DataFrame) -> DataFrame:
 
 def trailing_stats(
     trades: DataFrame,
-    seconds: Column | int = DEFAULT_RULES.window_seconds,
+    seconds: int = DEFAULT_RULES.window_seconds,
     by: Sequence[str] = ("symbol",),
     time: str = "ingested_at",
     tie: str = "id",
@@ -66,13 +67,12 @@ def trailing_stats(
     """
     measures = {
         "window_count": Total(F.lit(1)),
-        "oldest_price": First("price"),
+        "oldest_price": Oldest("price"),
         "prior_count": Total((F.col("volume") != 0).cast("int"), Reach.BEFORE),
         "prior_volume": Total("volume", Reach.BEFORE),
     }
-    width = F.lit(seconds).cast("bigint") * SECOND
     return (
-        trailing(alertable(trades), by, time, tie, width, measures)
+        trailing(alertable(trades), by, time, tie, seconds * SECOND, measures)
         .withColumns(
             {
                 "avg_volume": F.try_divide("prior_volume", "prior_count"),
@@ -165,18 +165,20 @@ def threshold_sweep(
     rules = [(PRICE_SPIKE, pct, price_rule_fires(pct)) for pct in price_pcts]
     rules += [(VOLUME_SPIKE, times, volume_rule_fires(times)) for times in volume_multiples]
     counts = [f"fired_{number}" for number in range(len(rules))]
-    each_window = F.explode(F.lit(sorted(set(windows)))).alias("window_seconds")
+    may_fire = price_rule_fires(min(price_pcts)) | volume_rule_fires(min(volume_multiples))
+
+    def fired_per_minute(seconds: int) -> DataFrame:
+        # A blank row keeps the combinations that never fire in the result.
+        blank = trades.sparkSession.range(1).drop("id")
+        return (
+            trailing_stats(trades, seconds)
+            .where(may_fire)
+            .groupBy("symbol", bucket_no("ingested_at", MINUTE).alias("minute"))
+            .agg(*[F.count_if(fires).alias(name) for name, (_, _, fires) in zip(counts, rules)])
+            .unionByName(blank, allowMissingColumns=True)
+            .withColumn("window_seconds", F.lit(seconds))
+        )
 
-    stats = trailing_stats(
-        trades.select("*", each_window), F.col("window_seconds"), ["symbol", "window_seconds"]
-    )
-    per_minute = (
-        stats.where(price_rule_fires(min(price_pcts)) | volume_rule_fires(min(volume_multiples)))
-        .groupBy("window_seconds", "symbol", bucket_no("ingested_at", MINUTE).alias("minute"))
-        .agg(*[F.count_if(fires).alias(name) for name, (_, _, fires) in zip(counts, rules)])
-    )
-    # One blank row per window keeps the combinations that never fire in the result.
-    blanks = trades.sparkSession.range(1).select(each_window)
     settings = [
         F.struct(
             F.lit(alert_type).alias("alert_type"),
@@ -187,7 +189,7 @@ def threshold_sweep(
     ]
     setting = ["alert_type", "window_seconds", "threshold"]
     return (
-        per_minute.unionByName(blanks, allowMissingColumns=True)
+        reduce(DataFrame.union, map(fired_per_minute, sorted(set(windows))))
         .select("window_seconds", "symbol", F.inline(F.array(*settings)))
         .groupBy(*setting, "symbol")
         .agg(F.sum("fired").alias("alerts"), F.count_if(F.col("fired") > 0).alias("minutes"))

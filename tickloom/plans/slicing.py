@@ -22,7 +22,10 @@ SLICE_ROWS_SETTING = "spark.tickloom.sliceRows"
 # The sample, the list of cuts and every per-slice table are bounded by this, whatever the input.
 MAX_SLICES = 16_384
 
+# A key is oversized from a quarter of an even shuffle partition on, and is cut into sixteenths.
 _SLICES_PER_PARTITION = 16
+_OVERSIZED_SLICES = 4
+
 _SAMPLES_PER_SLICE = 32
 _MIN_SLICE_ROWS = 20_000
 _SMALL_INPUT_ROWS = 1_000_000
@@ -67,7 +70,7 @@ def slice_hot_keys(rows: DataFrame, by: Sequence[str], order: Sequence[str]) ->
     """
     total = rows.count()
     slice_rows = _slice_rows(rows, total)
-    if total <= slice_rows:
+    if total <= slice_rows * _OVERSIZED_SLICES:
         return Slices(rows, by)
 
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in by)})"
@@ -75,10 +78,11 @@ def slice_hot_keys(rows: DataFrame, by: Sequence[str], order: Sequence[str]) ->
     fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
     step = min(_SAMPLES_PER_SLICE, slice_rows)
     sample = rows.sample(fraction, seed=0).select(place.alias("place"))
-    rank = F.row_number().over(Window.partitionBy("place._key").orderBy("place"))
+    key = Window.partitionBy("place._key")
+    standing = {"rank": F.row_number().over(key.orderBy("place")), "of": F.count("*").over(key)}
     found = (
-        sample.withColumn("rank", rank)
-        .where(F.col("rank") % step == 0)
+        sample.withColumns(standing)
+        .where((F.col("rank") % step == 0) & (F.col("of") > step * _OVERSIZED_SLICES))
         .agg(
             F.count("*").alias("cut_count"),
             F.collect_set("place._key").alias("hot_keys"),
@@ -100,6 +104,17 @@ def slice_hot_keys(rows: DataFrame, by: Sequence[str], order: Sequence[str]) ->
     return Slices(_count_cuts_passed(rows, cuts, found.cut_count).drop("_place"), by, is_cut)
 
 
+def groups_fit_tasks(rows: DataFrame, by: Sequence[str]) -> bool:
+    """Whether, going by a sample, no key is oversized."""
+    total = rows.count()
+    limit = _slice_rows(rows, total) * _OVERSIZED_SLICES
+    if total <= limit:
+        return True
+    fraction = min(1.0, _SAMPLES_PER_SLICE * _OVERSIZED_SLICES / limit)
+    sizes = rows.sample(fraction, seed=0).groupBy(*by).count()
+    return sizes.where(F.col("count") > limit * fraction).isEmpty()
+
+
 def _slice_rows(rows: DataFrame, total: int) -> int:
     settings = rows.sparkSession.conf
     chosen = settings.get(SLICE_ROWS_SETTING, None)

@@ -1,18 +1,31 @@
 """Sliding time windows whose cost does not depend on how many rows a window holds.
 
-Time is cut into blocks as long as the window. Any window is then the end of one block plus the
-start of the next, and both parts are running aggregates. A ``rangeBetween`` frame would add up
-the whole window again for every row, include later rows with the same time, and keep a key's
-entire history in one task; a range join would emit every pair.
+A sliding ``rangeBetween`` frame would add up the whole window again for every row, include later
+rows with the same time, and keep a key's entire history in one task. A range join would emit every
+pair. Two plans made of running aggregates avoid all that:
+
+- By difference. A key's rows are cut into buckets of many windows that overlap by one. A window is
+  everything so far minus everything expired. This is the cheaper plan, but it needs measures that
+  can be subtracted and buckets that fit a task.
+- By blocks. Time is cut into blocks as long as the window, so a window is the end of one block plus
+  the start of the next. This works for any measure, and a block of any size can be sliced.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tickloom.functions.clock import floor_div
-from tickloom.plans.running import Measure, Reach, running
+from tickloom.plans.running import First, Measure, Reach, Total, running
+from tickloom.plans.slicing import groups_fit_tasks
+
+_WINDOWS_PER_BUCKET = 10
+
+
+class Oldest(First):
+    """The value of a trailing window's first row, for a value that is never null."""
 
 
 def trailing(
@@ -20,32 +33,21 @@ def trailing(
     by: Sequence[str],
     time: str,
     tie: str,
-    width: Column | int,
+    width: int,
     measures: Mapping[str, Measure],
 ) -> DataFrame:
     """Add measures over each row and the rows before it at most ``width`` microseconds older.
 
     Rows are ordered by ``time``, then ``tie``. A measure with ``Reach.BEFORE`` leaves the row
-    itself out. Every row is echoed into the next block at the moment it expires, so the echoes
-    that come after a row are exactly the previous block's part of its window.
+    itself out. ``rows`` is counted and sampled first, so cache or materialize it if it is costly.
     """
-    echo = F.col("_echo")
-    events = (
-        rows.withColumn("_echo", F.explode(F.array(F.lit(False), F.lit(True))))
-        .withColumn("_at", F.unix_micros(time) + F.when(echo, width).otherwise(0))
-        .withColumn("_block", floor_div(F.col("_at"), width))
-        .drop(time)
-    )
-    parts = {}
-    for name, measure in measures.items():
-        parts[f"_old_{name}"] = measure.only(echo, Reach.AFTER)
-        parts[f"_new_{name}"] = measure.only(~echo)
-    return (
-        running(events, [*by, "_block"], ["_at", "_echo", tie], parts)
-        .where(~echo)
-        .withColumn(time, F.timestamp_micros("_at"))
-        .select(*rows.columns, *_merged(measures))
-    )
+    timed = rows.withColumn("_at", F.unix_micros(time)).drop(time)
+    bucketed = timed.withColumn("_bucket", floor_div(F.col("_at"), width * _WINDOWS_PER_BUCKET))
+    if _can_be_subtracted(rows, measures) and groups_fit_tasks(bucketed, [*by, "_bucket"]):
+        measured = _trailing_by_difference(timed, by, tie, width, measures)
+    else:
+        measured = _trailing_by_blocks(timed, by, tie, width, measures)
+    return measured.withColumn(time, F.timestamp_micros("_at")).select(*rows.columns, *measures)
 
 
 def look_back(
@@ -80,12 +82,72 @@ def look_back(
         .where(~is_fact)
         .groupBy(*probes.columns)
         .agg(*answers)
-        .select(*probes.columns, *_merged(measures))
+        .withColumns(_merged(measures))
+        .select(*probes.columns, *measures)
+    )
+
+
+def _can_be_subtracted(rows: DataFrame, measures: Mapping[str, Measure]) -> bool:
+    values = rows.select(*[measure.column for measure in measures.values()]).schema
+    return all(
+        (isinstance(measure, Oldest) and measure.reach is Reach.SO_FAR)
+        or (isinstance(measure, Total) and isinstance(value.dataType, IntegralType))
+        for measure, value in zip(measures.values(), values)
+    )
+
+
+def _trailing_by_difference(
+    rows: DataFrame, by: Sequence[str], tie: str, width: int, measures: Mapping[str, Measure]
+) -> DataFrame:
+    """A row near the end of its bucket is also lent to the next, whose windows reach back to it."""
+    own_bucket, last_bucket = (
+        floor_div(F.col("_at") + ahead, width * _WINDOWS_PER_BUCKET) for ahead in (0, width)
+    )
+    bucket = Window.partitionBy(*by, "_bucket")
+    in_order = bucket.orderBy("_at", tie)
+    expired = bucket.orderBy("_at").rangeBetween(Window.unboundedPreceding, -width - 1)
+    so_far, results = {}, {}
+    for name, measure in measures.items():
+        frame, value = in_order.rowsBetween(*measure.reach.value), measure.column
+        if isinstance(measure, Oldest):
+            so_far[f"_all_{name}"] = F.first(value).over(frame)
+            so_far[f"_next_{name}"] = F.lead(value).over(in_order)
+            results[name] = F.coalesce(F.last(f"_next_{name}").over(expired), f"_all_{name}")
+        else:
+            so_far[f"_all_{name}"] = measure.finish(F.sum(value).over(frame))
+            results[name] = F.col(f"_all_{name}") - measure.finish(F.sum(value).over(expired))
+    return (
+        rows.withColumn("_bucket", F.explode(F.sequence(own_bucket, last_bucket)))
+        .repartition(*by, "_bucket")
+        .withColumns(so_far)
+        .withColumns(results)
+        .where(F.col("_bucket") == own_bucket)
     )
 
 
-def _merged(measures: Mapping[str, Measure]) -> list[Column]:
-    return [
-        measure.merge(F.col(f"_old_{name}"), F.col(f"_new_{name}")).alias(name)
+def _trailing_by_blocks(
+    rows: DataFrame, by: Sequence[str], tie: str, width: int, measures: Mapping[str, Measure]
+) -> DataFrame:
+    """Every row is echoed into the next block at the moment it expires.
+
+    The echoes that come after a row are then exactly the previous block's part of its window.
+    """
+    echo = F.col("_echo")
+    events = (
+        rows.withColumn("_echo", F.explode(F.lit([False, True])))
+        .withColumn("_at", F.col("_at") + F.when(echo, width).otherwise(0))
+        .withColumn("_block", floor_div(F.col("_at"), width))
+    )
+    parts = {}
+    for name, measure in measures.items():
+        parts[f"_old_{name}"] = measure.only(echo, Reach.AFTER)
+        parts[f"_new_{name}"] = measure.only(~echo)
+    scanned = running(events, [*by, "_block"], ["_at", "_echo", tie], parts)
+    return scanned.where(~echo).withColumns(_merged(measures))
+
+
+def _merged(measures: Mapping[str, Measure]) -> dict[str, Column]:
+    return {
+        name: measure.merge(F.col(f"_old_{name}"), F.col(f"_new_{name}"))
         for name, measure in measures.items()
-    ]
+    }
