@@ -1,12 +1,14 @@
 """The command line, from landed frames to published results."""
 
 from datetime import date, timedelta
+from pathlib import Path
 
 from tests.builders import alert, at, frame, land, trade
 from tests.compare import rows_of
 from tickloom.cli import main
 from tickloom.jobs.incremental import SymbolSummaryTable
 from tickloom.jobs.publishing import Dashboard
+from tickloom.queries.catalog import all_queries
 from tickloom.streaming.live_tables import MinuteBars
 
 
@@ -38,6 +40,11 @@ def test_a_day_at_the_command_line(spark, tmp_path, capsys):
     assert spark.read.text(str(home / "tape/c1")).count() == 2
 
 
+def test_every_query_is_documented():
+    documented = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert [name for name in all_queries() if f"`{name}`" not in documented] == []
+
+
 def test_queries_can_be_listed_and_run(spark, tmp_path, capsys):
     main(["list"])
     assert "latest_prices" in capsys.readouterr().out

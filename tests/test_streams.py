@@ -261,6 +261,14 @@ def test_the_chain_adds_nothing_twice(spark, tmp_path):
     assert warehouse.alerts.read().select("id").distinct().count() == 2
 
 
+def test_alerts_survive_the_loss_of_every_cached_block(spark, tmp_path, monkeypatch):
+    """Nothing stays cached here, so each pass recomputes its input as after a lost executor."""
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows: rows)
+    land(tmp_path, "trade_messages", awkward_tables(seed=2)["trade_messages"])
+    alerts = streams.alert_stream(spark, str(tmp_path))
+    assert_matches_sql(alerts, streams.ALERT_STREAM_SQL, tmp_path)
+
+
 def test_kafka_records_and_start_offsets_are_translated(spark):
     options = KafkaTopic(spark, "broker.example:9092", "trades", 2).source_options({1: 40})
     assert json.loads(options["startingOffsets"]) == {"trades": {"0": -2, "1": 40}}

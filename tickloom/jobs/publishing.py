@@ -82,15 +82,22 @@ class ApiExport:
                     "price_range": summaries.price_range(tallies),
                     "volume_per_minute": summaries.volume_per_minute(trades, as_of),
                 }
-                for endpoint, result in results.items():
-                    export_records(result).write.text((staged / endpoint).path)
+                records = _stacked(
+                    export_records(result, *_serving_order(endpoint, result))
+                    for endpoint, result in results.items()
+                )
+                in_order = records.orderBy("endpoint", "rank", "symbol").select("endpoint", "value")
+                in_order.write.mode("append").partitionBy("endpoint").text(staged.path)
+            for endpoint in ENDPOINTS:
+                (staged / f"endpoint={endpoint}").create()
             return {"version": version, "exported_at": datetime.now(UTC).isoformat()}
 
         self.versions.add(fill)
 
     def path(self, endpoint: str) -> str:
         """The folder of an endpoint's current export."""
-        return f"{self.versions.folder.path}/{self.versions.current()['version']}/{endpoint}"
+        version = self.versions.current()["version"]
+        return f"{self.versions.folder.path}/{version}/endpoint={endpoint}"
 
     def read(self, endpoint: str) -> DataFrame:
         """An endpoint's records."""
@@ -107,15 +114,15 @@ class ApiExport:
         )
 
 
-def export_records(result: DataFrame) -> DataFrame:
-    """Each row as a JSON ``value``: decimals as numbers, microseconds and nulls kept."""
+def export_records(result: DataFrame, *beside: Column) -> DataFrame:
+    """Each row as a JSON ``value``, with decimals as numbers and microseconds and nulls kept."""
     fields = [
         F.col(field.name).cast("double").alias(field.name)
         if isinstance(field.dataType, DecimalType)
         else field.name
         for field in result.schema
     ]
-    return result.select(F.to_json(F.struct(*fields), OUTPUT_OPTIONS).alias("value"))
+    return result.select(*beside, F.to_json(F.struct(*fields), OUTPUT_OPTIONS).alias("value"))
 
 
 def _stacked(parts: Iterable[DataFrame]) -> DataFrame:
@@ -131,14 +138,18 @@ def _panel(name: str, rows: DataFrame, rank: Column) -> DataFrame:
     )
 
 
+def _serving_order(endpoint: str, records: DataFrame) -> list[Column]:
+    """Records are served by symbol, and those of minutes by the newest minute first."""
+    rank = -F.unix_micros("minute") if "minute" in records.columns else F.lit(0)
+    return [F.lit(endpoint).alias("endpoint"), rank.alias("rank"), F.col("symbol")]
+
+
 def _figures(endpoint: str, records: DataFrame) -> DataFrame:
     numbers = [field.name for field in records.schema if isinstance(field.dataType, NumericType)]
     times = [field.name for field in records.schema if isinstance(field.dataType, TimestampType)]
     amounts = F.array(*[F.col(name).cast("double") for name in numbers])
     return records.select(
-        F.lit(endpoint).alias("endpoint"),
-        "symbol",
+        *_serving_order(endpoint, records),
         *[F.col(name).alias("record_time") for name in times],
-        (-F.unix_micros("minute") if "minute" in times else F.lit(0)).alias("rank"),
         F.map_from_arrays(F.lit(numbers), amounts).alias("figures"),
     )
