@@ -19,6 +19,7 @@ from tickloom.queries import streams
 from tickloom.queries.ingest import DECODED_MESSAGES, WATCHED_TICKS_SQL
 from tickloom.queries.shared import LIVE_AS_OF
 from tickloom.schemas import MESSAGE_POSITION, TICK_POSITION, TRADE_FIELDS
+from tickloom.sources import datasets
 from tickloom.sources.datasets import read_table, stream_table, table_path
 from tickloom.sources.files import Folder
 from tickloom.sources.loads import Load
@@ -199,9 +200,7 @@ def test_live_consumers_skip_the_backlog_only_on_their_first_start(spark, tmp_pa
 
 def test_consumers_go_on_while_one_is_stopped(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "warehouse")
-    topic = FolderTopic(
-        spark, land(tmp_path, "trade_messages", [message(0, body())]), files_per_batch=1
-    )
+    topic = FolderTopic(spark, land(tmp_path, "trade_messages", [message(0, body())]))
     queries = consumers.start_consumers(
         topic, warehouse, live_start="earliest", interval="1 second"
     )
@@ -221,6 +220,17 @@ def test_consumers_go_on_while_one_is_stopped(spark, tmp_path):
     assert warehouse.trades.read().count() == consumers.read_relay(warehouse).count() == 3
 
 
+def test_a_backlog_is_taken_in_parts_unless_its_order_matters(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(datasets, "BATCH_BYTES_PER_CORE", 1)
+    for offset, price in [(1, 103), (0, 100)]:
+        path = land(tmp_path, "trade_messages", [message(offset, body(offset, price))])
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    started = consumers.start_consumers(FolderTopic(spark, path), warehouse, live_start="earliest")
+    finish(*started.values())
+    assert len(warehouse.trades.loads()) == warehouse.trades.read().count() == 2
+    assert rows_of(warehouse.alerts.read().select("msg_offset")) == [(1,)]
+
+
 def test_taking_over_from_commits_keeps_ids_apart_and_happens_once(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "warehouse")
     warehouse.create_tables()

@@ -132,7 +132,7 @@ def _tape(spark: SparkSession, args: Namespace) -> None:
 @command("chain", "--data", "--warehouse", *RULES)
 def _chain(spark: SparkSession, args: Namespace) -> None:
     """Take new frames through topic, trades table and alert rules in one run."""
-    frames = stream_table(spark, args.data, "feed_frames")
+    frames = stream_table(spark, args.data, "feed_frames", whole=True)
     watchlist = read_table(spark, args.data, "subscriptions")
     chain.run_chain(frames, watchlist, Warehouse(spark, args.warehouse), _rules(args))
 

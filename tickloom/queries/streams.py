@@ -152,7 +152,7 @@ GROUP BY ALL"""
 def feed_to_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from frames to alerts, and return the per-symbol report."""
     warehouse = Warehouse(spark, scratch_folder(spark, "chain"))
-    frames = stream_table(spark, data_dir, "feed_frames")
+    frames = stream_table(spark, data_dir, "feed_frames", whole=True)
     run_chain(frames, read_table(spark, data_dir, "subscriptions"), warehouse)
     return symbol_report(warehouse)
 

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.schemas import INPUT_TABLES
 from tickloom.sources.files import Folder
 
+# A backlog of files is worked off in micro-batches of this size.
+BATCH_BYTES_PER_CORE = 256 * 2**20
+
 # Parsing JSON costs far more than reading it: this much of a file keeps a task busy.
 _JSON_BYTES_PER_TASK = 128 * 2**10
 # From this size on, Spark's own file splits give every core work.
@@ -25,12 +28,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_files(Folder(spark, table_path(data_dir, name)), INPUT_TABLES[name])
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, whole: bool = False) -> DataFrame:
     """Follow an input table as a stream of the files that land in it."""
-    folder = Folder(spark, table_path(data_dir, name))
-    return stream_files(folder, INPUT_TABLES[name], files_per_batch)
+    return stream_files(Folder(spark, table_path(data_dir, name)), INPUT_TABLES[name], whole)
 
 
 def read_files(folder: Folder, schema: str, **options: str) -> DataFrame:
@@ -39,16 +39,19 @@ def read_files(folder: Folder, schema: str, **options: str) -> DataFrame:
     return _spread_json(rows, folder)
 
 
-def stream_files(
-    folder: Folder, schema: str, files_per_batch: int | None = None, **options: str
-) -> DataFrame:
-    """Stream a folder of Parquet files, oldest first, or a single such file."""
+def stream_files(folder: Folder, schema: str, whole: bool = False, **options: str) -> DataFrame:
+    """Stream a folder of Parquet files, oldest first, or a single such file.
+
+    Files that land together need not follow the order of their rows. A job that depends on that
+    order asks for ``whole`` backlogs, and gets all waiting files in one batch.
+    """
     reader = folder.spark.readStream.schema(schema).options(**options)
     if folder.is_file():
         # The file source takes a folder or a pattern, so a file is named by a pattern of one.
         return _spread_json(reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", folder.path)), folder)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not whole:
+        cores = folder.spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
     return reader.parquet(folder.path)
 
 
