@@ -3,12 +3,14 @@
 from datetime import date, timedelta
 from pathlib import Path
 
-from tests.builders import alert, at, frame, land, trade
+from tests.builders import alert, at, body, frame, land, message, trade
 from tests.compare import rows_of
 from tickloom.cli import main
 from tickloom.jobs.incremental import SymbolSummaryTable
 from tickloom.jobs.publishing import Dashboard
 from tickloom.queries.catalog import all_queries
+from tickloom.sources.warehouse import Warehouse
+from tickloom.streaming.enrichment import AlertFollowups, MovesFromClose
 from tickloom.streaming.live_tables import MinuteBars
 
 
@@ -40,6 +42,25 @@ def test_a_day_at_the_command_line(spark, tmp_path, capsys):
     assert spark.read.text(str(home / "tape/c1")).count() == 2
 
 
+def test_streams_that_need_history(spark, tmp_path):
+    land(tmp_path, "trades", [trade(1, 10)])
+    land(tmp_path, "alerts", [alert(1, 0)])
+    land(tmp_path, "group_commits", [("db-writer", 0, 1, at(0))])
+    sent = land(tmp_path, "trade_messages", [message(0, body(10)), message(1, body(86_400, 105))])
+    home = tmp_path / "warehouse"
+    data, topic, warehouse = f"--data={tmp_path}", f"--topic={sent}", f"--warehouse={home}"
+
+    main(["import", f"--source={tmp_path}", "--load=history", warehouse])
+    main(["take-over", data, topic, warehouse])
+    main(["moves", topic, warehouse])
+    main(["followups", data, warehouse])
+
+    assert Warehouse(spark, home).trades.read().count() == 2
+    assert MovesFromClose(spark, home / "live/moves").read().first().change_pct == 5
+    followups = AlertFollowups(spark, home / "live/followups").read()
+    assert rows_of(followups) == [(1, "AAA", 1, 10, 100, 100)]
+
+
 def test_every_query_is_documented():
     documented = (Path(__file__).parents[1] / "docs/queries.md").read_text()
     assert [name for name in all_queries() if f"`{name}`" not in documented] == []

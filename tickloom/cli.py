@@ -22,6 +22,7 @@ from tickloom.sources.loads import Load
 from tickloom.sources.topics import PARTITIONS, FolderTopic, KafkaTopic, Topic
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import consumers, live_tables
+from tickloom.streaming.enrichment import AlertFollowups, MovesFromClose
 from tickloom.streaming.producer import PRODUCER, start_producer
 from tickloom.streaming.runner import finish, start_sink
 from tickloom.streaming.silences import QuietSymbols
@@ -119,6 +120,22 @@ def _live(spark: SparkSession, args: Namespace) -> None:
     finish(*[table.start(_topic(spark, args), args.every) for table in tables])
 
 
+@command("moves", "--topic", "--warehouse", "--every")
+def _moves(spark: SparkSession, args: Namespace) -> None:
+    """Flag live trades far from their stored close, under live/moves in the warehouse."""
+    warehouse = Warehouse(spark, args.warehouse)
+    moves = MovesFromClose(spark, warehouse.path("live/moves"))
+    finish(moves.start(_topic(spark, args), warehouse.trades.read(), args.every))
+
+
+@command("followups", "--data", "--warehouse", "--every")
+def _followups(spark: SparkSession, args: Namespace) -> None:
+    """Keep the trading after each landing alert, under live/followups in the warehouse."""
+    followups = AlertFollowups(spark, Warehouse(spark, args.warehouse).path("live/followups"))
+    alerts, trades = (stream_table(spark, args.data, name) for name in ("alerts", "trades"))
+    finish(followups.start(alerts, trades, args.every))
+
+
 @command("tape", "--topic", "--warehouse", "--consumer", "--every")
 def _tape(spark: SparkSession, args: Namespace) -> None:
     """Write the topic as readable lines, under tape/CONSUMER in the warehouse."""

@@ -45,7 +45,11 @@ def alert_cooldown(alerts: DataFrame, seconds: int = 60) -> DataFrame:
 
 
 def _links(alerts: DataFrame, cooldown: int) -> DataFrame:
-    """Link each instant to the first one a cooldown later, unless that starts a chain itself."""
+    """Link each instant to the first one a cooldown later, unless that starts a chain itself.
+
+    Each alert appears twice in its key's timeline: when it happens, and when its cooldown would
+    expire. An expiry sorts ahead of the alerts at the same time, so the next alert is its target.
+    """
     at, expired, previous, upcoming = map(F.col, ["at", "expired", "previous", "upcoming"])
     events = alerts.withColumn("expired", F.explode(F.lit([True, False]))).withColumns(
         {"at": F.unix_micros("created_at") + expired.cast("int") * cooldown, "is_alert": ~expired}
