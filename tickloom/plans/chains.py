@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.plans.scratch import materialize
+from tickloom.plans.scratch import materialize, supersede
 
 
 def reached_nodes(links: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -21,5 +21,5 @@ def reached_nodes(links: DataFrame, by: Sequence[str]) -> DataFrame:
         extended = links.join(onward, [*by, "target"]).select(
             *by, "source", F.col("next").alias("target")
         )
-        links = materialize(extended.unionByName(links.where(is_reached)))
+        links = supersede(links, extended.unionByName(links.where(is_reached)))
     return links.select(*by, "target")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.plans.scratch import materialize
+from tickloom.plans.scratch import materialize, supersede
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -13,11 +13,14 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    while True:
-        links = materialize(links.where(F.col("node") != F.col("root")).distinct())
-        if _only_stars(links):
-            return links
-        links = _small_star(_large_star(links))
+    links = materialize(_proper(links))
+    while not _only_stars(links):
+        links = supersede(links, _proper(_small_star(_large_star(links))))
+    return links
+
+
+def _proper(links: DataFrame) -> DataFrame:
+    return links.where(F.col("node") != F.col("root")).distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:

@@ -1,19 +1,29 @@
 """Intermediate results that outlive the loss of an executor."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.session import configure
 from tickloom.sources.files import Folder
 
+_written: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir``; it is removed when the application ends."""
-    folder = Folder(spark, f"{_shared_root(spark)}/{label}-{uuid4().hex}")
+    """Make a new folder that all executors share; it is removed when the application ends.
+
+    It lies under ``spark.checkpoint.dir``, or in the session's warehouse if that is not set.
+    """
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
+    )
+    folder = Folder(spark, root) / f"{label}-{uuid4().hex}"
     folder.create()
     folder.discard(at_exit=True)
     return folder.path
@@ -26,9 +36,25 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     true size, so that it broadcasts the result only if it is small.
     """
     spark = configure(rows.sparkSession)
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = Folder(spark, scratch_folder(spark, "step"))
+    rows.write.parquet(f"{folder.path}/rows", partitionBy=partition_by)
+    written = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _written[written] = folder
+    return written
+
+
+def release(*steps: DataFrame) -> None:
+    """Free the files that `materialize` wrote for ``steps``. Other DataFrames are left alone."""
+    for step in steps:
+        if folder := _written.pop(step, None):
+            folder.discard()
+
+
+def supersede(previous: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize a loop's next ``rows``, and then release its ``previous`` ones."""
+    written = materialize(rows)
+    release(previous)
+    return written
 
 
 @contextmanager
@@ -40,13 +66,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-def _shared_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
-    return spark.sparkContext.getCheckpointDir()
