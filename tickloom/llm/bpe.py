@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickloom.llm.batches import as_lists, from_lists, map_batches, map_tasks, raw_bytes
-from tickloom.llm.chunks import ChunkEncoder, byte_alphabet
+from tickloom.llm.chunks import PLAIN_LETTERS, ChunkEncoder, byte_alphabet
 from tickloom.llm.corpus import texts_of
 
 _REMEMBERED_PAIRS = 2**18
@@ -83,15 +83,14 @@ class BytePairCodec:
             [ids[character] for character in alphabet],
             [(ids[left], ids[right], ids[left + right]) for left, right in pairs],
         )
-        # At each position this automaton reports the tokens that end there, longest first.
+        self._byte_of = {ord(character): byte for byte, character in enumerate(alphabet)}
+        spellings = {n: text.translate(self._byte_of).encode("latin-1") for text, n in ids.items()}
+        # At each byte this automaton reports the tokens that end there, longest first.
         self._suffixes = ahocorasick.Automaton()
-        for spelling, token in ids.items():
-            if token in self._merges.origins:
-                self._suffixes.add_word(spelling, (token, len(spelling)))
+        for token in self._merges.origins:
+            self._suffixes.add_word(spellings[token].decode("latin-1"), (token, len(spellings[token])))
         self._suffixes.make_automaton()
 
-        byte_of = {character: byte for byte, character in enumerate(alphabet)}
-        spellings = {token: bytes(map(byte_of.get, text)) for text, token in ids.items()}
         spellings |= {token: text.encode() for text, token in self._added.items()}
         # The last entry is empty and stands for every unknown id.
         self._bytes = pa.array([spellings.get(token, b"") for token in range(max(spellings) + 2)])
@@ -101,8 +100,10 @@ class BytePairCodec:
         compatible = lru_cache(_REMEMBERED_PAIRS)(self._merges.compatible)
         longest_first = sorted(self._added, key=len, reverse=True)
         around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        plain_word = re.compile(f" ?[{PLAIN_LETTERS}]+").fullmatch
 
         def encode_word(word: str) -> list[int]:
+            """Find the ``last`` token of every prefix of some bytes, then walk back from the end."""
             last: list[tuple[int, int]] = []
             for end, match in self._suffixes.iter(word):
                 if end == len(last):
@@ -121,9 +122,11 @@ class BytePairCodec:
             for part in around_added.split(text):
                 if part in self._added:
                     ids.append(self._added[part])
+                elif plain_word(part):
+                    ids += encode_word(part.encode().decode("latin-1"))
                 else:
                     for word, _ in self._pre_tokenizer.pre_tokenize_str(part):
-                        ids += encode_word(word)
+                        ids += encode_word(word.translate(self._byte_of))
             return ids
 
         return encode

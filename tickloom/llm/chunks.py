@@ -1,8 +1,7 @@
 """Tokenizing a batch of texts by tokenizing each different word once."""
 
+from array import array
 from collections.abc import Callable
-from functools import lru_cache
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -10,45 +9,54 @@ import pyarrow as pa
 from tickloom.llm.batches import cut_bytes, objects, raw_bytes
 from tickloom.llm.words import is_space
 
-REMEMBERED_CHUNKS = 2**19
-REMEMBERED_CHUNK_LENGTH = 32
+# The letters of Latin-1, which every Unicode version classifies, normalizes and lower-cases alike.
+PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+# A task forgets what it has encoded once that takes about this much memory.
+REMEMBERED_BYTES = 128 * 2**20
 
+_ENTRY_BYTES = 150
+_SENTENCE_MARKS = b".,;:!?"
 
-class ChunkEncoder:
-    """Encodes texts chunk by chunk, where a chunk is a word with the white space before it.
 
-    That gives the ids of the whole text for every tokenizer that starts a new token where white
-    space begins and adds nothing in front of a text, as byte-level BPE tokenizers do.
+class ChunkEncoder(dict):
+    """Encodes texts chunk by chunk, and remembers the packed ids of each chunk.
+
+    A chunk is a word with the white space before it, or the punctuation after a word. That gives
+    the ids of the whole text for every tokenizer that starts a new token at those places and adds
+    nothing in front of a text, as byte-level BPE tokenizers do.
     """
 
     def __init__(self, encode_chunk: Callable[[str], list[int]]):
-        def packed(chunk: str) -> bytes:
-            ids = encode_chunk(chunk)
-            return pack(f"<{len(ids)}i", *ids)
+        self._encode_chunk, self._bytes = encode_chunk, 0
 
-        self._packed = packed
-        self._remembered = lru_cache(REMEMBERED_CHUNKS)(packed)
+    def __missing__(self, chunk: str) -> bytes:
+        self[chunk] = packed = array("i", self._encode_chunk(chunk)).tobytes()
+        self._bytes += _ENTRY_BYTES + len(chunk) + len(packed)
+        return packed
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The offsets per text and the concatenated ids of texts without nulls."""
+        if self._bytes > REMEMBERED_BYTES:
+            self.clear()
+            self._bytes = 0
         text_offsets, data = raw_bytes(texts)
         chunk_offsets = np.sort(np.concatenate([text_offsets, _word_ends(data)]))
         chunks = cut_bytes(chunk_offsets, data).dictionary_encode()
-        encoded = [
-            (self._remembered if len(chunk) <= REMEMBERED_CHUNK_LENGTH else self._packed)(chunk)
-            for chunk in objects(chunks.dictionary.cast(pa.large_string()))
-        ]
+        encoded = [self[chunk] for chunk in objects(chunks.dictionary.cast(pa.large_string()))]
         offsets, ids = raw_bytes(pa.array(encoded, pa.large_binary()).take(chunks.indices))
-        return offsets[np.searchsorted(chunk_offsets, text_offsets)] // 4, ids.view("<i4")
+        return offsets[np.searchsorted(chunk_offsets, text_offsets)] // 4, ids.view(np.int32)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Where, in UTF-8, ASCII white space follows a character that is surely not white space."""
-    at = np.flatnonzero(is_space(data))
+    """Where, in UTF-8, white space follows what surely is none, or a mark an ASCII letter."""
+    every_byte = np.arange(256)
+    at = np.flatnonzero((is_space(every_byte) | np.isin(every_byte, list(_SENTENCE_MARKS)))[data])
     at = at[at >= 3]
+    last, second_last, third_last = data[at - 1], data[at - 2], data[at - 3]
     # White space beyond ASCII is two bytes led by C2, or three led by E1, E2 or E3.
-    maybe_space = (data[at - 2] == 0xC2) | ((data[at - 3] >= 0xE1) & (data[at - 3] <= 0xE3))
-    return at[(data[at - 1] > 32) & ~maybe_space]
+    maybe_space = (last <= 32) | (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
+    is_letter = ((last | 32) >= ord("a")) & ((last | 32) <= ord("z"))
+    return at[is_letter | (is_space(data[at]) & ~maybe_space)]
 
 
 def byte_alphabet() -> list[str]:
