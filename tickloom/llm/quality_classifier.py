@@ -25,7 +25,7 @@ from tickloom.llm.words import gram_hashes, scramble, split_words
 from tickloom.plans.scratch import materialize, release
 
 TRAINING_DOCUMENTS = 20_000
-FEATURE_BITS = 16
+FEATURE_BITS = 12
 REGULARIZATION = 1e-4
 MAX_STEPS = 1000
 
