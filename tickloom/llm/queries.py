@@ -92,7 +92,7 @@ QUALITY_COUNTS_SQL = rf"""
 WITH parsed AS (
     SELECT doc_id, coalesce(text, '') AS text, {_WORDS.format(text="text")} AS words,
            list_filter(string_split(coalesce(text, ''), chr(10)),
-                       line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+                       lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 1)) AS at_word,
