@@ -46,7 +46,9 @@ def documents(spark, texts, ids=None, langs=None):
 
 
 def with_clashing_columns(rows):
-    return rows.withColumns({name: F.lit("?") for name in CLASHING_NAMES if name not in rows.columns})
+    return rows.withColumns(
+        {name: F.lit("?") for name in CLASHING_NAMES if name not in rows.columns}
+    )
 
 
 def words(text):

@@ -42,7 +42,9 @@ def test_compatible_pairs_are_those_that_merging_leaves_alone(seed):
 
     def merged(text):
         parts = list(text)
-        while ranks := [(pairs.index(p), n) for n, p in enumerate(zip(parts, parts[1:])) if p in pairs]:
+        while ranks := [
+            (pairs.index(p), n) for n, p in enumerate(zip(parts, parts[1:])) if p in pairs
+        ]:
             _, at = min(ranks)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts

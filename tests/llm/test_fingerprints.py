@@ -15,7 +15,9 @@ def test_a_hand_parsed_dictionary():
 def test_likeness_estimates_the_similarity_of_the_dictionaries(spark):
     text = prose(0, 2_000)
     small = [("abcabc", "abd"), ("a", "b"), ("", "a"), ("la " * 50, "la " * 80)]
-    large = [(text, other) for other in (text, text[:9_000] + prose(1, 600), prose(2, 2_000, "x yz"))]
+    large = [
+        (text, other) for other in (text, text[:9_000] + prose(1, 600), prose(2, 2_000, "x yz"))
+    ]
     rows = spark.createDataFrame([*small, *large, (None, "")], "one STRING, other STRING")
     signed = fingerprint_texts(rows, {"one": "a", "other": "b"})
     *found, both_empty = [value for value, in rows_of(signed.select(likeness("a", "b")))]

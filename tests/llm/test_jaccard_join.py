@@ -19,7 +19,9 @@ from tickloom.llm.queries import NEAR_DUPLICATE_CLASSES_SQL, near_duplicate_clas
 def plain_classes(ids, texts, size, threshold):
     sets = {}
     for doc_id, own in zip(ids, (words(ascii_lower(text)) for text in texts)):
-        sets[doc_id] = {tuple(own[at : at + size]) for at in range(max(len(own) - size + 1, 1)) if own}
+        sets[doc_id] = {
+            tuple(own[at : at + size]) for at in range(max(len(own) - size + 1, 1)) if own
+        }
     label, least = {doc_id: doc_id for doc_id in ids}, Fraction(str(threshold))
     for (a, one), (b, other) in combinations(sets.items(), 2):
         if one and len(one & other) >= least * len(one | other):

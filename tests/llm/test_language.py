@@ -19,7 +19,9 @@ def plain_profile(texts, size):
         lowered = "".join(character.lower()[0] for character in text or "")
         for is_word, run in groupby(lowered, str.isalpha):
             padded = f" {''.join(run)} " * is_word
-            grams.update(padded[at : at + n] for n in (1, 2, 3) for at in range(len(padded) - n + 1))
+            grams.update(
+                padded[at : at + n] for n in (1, 2, 3) for at in range(len(padded) - n + 1)
+            )
     del grams[" "]
     return sorted(grams, key=lambda gram: (-grams[gram], gram))[:size]
 
@@ -43,7 +45,10 @@ def test_predictions_equal_the_plain_out_of_place_measure(spark, size):
     profiles = learn_profiles(with_clashing_columns(documents(spark, texts, langs=langs)), size)
     plain = {lang: plain_profile([t for n, t in labelled if n == lang], size) for lang in SYLLABLES}
 
-    unseen = [*ODD_TEXTS, *(prose(9, n, parts) for parts in SYLLABLES.values() for n in (2, 30_000))]
+    unseen = [
+        *ODD_TEXTS,
+        *(prose(9, n, parts) for parts in SYLLABLES.values() for n in (2, 30_000)),
+    ]
     found = identify_languages(with_clashing_columns(documents(spark, unseen)), profiles)
     expected = [(n, *plain_prediction(text, plain, size)) for n, text in enumerate(unseen)]
     assert_same_rows(rows_of(found), expected)

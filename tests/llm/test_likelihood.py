@@ -36,7 +36,10 @@ def test_the_recursions_sum_over_every_segmentation():
     samples, times = ["a", "aba", "aaaaaaa", "abaabé", "zé🙂"], np.array([3, 1, 2, 5, 1])
     likelihoods, uses = [], np.zeros(len(PIECES))
     for word, count in zip(samples, times):
-        ways = [(w, math.exp(TOY.log_probabilities[w].sum())) for w in segmentations(f" {word}".encode())]
+        ways = [
+            (w, math.exp(TOY.log_probabilities[w].sum()))
+            for w in segmentations(f" {word}".encode())
+        ]
         total = sum(chance for _, chance in ways)
         likelihoods.append(math.log(total))
         for way, chance in ways:
@@ -90,6 +93,8 @@ def test_empty_tables_and_unsound_ids(spark):
 
 def test_the_query_learns_only_from_the_training_fold(spark, data_root):
     scores = subword_likelihoods(spark, str(data_root / "sf0.001"))
-    folds = scores.groupBy("held_out").agg(*map(F.sum, ["n_tokens", "n_known"]), F.max("train_tokens"))
+    folds = scores.groupBy("held_out").agg(
+        *map(F.sum, ["n_tokens", "n_known"]), F.max("train_tokens")
+    )
     (_, tokens, known, learned), (_, unseen_tokens, unseen_known, _) = sorted(rows_of(folds))
     assert tokens == known == learned and unseen_known < unseen_tokens

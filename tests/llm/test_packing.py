@@ -26,7 +26,7 @@ def library_ids(vocabulary, texts):
 
 
 def assert_sound(pieces, ids_of, capacity):
-    """Check that the pieces tile both documents and sequences, and return the sequences' lengths."""
+    """Check that the pieces tile both documents and sequences, and return the latter's lengths."""
     covered, filled = defaultdict(int), defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.start):
         ids = ids_of[piece.doc_id]
@@ -84,7 +84,9 @@ def test_every_token_lies_in_exactly_one_place(spark, vocabulary):
 
 
 def test_places_do_not_depend_on_partitioning(spark):
-    pieces = spark.range(3_000).selectExpr("id AS doc_id", "0L AS start", "id % 3 * 4 + 2 AS length")
+    pieces = spark.range(3_000).selectExpr(
+        "id AS doc_id", "0L AS start", "id % 3 * 4 + 2 AS length"
+    )
     one, other = (sorted(rows_of(pack_pieces(pieces.repartition(n), 16))) for n in (1, 7))
     assert one == other
 

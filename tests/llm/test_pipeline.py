@@ -35,7 +35,9 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, tm
         left -= dropped
         assert docs.columns == DOCUMENT_COLUMNS and set(by_id(docs)) == left
     expected = CLEAN | {26: f"{prose(26, 80)}\n", 27: prose(27, 80)}
-    assert sorted(rows_of(docs)) == [(n, text, "xx", None, len(text)) for n, text in expected.items()]
+    assert sorted(rows_of(docs)) == [
+        (n, text, "xx", None, len(text)) for n, text in expected.items()
+    ]
 
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert sorted(rows_of(packed)) == sorted(rows_of(STAGES["packing"](spark, docs, str(tmp_path))))

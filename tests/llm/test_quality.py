@@ -51,7 +51,9 @@ def test_counts_equal_plain_sql_on_odd_and_borderline_texts(spark):
     ]
     docs = documents(spark, texts)
     verdicts = judge_quality(with_clashing_columns(docs))
-    assert_same_rows(rows_of(verdicts.select("doc_id", *COUNTS)), sql_rows(QUALITY_COUNTS_SQL, docs))
+    assert_same_rows(
+        rows_of(verdicts.select("doc_id", *COUNTS)), sql_rows(QUALITY_COUNTS_SQL, docs)
+    )
     assert verdicts.where("base_failed AND kept OR p_good IS NULL").isEmpty()
 
 
@@ -94,12 +96,16 @@ def test_tiny_and_one_sided_corpora_are_judged_sensibly(spark, clean, spoiled):
 
 def test_rules_answer_every_row_whatever_its_id(spark):
     verdicts = judge_quality(documents(spark, [prose(0, 80)] * 3, [5, 5, None]))
-    assert_same_rows(rows_of(verdicts.select("doc_id", "kept")), [(5, True), (5, True), (None, True)])
+    assert_same_rows(
+        rows_of(verdicts.select("doc_id", "kept")), [(5, True), (5, True), (None, True)]
+    )
 
 
 def test_rules_agree_with_the_given_labels(spark, data_root):
     verdicts = by_id(quality_verdicts(spark, str(data_root / "sf0.01")))
-    labelled = [(verdicts[row["doc_id"]], row["quality"]) for row in given(data_root / "sf0.01", "labels")]
+    labelled = [
+        (verdicts[row["doc_id"]], row["quality"]) for row in given(data_root / "sf0.01", "labels")
+    ]
     agreed = [verdict.kept == quality for verdict, quality in labelled if verdict.n_words >= 50]
     assert sum(agreed) >= 0.99 * len(agreed)
 
@@ -109,7 +115,11 @@ def test_the_classifier_is_accurate_on_documents_it_never_saw(spark, data_root):
     classifier = fit_classifier(docs.where(~in_fold(0, 3)), training_documents=500)
     scores = by_id(classify_quality(docs.where(in_fold(0, 3)), classifier))
     for quality in (0, 1):
-        ids = [row["doc_id"] for row in given(data_root / "sf0.01", "labels") if row["quality"] == quality]
+        ids = [
+            row["doc_id"]
+            for row in given(data_root / "sf0.01", "labels")
+            if row["quality"] == quality
+        ]
         right = [scores[doc_id].kept == quality for doc_id in ids if doc_id in scores]
         assert sum(right) >= 0.93 * len(right) > 0
 

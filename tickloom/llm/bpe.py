@@ -1,9 +1,9 @@
 """Byte-pair encoding by dynamic programming over prefixes, and decoding.
 
 A sequence of tokens is what BPE makes of its text exactly if each pair of neighbours is what BPE
-makes of the pair's text (Berglund and van der Merwe, 2023). So of the tokens that end a prefix, just
-one is compatible with the last token of what precedes it. One pass finds it for every prefix, in
-time linear in the text however long a word is.
+makes of the pair's text (Berglund and van der Merwe, 2023). So of the tokens that end a prefix,
+just one is compatible with the last token of what precedes it. One pass finds it for every prefix,
+in time linear in the text however long a word is.
 """
 
 import json
@@ -41,7 +41,8 @@ class Merges:
         # Each token that BPE can produce, with the rank and the two halves of its last merge.
         self.origins = {token: (-1, token, token) for token in byte_ids}
         for rank, (left, right, token) in enumerate(merges):
-            if left in self.origins and right in self.origins and self.compatible(left, right, rank):
+            both_made = left in self.origins and right in self.origins
+            if both_made and self.compatible(left, right, rank):
                 self.origins[token] = (rank, left, right)
 
     def compatible(self, left: int, right: int, until: int | None = None) -> bool:
@@ -76,7 +77,9 @@ class BytePairCodec:
         file = json.loads(description)
         _check_supported(file)
         ids, alphabet = file["model"]["vocab"], byte_alphabet()
-        pairs = [pair.split() if isinstance(pair, str) else pair for pair in file["model"]["merges"]]
+        pairs = [
+            pair.split() if isinstance(pair, str) else pair for pair in file["model"]["merges"]
+        ]
         self._pre_tokenizer = Tokenizer.from_str(description).pre_tokenizer
         self._added = {token["content"]: token["id"] for token in file["added_tokens"]}
         self._merges = Merges(
@@ -88,7 +91,9 @@ class BytePairCodec:
         # At each byte this automaton reports the tokens that end there, longest first.
         self._suffixes = ahocorasick.Automaton()
         for token in self._merges.origins:
-            self._suffixes.add_word(spellings[token].decode("latin-1"), (token, len(spellings[token])))
+            self._suffixes.add_word(
+                spellings[token].decode("latin-1"), (token, len(spellings[token]))
+            )
         self._suffixes.make_automaton()
 
         spellings |= {token: text.encode() for text, token in self._added.items()}
@@ -103,7 +108,7 @@ class BytePairCodec:
         plain_word = re.compile(f" ?[{PLAIN_LETTERS}]+").fullmatch
 
         def encode_word(word: str) -> list[int]:
-            """Find the ``last`` token of every prefix of some bytes, then walk back from the end."""
+            """Find the ``last`` token of every prefix of some bytes, then follow them back."""
             last: list[tuple[int, int]] = []
             for end, match in self._suffixes.iter(word):
                 if end == len(last):
@@ -134,7 +139,8 @@ class BytePairCodec:
     def decode(self, offsets: np.ndarray, ids: np.ndarray) -> list[str]:
         """The text of each list of ids, with U+FFFD for bytes that are not UTF-8."""
         unknown = len(self._bytes) - 1
-        ends, data = raw_bytes(self._bytes.take(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
+        known_ids = np.where((ids >= 0) & (ids < unknown), ids, unknown)
+        ends, data = raw_bytes(self._bytes.take(known_ids))
         bounds = ends[offsets]
         return [str(data[start:end], "utf-8", "replace") for start, end in zip(bounds, bounds[1:])]
 
@@ -151,7 +157,7 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
 
 def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """``doc_id``, ``ids`` and their ``text``. Null lists, null ids and unknown ids spell nothing."""
+    """``doc_id``, ``ids`` and their ``text``. Nulls and unknown ids spell nothing."""
 
     def decode(batch):
         return batch["doc_id"], batch["ids"], codec.decode(*from_lists(batch["ids"], null=-1))

@@ -2,9 +2,9 @@ r"""Writing conversations as training text with a loss mask, and reading them ba
 
     <s>[ROLE]system[TEXT]Be brief.[/TEXT][INST]Hello?[/INST][REPLY]Hi.</s>
 
-A control string inside a text or a role gets a backslash after its first character, as in ``<\/s>``.
-One that already has backslashes there gets one more, so the escaping can always be undone, and no
-other text changes.
+A control string inside a text or a role gets a backslash after its first character, as in
+``<\/s>``. One that already has backslashes there gets one more, so the escaping can always be
+undone, and no other text changes.
 """
 
 import re
@@ -38,8 +38,8 @@ def unescape(text: Column) -> Column:
 def format_conversations(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """A row per chosen path: ``conv_id``, ``branch``, ``score``, ``formatted`` and ``loss_spans``.
 
-    A span (``start`` from 0, ``length``; in code points) covers the text of one assistant turn, even
-    an empty one. `best_paths` says which paths are chosen and what becomes of odd messages; no
+    A span (``start`` from 0, ``length``; in code points) covers the text of one assistant turn,
+    even an empty one. `best_paths` says which paths are chosen and what becomes of odd messages; no
     messages give no rows. A path becomes one value, and so has to fit into one.
     """
     role = F.col("role")
@@ -72,8 +72,9 @@ def format_conversations(messages: DataFrame, branches: int | None = 1) -> DataF
 
 
 def read_back(conversations: DataFrame) -> DataFrame:
-    """Add the ``turns`` (role, text) that ``formatted`` holds, and the ``loss_texts`` it trains on."""
-    # Finding a code point takes a walk from the start of a string, so spans are cut from short pages.
+    """Add the ``turns`` (role, text) in ``formatted``, and the ``loss_texts`` under its mask."""
+    # Finding a code point takes a walk from the start of a string, so spans are cut from short
+    # pages.
     pages = F.regexp_extract_all("formatted", F.lit(f"(?s).{{1,{_PAGE_CHARS}}}+"), 0)
 
     def under(span: Column) -> Column:
@@ -95,6 +96,7 @@ def _read_turn(turn: Column) -> Column:
     role = unescape(F.substr(F.substring_index(turn, TEXT, 1), F.lit(len(ROLE) + 1)))
     body = F.substring_index(turn, TEXT, -1)
     for name, (opener, _) in MARKS.items():
-        role = F.when(turn.startswith(opener), name).otherwise(role)
-        body = F.when(turn.startswith(opener), F.substr(turn, F.lit(len(opener) + 1))).otherwise(body)
+        is_theirs = turn.startswith(opener)
+        role = F.when(is_theirs, name).otherwise(role)
+        body = F.when(is_theirs, F.substr(turn, F.lit(len(opener) + 1))).otherwise(body)
     return F.struct(role.alias("role"), unescape(body).alias("text"))

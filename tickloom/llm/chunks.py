@@ -54,7 +54,7 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     at = at[at >= 3]
     last, second_last, third_last = data[at - 1], data[at - 2], data[at - 3]
     # White space beyond ASCII is two bytes led by C2, or three led by E1, E2 or E3.
-    maybe_space = (last <= 32) | (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
+    maybe_space = (last <= 32) | (second_last == 0xC2) | np.isin(third_last, [0xE1, 0xE2, 0xE3])
     is_letter = ((last | 32) >= ord("a")) & ((last | 32) <= ord("z"))
     return at[is_letter | (is_space(data[at]) & ~maybe_space)]
 

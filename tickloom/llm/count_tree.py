@@ -80,11 +80,12 @@ def merge_similar(
     counts = np.bincount(owners_of(offsets) * groups + tokens % groups, None, len(sizes) * groups)
     points = counts.astype(np.min_scalar_type(counts.max())).reshape(-1, groups)
 
-    tree, in_probe, lengths = CountTree(points, sizes), np.zeros(len(distinct), bool), np.diff(offsets)
-    unvisited = np.ones(len(sizes), bool)
+    tree, lengths = CountTree(points, sizes), np.diff(offsets)
+    in_probe, unvisited = np.zeros(len(distinct), bool), np.ones(len(sizes), bool)
     for probe in probes:
         unvisited[probe] = False
-        found = tree.search(points[probe], sizes[probe], threshold, unvisited & (labels != labels[probe]))
+        wanted = unvisited & (labels != labels[probe])
+        found = tree.search(points[probe], sizes[probe], threshold, wanted)
         if not len(found):
             continue
         own = codes[offsets[probe] : offsets[probe + 1]]

@@ -65,8 +65,8 @@ def fingerprint_texts(
 def likeness(left: Column | str, right: Column | str, size: int = SIGNATURE_SIZE) -> Column:
     """The Jaccard similarity, from 0 to 1, of the dictionaries behind two fingerprints.
 
-    It is the share of the union's ``size`` least hashes that both have: exact for small dictionaries,
-    and otherwise off by about 0.5 / sqrt(size). Two empty texts are fully alike.
+    It is the share of the union's ``size`` least hashes that both have: exact for small
+    dictionaries, and otherwise off by about 0.5 / sqrt(size). Two empty texts are fully alike.
     """
     one_hash = F.lit(f".{{{_HEX_DIGITS}}}")
     sides = [F.regexp_extract_all(side, one_hash, 0) for side in (left, right)]

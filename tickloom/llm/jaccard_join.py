@@ -4,8 +4,9 @@ One tree over a whole corpus would fit no task, and boxes of hundreds of dimensi
 among unrelated texts. So the corpus is first dealt into blocks, by filters that lose no link:
 
 1. A document with too many shingles of its own can have no partner. Equal sets become one.
-2. With shingles ordered rarest first, similar sets share one of their first few (the prefix filter).
-   Each such shingle elects one of its sets, and a block holds all the sets that elected the same.
+2. With shingles ordered rarest first, similar sets share one of their first few (the prefix
+   filter). Each such shingle elects one of its sets, and a block holds all the sets that elected
+   the same.
 
 A block is then joined by the R-trees of `count_tree`, a slice at a time if it is large. Sets that
 their slice did not link to the elected one are searched for in the other slices too.
@@ -43,8 +44,8 @@ def similarity_classes(
 
     Two documents link if the Jaccard similarity of their `shingle_sets` is at least ``threshold``.
     Shingles are compared as 64-bit hashes. A text that is null or has no word has no shingles and
-    links with nothing. See `one_per_id` for null and repeated ids. ``slice_shingles`` bounds the work
-    of one tree and does not change the result.
+    links with nothing. See `one_per_id` for null and repeated ids. ``slice_shingles`` bounds the
+    work of one tree and does not change the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -73,7 +74,7 @@ def similarity_classes(
 
 
 def _shingled(texts: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
-    """Every document's ``n_shingles``; its ``shingles`` and their ``digest`` if it may have a link."""
+    """Every document's ``n_shingles``; if it may have a link, its ``shingles`` and ``digest``."""
 
     def shingle(batch):
         offsets, shingles = shingle_sets(batch["text"], shingle_words)
@@ -140,9 +141,10 @@ def _links(sets: DataFrame, members: DataFrame, least: Fraction, slice_shingles:
 
     is_elected = F.col("set_id") == F.col("block")
     sizes = slices(members, "slices")
+    joined_slices = F.when(is_elected, every("slices")).otherwise(F.array(own("slices")))
     within = members.join(sizes, "block").select(
         "block",
-        F.explode(F.when(is_elected, every("slices")).otherwise(F.array(own("slices")))).alias("slice"),
+        F.explode(joined_slices).alias("slice"),
         F.lit(0).alias("visit"),
         "set_id",
         F.col("set_id").alias("root"),
@@ -164,7 +166,7 @@ def _links(sets: DataFrame, members: DataFrame, least: Fraction, slice_shingles:
 
 
 def _join_tiles(tiles: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """Give each set of each tile the ``root`` of its class there: the block's id if it reaches it."""
+    """Give each set of each tile the ``root`` of its class: the block's id if it reaches that."""
 
     def join_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("set_id", "ascending"), ("probe", "descending")])

@@ -16,8 +16,9 @@ GOOD, ABSTAIN, BAD = 1, 0, -1
 MAX_RULES = 11
 TOLERANCE = 1e-9
 
-# Imagined (right, wrong) votes on good and on bad documents, which matter only for a tiny or uniform
-# corpus. A rule seldom objects to a good text, but a bad one may well lack the flaw it looks for.
+# Imagined (right, wrong) votes on good and on bad documents, which matter only for a tiny or
+# uniform corpus. A rule seldom objects to a good text, but a bad one may well lack the flaw it
+# looks for.
 _PRIOR_VOTES = {GOOD: (100.0, 0.5), BAD: (5.0, 5.0)}
 
 Votes = tuple[int, ...]

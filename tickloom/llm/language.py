@@ -40,7 +40,8 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> LanguagePro
     """Rank the n-grams of all ``text`` per ``lang``.
 
     Rows without a language or without a letter teach nothing, and repeated rows count each time.
-    Counts are summed per batch before the shuffle, so a dominant language costs no more than others.
+    Counts are summed per batch before the shuffle, so a dominant language costs no more than
+    others.
     """
 
     def count(batch):
@@ -70,8 +71,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
     The distance to a language sums how far each n-gram of the document's profile is out of place
     there; one that is missing counts as the profile's size. The score is one minus the distance
-    over the greatest possible. Of equally near languages the first by name wins. A text that is null
-    or has no letter is ``und`` with score 0, and so is every text if no language was learned.
+    over the greatest possible. Of equally near languages the first by name wins. A text that is
+    null or has no letter is ``und`` with score 0, and so is every text if no language was learned.
     """
     names = sorted(profiles.grams)
     known = pd.Index(sorted({gram for grams in profiles.grams.values() for gram in grams}))

@@ -71,7 +71,7 @@ class Lattice:
         return np.bincount(self._piece, share * times[self._word], self._pieces)
 
     def _sweep(self, source: np.ndarray, target: np.ndarray, depth: np.ndarray) -> np.ndarray:
-        """The log-sum over all paths into each node, for all words' nodes of one depth at a time."""
+        """The log-sum over all paths into each node, for all nodes of one depth at a time."""
         order = np.argsort(depth[target] * len(depth) + target)
         source, target, weight = source[order], target[order], self._weight[order]
         edge_bounds = run_bounds(target)

@@ -16,7 +16,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import as_lists, map_batches, map_tasks, objects, owners_of
+from tickloom.llm.batches import as_lists, map_tasks, objects, owners_of
 from tickloom.llm.corpus import one_per_id, text_or_empty, texts_of
 from tickloom.llm.lattice import WORD_START, Lattice, PieceTrie
 from tickloom.llm.words import split_words
@@ -93,8 +93,9 @@ def fit_language_model(training: DataFrame, pieces: PieceModel, passes: int = 2)
     """Count the words of every ``text`` and adapt the pieces' probabilities to them.
 
     Each of the ``passes`` is a step of expectation-maximisation over the distinct words, with the
-    vocabulary's own scores as a prior; with none, those scores stay. The set of pieces never changes.
-    Repeated rows count each time, a null text is an empty one, and no rows leave the prior.
+    vocabulary's own scores as a prior; with none, those scores stay. The set of pieces never
+    changes. Repeated rows count each time, a null text is an empty one, and no rows leave the
+    prior.
     """
     texts = training.select(text_or_empty().alias("text"))
     counts = materialize(
@@ -151,7 +152,9 @@ def score_documents(
                 np.diff(words.offsets),
                 np.bincount(doc, likelihood[words.ids], rows),
                 np.bincount(doc, common_gain[place][words.ids], rows),
-                as_lists(np.searchsorted(rare, words.offsets), words.vocabulary.take(words.ids[rare])),
+                as_lists(
+                    np.searchsorted(rare, words.offsets), words.vocabulary.take(words.ids[rare])
+                ),
             )
 
     schema = "doc_id BIGINT, words BIGINT, likelihood DOUBLE, gain DOUBLE, rare ARRAY<STRING>"
@@ -160,7 +163,9 @@ def score_documents(
         scored.select("doc_id", F.explode("rare").alias("word"))
         .join(model.counts, "word")
         .groupBy("doc_id")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("times") + 1)).alias("rare_gain"))
+        .agg(
+            F.count("*").alias("rare_known"), F.sum(F.log10(F.col("times") + 1)).alias("rare_gain")
+        )
     )
     n_tokens = F.col("words") + 1
     n_known = F.col("words") - F.size("rare") + F.col("rare_known") + min(model.texts, 1)

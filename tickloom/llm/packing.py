@@ -26,7 +26,7 @@ _RUN_COLUMNS = ["length", "first_rank", "end_rank", "repeats", "first_sequence",
 
 @dataclass(frozen=True, order=True)
 class Pattern:
-    """So many ``sequences`` of ``used`` tokens, which hold the same ``runs`` of (length, repeats)."""
+    """So many ``sequences`` of ``used`` tokens, with the same ``runs`` of (length, repeats)."""
 
     used: int
     runs: tuple[tuple[int, int], ...]
@@ -64,7 +64,7 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Give each piece (``doc_id``, ``start``, ``length``) a ``sequence_id`` and an ``offset`` there.
+    """Give each piece (``doc_id``, ``start``, ``length``) a ``sequence_id`` and an ``offset``.
 
     Sequences are numbered from 0, fullest first, and filled without gaps. Equally long pieces take
     their places in a fixed pseudo-random order, so the result does not depend on partitioning and
@@ -111,7 +111,7 @@ def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int) -> DataFra
 
 
 def _runs(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
-    """`_RUN_COLUMNS` for each run of each pattern: which ranks of its length it takes, and where."""
+    """`_RUN_COLUMNS` for each run of each pattern: which ranks it takes, and where they go."""
     taken: Counter[int] = Counter()
     sequence = 0
     for pattern in patterns:
@@ -130,7 +130,9 @@ def _ranked(pieces: DataFrame) -> DataFrame:
     Full pieces alone can be most of the rows, so a length is never ranked by one task.
     """
     share = F.pmod(F.xxhash64("doc_id", "start"), F.lit(RANK_SHARES)).alias("share")
-    earlier = Window.partitionBy("length").orderBy("share").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("length").orderBy("share").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
     before = (F.sum("count").over(earlier) - F.col("count")).alias("before")
     shares = pieces.groupBy("length", share).count().select("length", "share", before)
     within = Window.partitionBy("length", "share").orderBy("piece.doc_id", "piece.start")

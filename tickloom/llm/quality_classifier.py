@@ -46,7 +46,9 @@ class QualityClassifier:
     labellers: LabelModel
 
 
-def fit_classifier(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> QualityClassifier:
+def fit_classifier(
+    docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS
+) -> QualityClassifier:
     """Estimate the labellers' accuracies on all rows, then fit the scorer to their posteriors.
 
     The scorer learns from a pseudo-random sample of about ``training_documents`` rows, or from all

@@ -1,7 +1,7 @@
 """Ready-made corpus queries: each is a function of ``(spark, data_dir)`` over a whole table.
 
-They report digests in place of long texts and id lists. A constant ``NAME_SQL`` beside a query states
-its leading columns in DuckDB's SQL, plainly and with no regard for scale.
+They report digests in place of long texts and id lists. A constant ``NAME_SQL`` beside a query
+states its leading columns in DuckDB's SQL, plainly and with no regard for scale.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -66,7 +66,9 @@ def _repeated_words(words: Column) -> Column:
         return F.struct(F.concat_ws(" ", *window(at)).alias("phrase"), at.alias("at"))
 
     starts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
-    suspects = _twins(F.transform(starts, hashed), lambda entry: F.shiftright(entry, _POSITION_BITS))
+    suspects = _twins(
+        F.transform(starts, hashed), lambda entry: F.shiftright(entry, _POSITION_BITS)
+    )
     repeats = _twins(F.transform(suspects, spelled), lambda entry: entry["phrase"])
     covered = F.transform(repeats["at"], lambda at: F.sequence(at, at + REPEAT_WINDOW - 1))
     return F.size(F.array_distinct(F.flatten(covered)))

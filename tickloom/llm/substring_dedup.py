@@ -5,13 +5,14 @@ only to the shard that can match it:
 
 1. Every window of words gets a key, such that equal windows have equal keys. A key that occurs once
    proves its windows unique. Every other key is given to one of the sections that hold it.
-2. What a section was given is a reference shard. The other holders' excerpts are streamed through its
-   automaton, and matches of at least a window are removed on both sides.
+2. What a section was given is a reference shard. The other holders' excerpts are streamed through
+   its automaton, and matches of at least a window are removed on both sides.
 3. Windows that did not match may still equal each other. They go through the steps again.
 
 In the first pass a key is a window's minimizer, the least hash of its shorter phrases. About ten
-neighbouring windows share it, which makes the shuffle that much smaller. Later passes hash the whole
-window. Hashes only route text: matches are made on the words themselves, so the result is exact.
+neighbouring windows share it, which makes the shuffle that much smaller. Later passes hash the
+whole window. Hashes only route text: matches are made on the words themselves, so the result is
+exact.
 """
 
 from collections.abc import Iterator
@@ -64,7 +65,7 @@ class Excerpt(NamedTuple):
 
 
 class Finding(NamedTuple):
-    """The words from ``start`` to ``end``: repeated, or else still undecided and given as ``text``."""
+    """The words from ``start`` to ``end``: repeated, or if given as ``text``, undecided."""
 
     doc_id: int
     start: int
@@ -125,11 +126,11 @@ def remove_repeats(
 ) -> DataFrame:
     """Per document: ``n_words``, ``n_removed``, the removed word ``spans`` and the ``text`` left.
 
-    A word is removed if it lies in ``window`` consecutive words that also occur anywhere else in the
-    input, in the same document too. No occurrence is favoured, so exact copies all lose everything.
-    A span goes with the white space after it, and the rest of the text stays as it was. A null text
-    stays null and has no words. See `one_per_id` for null and repeated ids. The two sizes decide
-    where the work is done, never the result.
+    A word is removed if it lies in ``window`` consecutive words that also occur anywhere else in
+    the input, in the same document too. No occurrence is favoured, so exact copies all lose
+    everything. A span goes with the white space after it, and the rest of the text stays as it was.
+    A null text stays null and has no words. See `one_per_id` for null and repeated ids. The two
+    sizes decide where the work is done, never the result.
     """
     docs = one_per_id(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
     undecided, phrase = texts_of(docs).withColumn("start", F.lit(0).cast("long")), (window + 1) // 2
@@ -267,7 +268,9 @@ def _match_shuffled(
     crowded = demand.where(F.col("wanted") > stream_bytes)
     copies = F.coalesce(F.ceil(F.col("wanted") / stream_bytes), F.lit(1))
     one_copy = F.array(F.pmod(F.xxhash64("doc_id", "start"), copies))
-    copy = F.explode(F.when(F.col("streamed"), one_copy).otherwise(F.sequence(F.lit(0), copies - 1)))
+    copy = F.explode(
+        F.when(F.col("streamed"), one_copy).otherwise(F.sequence(F.lit(0), copies - 1))
+    )
     dealt = (
         excerpts.join(crowded, "shard", "left")
         .select(*Excerpt._fields, copy.alias("copy"))
@@ -296,7 +299,9 @@ def _cut_spans(batch: pa.RecordBatch) -> tuple:
     texts, maximal = objects(batch["text"]), list(map(_merged, batch["spans"].to_pylist()))
     for row, spans in enumerate(maximal):
         if spans:
-            byte_of = np.append(word_starts[word_offsets[row] : word_offsets[row + 1]], offsets[row + 1])
+            byte_of = np.append(
+                word_starts[word_offsets[row] : word_offsets[row + 1]], offsets[row + 1]
+            )
             cuts = [offsets[row], *byte_of[np.ravel(spans)], offsets[row + 1]]
             texts[row] = b"".join(data[a:b] for a, b in zip(cuts[::2], cuts[1::2])).decode()
     removed = [sum(end - start for start, end in spans) for spans in maximal]

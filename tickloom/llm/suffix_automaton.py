@@ -8,8 +8,9 @@ Statistics = tuple[list[int], list[int]]
 class SuffixAutomaton:
     """Recognizes every run of words of a reference text, with at most two states per word.
 
-    Both methods return matching statistics. For each given word, these are the length of the longest
-    run that ends with it and also occurs in the reference, and a position where it ends there.
+    Both methods return matching statistics. For each given word, these are the length of the
+    longest run that ends with it and also occurs in the reference, and a position where it ends
+    there.
     """
 
     def __init__(self):
