@@ -7,6 +7,7 @@ A message has a ``conv_id``, a ``message_id``, the ``parent_id`` that it answers
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import stacked
 from tickloom.llm.corpus import text_or_empty
 from tickloom.plans.scratch import materialize
 
@@ -43,13 +44,14 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     of them. Paths are ranked by their totals, and only the chosen ones are spelled out.
     """
     nodes = materialize(_nodes(messages))
-    *jumps, whole = _ancestor_jumps(nodes)
+    jumps = _ancestor_jumps(nodes)
     answered = nodes.select(F.col("parent").alias("node")).distinct()
     best_first = Window.partitionBy("node.conv_id").orderBy(
         F.desc("score"), F.desc("turns"), "node.message_id"
     )
     leaves = (
-        whole.where("above IS NULL")
+        stacked(jumps)
+        .where("above IS NULL")
         .join(answered, "node", "left_anti")
         .withColumn("score", F.col("total") / F.col("turns"))
         .withColumn("branch", F.row_number().over(best_first))
@@ -57,10 +59,19 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     if branches is not None:
         leaves = leaves.where(F.col("branch") <= branches)
 
-    paths = leaves.selectExpr("branch", "score", "node", "turns - 1 AS position")
-    for doublings, jump in enumerate(jumps):
-        both = f"stack(2, node, position, above, position - {2**doublings}) AS (node, position)"
-        paths = paths.join(jump.select("node", "above"), "node").selectExpr("branch", "score", both)
+    ends = materialize(leaves.selectExpr("branch", "score", "node", "turns - 1 AS position"))
+    # A path joins in at the longest jump that fits it, and each shorter jump halves its gaps.
+    paths = ends.limit(0)
+    for doublings, jump in reversed(list(enumerate(jumps[:-1]))):
+        steps = 2**doublings
+        both = f"stack(2, node, position, above, position - {steps}) AS (node, position)"
+        paths = (
+            paths.union(ends.where(F.col("position").between(steps, 2 * steps - 1)))
+            .join(jump.select("node", "above"), "node", "left")
+            .selectExpr("branch", "score", both)
+            .where("node IS NOT NULL")
+        )
+    paths = paths.union(ends.where("position = 0"))
     return paths.join(nodes.select("node", "role", "text"), "node").select(
         "node.conv_id", "branch", "score", "position", "role", "text"
     )
@@ -86,10 +97,10 @@ def _nodes(messages: DataFrame) -> DataFrame:
 
 
 def _ancestor_jumps(nodes: DataFrame) -> list[DataFrame]:
-    """Table k gives each ``node`` the message 2^k steps ``above`` it, or null beyond its root.
+    """Table k gives a ``node`` the message 2^k steps ``above`` it, or null beyond its root.
 
     ``turns`` and ``total`` are the count and the summed score of the messages on the way, without
-    that one. In the last table every node that has a root has reached it.
+    that one. A node that has passed its root is in no later table.
     """
     parents = nodes.select(F.col("node").alias("above"))
     replies = nodes.where("parent IS NOT NULL").join(parents, F.expr("parent = above"), "left")
@@ -97,13 +108,14 @@ def _ancestor_jumps(nodes: DataFrame) -> list[DataFrame]:
     jumps = [materialize(first.selectExpr("node", "above", "1L AS turns", "score AS total"))]
     climbing_before = None
     while (climbing := jumps[-1].where("above IS NOT NULL").count()) not in (0, climbing_before):
-        lower, upper = jumps[-1].alias("lower"), jumps[-1].alias("upper")
+        arrived = [jump.where("above IS NULL") for jump in jumps[:-1]]
+        lower, upper = jumps[-1].alias("lower"), stacked([jumps[-1], *arrived]).alias("upper")
         doubled = lower.join(upper, F.expr("lower.above = upper.node")).selectExpr(
             "lower.node",
             "upper.above",
             "lower.turns + upper.turns AS turns",
             "lower.total + upper.total AS total",
         )
-        jumps.append(materialize(doubled.unionByName(jumps[-1].where("above IS NULL"))))
+        jumps.append(materialize(doubled))
         climbing_before = climbing
     return jumps
