@@ -95,9 +95,11 @@ WITH parsed AS (
                        lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 1)) AS at_word,
-           unnest([words[i:i + 2] FOR i IN range(1, len(words) - 1)]) AS phrase
-    FROM parsed
+    SELECT doc_id, at_word, list(word) OVER ahead AS phrase
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS at_word
+          FROM parsed)
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY at_word ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+    QUALIFY len(phrase) = 3
 ), repeats AS (
     SELECT doc_id, count(DISTINCT at_word + step) AS n
     FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1), range(3) AS t(step)
