@@ -9,6 +9,7 @@ from tests.builders import alert, at, body, land, message, table, trade
 from tests.compare import rows_of
 from tickloom.operators.alert_rules import AlertRules, detect_alerts, window_price_swings
 from tickloom.operators.cooldown import alert_cooldown
+from tickloom.queries.streams import alert_stream
 from tickloom.sources.topics import FolderTopic
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.consumers import start_alerter
@@ -107,6 +108,26 @@ def test_rules_on_a_stream_that_restarts_after_every_trade(spark, tmp_path):
     assert sorted(rows_of(late)) == [(at(5),), (at(130),)]
 
 
+def test_fractional_volumes_fire_alike_however_they_are_batched(spark, tmp_path, any_slicing):
+    """Added up one by one, these tenths come out a little high or low, and 0.5 sometimes fires."""
+    trades = [
+        (n / 10, 100, 0.1 if n < count else last, f"{count} {last}")
+        for n in range(101)
+        for count in (30, 40, 50, 60, 80, 100)
+        for last in (0.5, 0.51)
+        if n <= count
+    ]
+    sent = [message(offset, body(*fields)) for offset, fields in enumerate(trades)]
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    for part in (sent[:333], sent[333:]):
+        topic = FolderTopic(spark, land(tmp_path, "trade_messages", part))
+        finish(start_alerter(topic, warehouse, start="earliest"))
+    wording = "{} volume spike: 0.51 (5.1x the 60s average of 0)"
+    expected = sorted((wording.format(symbol),) for *_, size, symbol in trades if size == 0.51)
+    for alerts in (warehouse.alerts.read(), alert_stream(spark, str(tmp_path))):
+        assert sorted(rows_of(alerts.select("message"))) == expected
+
+
 def test_window_and_thresholds_are_parameters(spark):
     rows = [trade(n, n * 25, 100, 10) for n in range(4)] + [trade(4, 100, 101, 21)]
     fired = detect_alerts(table(spark, "trades", rows), AlertRules(120, 1, 2))

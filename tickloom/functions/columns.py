@@ -1,5 +1,9 @@
 """Helpers for working with columns."""
 
+import json
+from collections.abc import Iterable, Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,3 +21,14 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     kept = [name for name in rows.columns if name not in columns]
     return rows.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*columns))))
+
+
+def looked_up(key: str, values: Mapping, kind: str = "BIGINT") -> Column:
+    """The constant that ``values`` holds for a row's ``key``; null if there is none."""
+    table = F.from_json(F.lit(json.dumps(values)), f"MAP<STRING, {kind}>")
+    return F.try_element_at(table, F.col(key).cast("string"))
+
+
+def stacked(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, with nulls in the columns that a part lacks."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

@@ -5,16 +5,18 @@ History replays and the live alerter both go through these functions.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tickloom.functions import text
 from tickloom.functions.clock import MINUTE, SECOND, bucket_no
+from tickloom.functions.columns import with_computed
+from tickloom.functions.exact_sums import digits_of, from_digit_sums
 from tickloom.functions.money import change_pct, exact_pct, float_change_pct
-from tickloom.plans.running import Highest, Lowest, Reach, Total
-from tickloom.plans.sliding import Oldest, trailing
+from tickloom.plans.running import Highest, Lowest, Measure, Reach, Total
+from tickloom.plans.sliding import Oldest, trailing, trailing_by_width
 
 # The two alert types and the wording of their messages.
 PRICE_SPIKE = "price_spike"
@@ -64,23 +66,19 @@ def trailing_stats(
 
     ``window_count`` is its size, ``oldest_price`` its first price and ``pct_change`` the move
     from there. ``prior_count`` and ``avg_volume`` cover the other trades with a non-zero volume.
+    Volumes that are doubles are summed exactly, so no batching or slicing changes a mean.
     """
-    measures = {
-        "window_count": Total(F.lit(1)),
-        "oldest_price": Oldest("price"),
-        "prior_count": Total((F.col("volume") != 0).cast("int"), Reach.BEFORE),
-        "prior_volume": Total("volume", Reach.BEFORE),
-    }
-    return (
-        trailing(alertable(trades), by, time, tie, seconds * SECOND, measures)
-        .withColumns(
-            {
-                "avg_volume": F.try_divide("prior_volume", "prior_count"),
-                "pct_change": float_change_pct("price", "oldest_price"),
-            }
-        )
-        .drop("prior_volume")
-    )
+    trades = alertable(trades)
+    measures = {"window_count": Total(F.lit(1)), **_rule_measures()}
+    if isinstance(trades.schema["volume"].dataType, DoubleType):
+        digits = digits_of(trades, "volume")
+        names = {unit: f"_digit_{number}" for number, unit in enumerate(digits)}
+        del measures["prior_volume"]
+        measures |= {names[unit]: Total(digit, Reach.BEFORE) for unit, digit in digits.items()}
+        total = from_digit_sums({unit: F.col(name) for unit, name in names.items()})
+        sums = trailing(trades, by, time, tie, seconds * SECOND, measures)
+        return _with_rule_inputs(with_computed(sums, prior_volume=total).drop(*names.values()))
+    return _with_rule_inputs(trailing(trades, by, time, tie, seconds * SECOND, measures))
 
 
 def price_rule_fires(pct: Column | float) -> Column:
@@ -136,9 +134,11 @@ def firings(stats: DataFrame, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def detect_alerts(trades: DataFrame, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
+def detect_alerts(
+    trades: DataFrame, rules: AlertRules = DEFAULT_RULES, tie: str = "id"
+) -> DataFrame:
     """Both rules in one pass over stored trades: zero, one or two alerts per trade."""
-    return firings(trailing_stats(trades, rules.window_seconds), rules).select(
+    return firings(trailing_stats(trades, rules.window_seconds, tie=tie), rules).select(
         F.col("id").alias("trade_id"), "alert_type", "symbol", "message", "price", "created_at"
     )
 
@@ -167,17 +167,28 @@ def threshold_sweep(
     counts = [f"fired_{number}" for number in range(len(rules))]
     may_fire = price_rule_fires(min(price_pcts)) | volume_rule_fires(min(volume_multiples))
 
-    def fired_per_minute(seconds: int) -> DataFrame:
-        # A blank row keeps the combinations that never fire in the result.
-        blank = trades.sparkSession.range(1).drop("id")
-        return (
-            trailing_stats(trades, seconds)
-            .where(may_fire)
-            .groupBy("symbol", bucket_no("ingested_at", MINUTE).alias("minute"))
-            .agg(*[F.count_if(fires).alias(name) for name, (_, _, fires) in zip(counts, rules)])
-            .unionByName(blank, allowMissingColumns=True)
-            .withColumn("window_seconds", F.lit(seconds))
+    windows, names = sorted(set(windows)), _rule_measures()
+    by_width = {
+        seconds * SECOND: {f"{name}_{seconds}": measure for name, measure in names.items()}
+        for seconds in windows
+    }
+    per_window = [
+        F.struct(
+            F.lit(seconds).alias("window_seconds"),
+            *[F.col(f"{name}_{seconds}").alias(name) for name in names],
         )
+        for seconds in windows
+    ]
+    sums = trailing_by_width(alertable(trades), ["symbol"], "ingested_at", "id", by_width)
+    # Blank rows keep the combinations that never fire in the result.
+    blanks = trades.sparkSession.range(1).select(F.explode(F.lit(windows)).alias("window_seconds"))
+    fired_per_minute = (
+        _with_rule_inputs(sums.select(*trades.columns, F.inline(F.array(*per_window))))
+        .where(may_fire)
+        .groupBy("window_seconds", "symbol", bucket_no("ingested_at", MINUTE).alias("minute"))
+        .agg(*[F.count_if(fires).alias(name) for name, (_, _, fires) in zip(counts, rules)])
+        .unionByName(blanks, allowMissingColumns=True)
+    )
 
     settings = [
         F.struct(
@@ -189,8 +200,7 @@ def threshold_sweep(
     ]
     setting = ["alert_type", "window_seconds", "threshold"]
     return (
-        reduce(DataFrame.union, map(fired_per_minute, sorted(set(windows))))
-        .select("window_seconds", "symbol", F.inline(F.array(*settings)))
+        fired_per_minute.select("window_seconds", "symbol", F.inline(F.array(*settings)))
         .groupBy(*setting, "symbol")
         .agg(F.sum("fired").alias("alerts"), F.count_if(F.col("fired") > 0).alias("minutes"))
         .groupBy(*setting)
@@ -202,6 +212,22 @@ def threshold_sweep(
     )
 
 
+def _rule_measures() -> dict[str, Measure]:
+    return {
+        "oldest_price": Oldest("price"),
+        "prior_count": Total((F.col("volume") != 0).cast("int"), Reach.BEFORE),
+        "prior_volume": Total("volume", Reach.BEFORE),
+    }
+
+
+def _with_rule_inputs(sums: DataFrame) -> DataFrame:
+    inputs = {
+        "avg_volume": F.try_divide("prior_volume", "prior_count"),
+        "pct_change": float_change_pct("price", "oldest_price"),
+    }
+    return sums.withColumns(inputs).drop("prior_volume")
+
+
 def _direction() -> Column:
     return F.when(F.col("pct_change") > 0, "UP").otherwise("DOWN")
 

@@ -2,7 +2,8 @@
 
 A window over ``partitionBy(key)`` sends all of a key's rows to one task. Here a sample finds the
 oversized keys and cut points along their sort order, so even a flood of rows with one timestamp
-is spread by its tie-breaker. Results never depend on where the cuts fall; only balance does.
+is spread by its tie-breaker. Results do not depend on where the cuts fall, as long as sums are
+exact: doubles are summed as the digits of `exact_sums`.
 """
 
 from collections.abc import Sequence

@@ -19,6 +19,7 @@ from pyspark.sql.types import IntegralType
 
 from tickloom.functions.clock import floor_div
 from tickloom.plans.running import First, Measure, Reach, Total, running
+from tickloom.plans.scratch import materialize
 from tickloom.plans.slicing import groups_fit_tasks
 
 _WINDOWS_PER_BUCKET = 10
@@ -41,13 +42,28 @@ def trailing(
     Rows are ordered by ``time``, then ``tie``. A measure with ``Reach.BEFORE`` leaves the row
     itself out. ``rows`` is counted and sampled first, so cache or materialize it if it is costly.
     """
+    return trailing_by_width(rows, by, time, tie, {width: measures})
+
+
+def trailing_by_width(
+    rows: DataFrame,
+    by: Sequence[str],
+    time: str,
+    tie: str,
+    windows: Mapping[int, Mapping[str, Measure]],
+) -> DataFrame:
+    """`trailing` for the measures of several widths, which by difference share one shuffle."""
+    measures = {name: measure for own in windows.values() for name, measure in own.items()}
     timed = rows.withColumn("_at", F.unix_micros(time)).drop(time)
-    bucketed = timed.withColumn("_bucket", floor_div(F.col("_at"), width * _WINDOWS_PER_BUCKET))
+    bucket = floor_div(F.col("_at"), max(windows) * _WINDOWS_PER_BUCKET)
+    bucketed = timed.withColumn("_bucket", bucket)
     if _can_be_subtracted(rows, measures) and groups_fit_tasks(bucketed, [*by, "_bucket"]):
-        measured = _trailing_by_difference(timed, by, tie, width, measures)
+        timed = _trailing_by_difference(timed, by, tie, windows)
     else:
-        measured = _trailing_by_blocks(timed, by, tie, width, measures)
-    return measured.withColumn(time, F.timestamp_micros("_at")).select(*rows.columns, *measures)
+        for done, (width, own) in enumerate(windows.items()):
+            source = materialize(timed) if done else timed
+            timed = _trailing_by_blocks(source, by, tie, width, own).select(*source.columns, *own)
+    return timed.withColumn(time, F.timestamp_micros("_at")).select(*rows.columns, *measures)
 
 
 def look_back(
@@ -97,25 +113,27 @@ def _can_be_subtracted(rows: DataFrame, measures: Mapping[str, Measure]) -> bool
 
 
 def _trailing_by_difference(
-    rows: DataFrame, by: Sequence[str], tie: str, width: int, measures: Mapping[str, Measure]
+    rows: DataFrame, by: Sequence[str], tie: str, windows: Mapping[int, Mapping[str, Measure]]
 ) -> DataFrame:
     """A row near the end of its bucket is also lent to the next, whose windows reach back to it."""
+    widest = max(windows)
     own_bucket, last_bucket = (
-        floor_div(F.col("_at") + ahead, width * _WINDOWS_PER_BUCKET) for ahead in (0, width)
+        floor_div(F.col("_at") + ahead, widest * _WINDOWS_PER_BUCKET) for ahead in (0, widest)
     )
     bucket = Window.partitionBy(*by, "_bucket")
     in_order = bucket.orderBy("_at", tie)
-    expired = bucket.orderBy("_at").rangeBetween(Window.unboundedPreceding, -width - 1)
     so_far, results = {}, {}
-    for name, measure in measures.items():
-        frame, value = in_order.rowsBetween(*measure.reach.value), measure.column
-        if isinstance(measure, Oldest):
-            so_far[f"_all_{name}"] = F.first(value).over(frame)
-            so_far[f"_next_{name}"] = F.lead(value).over(in_order)
-            results[name] = F.coalesce(F.last(f"_next_{name}").over(expired), f"_all_{name}")
-        else:
-            so_far[f"_all_{name}"] = measure.finish(F.sum(value).over(frame))
-            results[name] = F.col(f"_all_{name}") - measure.finish(F.sum(value).over(expired))
+    for width, measures in windows.items():
+        expired = bucket.orderBy("_at").rangeBetween(Window.unboundedPreceding, -width - 1)
+        for name, measure in measures.items():
+            frame, value = in_order.rowsBetween(*measure.reach.value), measure.column
+            if isinstance(measure, Oldest):
+                so_far[f"_all_{name}"] = F.first(value).over(frame)
+                so_far[f"_next_{name}"] = F.lead(value).over(in_order)
+                results[name] = F.coalesce(F.last(f"_next_{name}").over(expired), f"_all_{name}")
+            else:
+                so_far[f"_all_{name}"] = measure.finish(F.sum(value).over(frame))
+                results[name] = F.col(f"_all_{name}") - measure.finish(F.sum(value).over(expired))
     return (
         rows.withColumn("_bucket", F.explode(F.sequence(own_bucket, last_bucket)))
         .repartition(*by, "_bucket")
