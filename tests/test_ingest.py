@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from tests.builders import at, body, frame, message, table
 from tests.compare import rows_of
+from tickloom.functions.oversized_json import within_limits
 from tickloom.operators import ingest
 from tickloom.schemas import TRADE_FIELDS
 
@@ -71,6 +72,40 @@ def test_anything_but_one_object_in_utf8_is_malformed(spark):
     assert rows_of(decoded) == [(True, *[None] * 5)] * len(values)
 
 
+def test_no_size_makes_a_well_formed_message_or_frame_malformed(spark):
+    deep, digits = "[" * 50_000 + "]" * 50_000, "1" * 1_001
+    extras = [
+        f'"x": {"[" * 999}{"]" * 999}',
+        f'"x": {deep}',
+        f'"x": {digits}',
+        f'"{"n" * 60_000}": 1',
+    ]
+    sent = [f"{{{extra}, {body()[1:]}" for extra in extras]
+    sent += [body().replace(": 100", f":{gap}100.{'0' * 1_100}") for gap in (" ", "  ")]
+    decoded = ingest.decode_messages(messages(spark, [*sent, *(text[:-1] for text in sent)]))
+    assert rows_of(decoded.select("malformed", *TRADE_FIELDS)) == (
+        [(False, "AAA", 100, 10, 1, at(0))] * 6 + [(True, *[None] * 5)] * 6
+    )
+
+    data = f'{{"s": "A", "t": {digits}, "p": -{digits}}}, {deep}, {{"s": "B", "t": 7, "v": {deep}}}'
+    frames = table(spark, "feed_frames", [(1, at(0), f'{{"type": "trade", "data": [{data}]}}')])
+    assert rows_of(ingest.flatten_frames(frames)) == [
+        (1, 0, "A", -math.inf, None, None, at(0)),
+        (1, 2, "B", None, None, 7, at(0)),
+    ]
+
+
+@settings(max_examples=2_000, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.sampled_from([*'[]{},: 10-."', '"a"', '"a":', "null", "[1]"]), max_size=7))
+def test_the_rescue_accepts_exactly_what_is_json(parts):
+    for text in ("".join(parts), f"[{''.join(parts)}]", f"{{{''.join(parts)}}}"):
+        try:
+            expected = [json.loads(text)]
+        except ValueError:
+            expected = None
+        assert ((rescued := within_limits(text)) and [json.loads(rescued)]) == expected
+
+
 def test_times_are_iso_8601_and_default_to_utc(spark):
     noon = datetime(2024, 3, 13, 12)
     expected = dict.fromkeys(

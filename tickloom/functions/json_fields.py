@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import with_computed
+from tickloom.functions.oversized_json import SHORTEST_OVERSIZED, brought_within_limits
 from tickloom.session import configure
 
 # Spark's defaults would drop null fields and cut times to milliseconds.
@@ -19,7 +20,11 @@ OUTPUT_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
 }
 
-_STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
 _SEAL = "_seal"
 
 # ISO-8601 date and time: the usual spelling, which Spark reads as it is, and all the others.
@@ -33,11 +38,24 @@ _ANY_INSTANT = (
 def with_object(rows: DataFrame, name: str, text: Column, fields: Sequence[str]) -> DataFrame:
     """Add a struct of VARIANT ``fields``, null unless ``text`` is one JSON object in UTF-8.
 
-    Spark stops reading after the first value and would overlook trailing text. So the text is
-    parsed as the first element of an array, and counts only if the parser goes on to reach a
-    second element that holds the text's hash.
+    A long text that the JVM refuses may only be beyond its parser's limits, and gets a second try.
     """
     configure(rows.sparkSession)
+    parsed = _with_parsed(rows, name, text, fields)
+    refused = F.col(name).isNull() & (F.octet_length(text) >= SHORTEST_OVERSIZED)
+    rescued = brought_within_limits(F.when(refused & F.is_valid_utf8(text), text))
+    retried = _with_parsed(
+        parsed.withColumn("_rescued", rescued), "_retried", F.col("_rescued"), fields
+    )
+    return retried.withColumn(name, F.coalesce(name, "_retried")).drop("_rescued", "_retried")
+
+
+def _with_parsed(rows: DataFrame, name: str, text: Column, fields: Sequence[str]) -> DataFrame:
+    """Spark stops reading after the first value and would overlook trailing text.
+
+    So the text is parsed as the first element of an array, and counts only if the parser goes on to
+    reach a second element that holds the text's hash.
+    """
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
     members = ", ".join(f"`{field}`: VARIANT" for field in [*fields, _SEAL])

@@ -19,7 +19,7 @@ from tickloom.functions.json_fields import (
     with_object,
 )
 from tickloom.plans.lookup import join_lookup
-from tickloom.schemas import MAX_SYMBOL_LENGTH, MESSAGE_POSITION, PRICE, TRADE_FIELDS
+from tickloom.schemas import MAX_SYMBOL_LENGTH, MESSAGE_POSITION, PRICE, TICK_POSITION, TRADE_FIELDS
 
 # Field names on the wire: in a vendor's tick, and in a message on the topic.
 _TICK_ARRAY = "ARRAY<STRUCT<s: VARIANT, p: VARIANT, v: VARIANT, t: VARIANT>>"
@@ -100,7 +100,7 @@ def encode_messages(trades: DataFrame) -> DataFrame:
     fields = [F.col(name).alias(field) for name, field in zip(TRADE_FIELDS, _MESSAGE_FIELDS)]
     value = F.to_json(F.struct(*fields), OUTPUT_OPTIONS)
     # A number beyond the range of doubles must stay a number; Spark would write it as a string.
-    overflowed = F.greatest(F.abs("price"), F.abs("volume")).cast("double") == float("inf")
+    overflowed = F.expr("greatest(abs(double(price)), abs(double(volume)))") == float("inf")
     as_numbers = F.regexp_replace(value, '(,"(?:price|volume)":)"(-?)Infinity"', r"$1$2\1e999")
     return trades.withColumns(
         {
@@ -175,7 +175,7 @@ def validate_trades(trades: DataFrame) -> DataFrame:
 def validated_messages(messages: DataFrame) -> DataFrame:
     """Decode and validate messages. A reject keeps its ``raw_value`` and when it ``arrived_at``."""
     return validate_trades(decode_messages(messages)).select(
-        *MESSAGE_POSITION,
+        *[name for name in MESSAGE_POSITION + TICK_POSITION if name in messages.columns],
         *TRADE_FIELDS,
         "reject_reason",
         F.when(~_is_accepted(), F.col("msg_value")).alias("raw_value"),
