@@ -1,12 +1,13 @@
 """Trade-by-trade measures within each symbol's UTC day."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, bucket_start, utc_date
 from tickloom.functions.money import average_price, notional, notional_digits, total_notional
 from tickloom.operators.bars import priced
 from tickloom.plans.running import Highest, Last, Reach, Total, running
+from tickloom.plans.slicing import slice_hot_keys
 from tickloom.schemas import TRADE_ORDER
 
 SYMBOL_DAY = ["symbol", "trade_date"]
@@ -84,15 +85,6 @@ def max_drawdown(trades: DataFrame) -> DataFrame:
 
 def order_flow_imbalance(trades: DataFrame) -> DataFrame:
     """Minute volume split by the tick rule: the latest price change says buy or sell."""
-    price, previous = F.col("price"), F.col("previous_price")
-    tick = F.when(price > previous, 1).when(price < previous, -1)
-    signed = running(
-        _filled(trades),
-        SYMBOL_DAY,
-        TRADE_ORDER,
-        {"previous_price": Last("price", Reach.BEFORE)},
-        {"side": Last(tick)},
-    )
     sides = {"buy_volume": 1, "sell_volume": -1, "unsigned_volume": None}
     volumes = [
         F.sum(F.when(F.col("side").eqNullSafe(side), F.col("volume")).otherwise(0)).alias(name)
@@ -100,7 +92,8 @@ def order_flow_imbalance(trades: DataFrame) -> DataFrame:
     ]
     bought, sold = F.col("buy_volume"), F.col("sell_volume")
     return (
-        signed.groupBy("symbol", bucket_start("ingested_at", MINUTE).alias("minute"))
+        _with_side(_filled(trades))
+        .groupBy("symbol", bucket_start("ingested_at", MINUTE).alias("minute"))
         .agg(*volumes)
         .withColumn("imbalance", F.try_divide(bought - sold, bought + sold))
     )
@@ -144,6 +137,42 @@ def largest_trades(trades: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
+def _with_side(trades: DataFrame) -> DataFrame:
+    """Add ``side``: 1 after a rise, -1 after a fall, and null before the day's first change.
+
+    How a slice of a busy day ends follows from the last trades at its last two prices. So the rule
+    is first applied to those alone, which tells every slice the price and side that it inherits.
+    """
+    slices = slice_hot_keys(trades, SYMBOL_DAY, TRADE_ORDER)
+    nothing = {"inherited_price": F.lit(None), "inherited_side": F.lit(None)}
+    within = slices.window().orderBy(*TRADE_ORDER)
+    if slices.is_cut is None:
+        return _tick_rule(trades.withColumns(nothing), within)
+    endings = (
+        slices.rows.where(slices.is_cut)
+        .groupBy(*slices.keys, "price")
+        .agg(F.max(F.struct(*TRADE_ORDER)).alias("turn"))
+        .withColumn("from_end", F.row_number().over(slices.window().orderBy(F.desc("turn"))))
+        .where("from_end <= 2")
+    )
+    before = [
+        F.lag(name).over(slices.across()).alias(f"inherited_{name}") for name in ("price", "side")
+    ]
+    inherited = (
+        _tick_rule(endings.withColumns(nothing), Window.partitionBy(*SYMBOL_DAY).orderBy("turn"))
+        .where("from_end = 1")
+        .select(*slices.keys, *before)
+    )
+    return _tick_rule(slices.attach(slices.rows, inherited), within)
+
+
+def _tick_rule(trades: DataFrame, in_order: WindowSpec) -> DataFrame:
+    price, previous = F.col("price"), F.coalesce(F.lag("price").over(in_order), "inherited_price")
+    latest = F.last("tick", ignorenulls=True).over(in_order.rowsBetween(*Reach.SO_FAR.value))
+    ticked = trades.withColumn("tick", F.when(price > previous, 1).when(price < previous, -1))
+    return ticked.withColumn("side", F.coalesce(latest, "inherited_side"))
+
+
 def _filled(trades: DataFrame) -> DataFrame:
     """The dated trades in which shares changed hands at a positive price."""
     return dated(priced(trades)).where(F.col("volume") > 0)

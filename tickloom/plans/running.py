@@ -145,21 +145,17 @@ class Last(Measure):
 
 
 def running(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], *steps: Mapping[str, Measure]
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
     """Add a column per named measure, along ascending ``order`` within each ``by`` key.
 
-    ``order`` must be unique within a key. A later step may use the columns of an earlier one;
-    all steps share one shuffle. ``rows`` is counted and sampled first, so cache or materialize
-    it if it is costly.
+    ``order`` must be unique within a key. ``rows`` is counted and sampled first, so cache or
+    materialize it if it is costly.
     """
     slices = slice_hot_keys(rows, by, order)
-    source, placed = slices.rows, slices.rows.repartition(*slices.keys)
-    for measures in steps:
-        placed = _scan_slices(placed, slices, order, measures)
-        if slices.is_cut is not None:
-            placed = _add_other_slices(placed, source, slices, order, measures)
-        source = placed
+    placed = _scan_slices(slices.rows.repartition(*slices.keys), slices, order, measures)
+    if slices.is_cut is not None:
+        placed = _add_other_slices(placed, slices, order, measures)
     return placed.drop(SLICE)
 
 
@@ -213,11 +209,7 @@ def _scan_slices(
 
 
 def _add_other_slices(
-    scanned: DataFrame,
-    source: DataFrame,
-    slices: Slices,
-    order: Sequence[str],
-    measures: Mapping[str, Measure],
+    scanned: DataFrame, slices: Slices, order: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
     inputs = _inputs(measures)
     summaries, carried, merged = [], {}, {}
@@ -235,7 +227,7 @@ def _add_other_slices(
         else:
             merged[name] = measure.merge(F.col(others), F.col(name))
     per_slice = (
-        source.where(slices.is_cut)
+        slices.rows.where(slices.is_cut)
         .withColumns(inputs)
         .groupBy(*slices.keys)
         .agg(*summaries)
