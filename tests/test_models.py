@@ -12,6 +12,7 @@ from tests.builders import at, table, trade
 from tests.compare import assert_matches_sql, assert_same_rows, duck, rows_of
 from tickloom.functions.clock import instant
 from tickloom.models import anomalies, baselines, comovement, forecasts, regimes
+from tickloom.plans.tiles import Block
 from tickloom.queries.alerts import PRICE_SPIKES_SQL
 from tickloom.queries.market import FIVE_MINUTE_RETURNS
 from tickloom.queries.shared import SESSION_TRADES, TEST_FROM, UTC_TRADES
@@ -177,10 +178,31 @@ def test_planted_volatility_regimes_are_recovered(spark):
             turbulent[symbol, at(minute * 60)] = minute % 200 >= 150
             price *= math.exp(rng.gauss(0, scale * (6 if minute % 200 >= 150 else 1)))
             rows.append(trade(len(rows), minute * 60, round(price, 4), 1, symbol))
-    labelled = regimes.volatility_regimes(table(spark, "trades", rows))
+    labelled = regimes.volatility_regimes(table(spark, "trades", rows), at(800 * 60))
     found = rows_of(labelled.select("symbol", "minute", "regime"))
     assert np.mean([(row[2] == "turbulent") == turbulent[row[:2]] for row in found]) > 0.9
     calm, wild = sorted(
         rows_of(labelled.select("regime", "stay_probability", "threshold_pct").distinct())
     )
     assert calm[1] > wild[1] > 0.9 and wild[2] > 3 * calm[2] == 6.0
+
+    earlier = table(spark, "trades", [row for row in rows if row[5] < at(970 * 60)])
+    blind = regimes.volatility_regimes(earlier, at(800 * 60)).where("held_out")
+    expected = [row for row in found if at(800 * 60) <= row[1] < at(970 * 60)]
+    assert sorted(rows_of(blind.select("symbol", "minute", "regime"))) == sorted(expected)
+
+
+def test_an_empty_cluster_restarts_at_the_farthest_profile(spark):
+    profiles = spark.createDataFrame(
+        [([x],) for x in (0.0, 1.0, 2.0, 9.0)], "profile ARRAY<DOUBLE>"
+    )
+    assert baselines.settled(profiles, [[3.0], [100.0]], 2) == [[1.0], [9.0]]
+
+
+def test_a_market_wide_minute_makes_no_candidates():
+    minutes = [np.array([0, 1 + n // 2]) for n in range(200)]
+    block = Block(np.arange(200), minutes, [], 101)
+    candidates = comovement.link_candidates(block, block, min_shared=2, min_overlap=0.25)
+    assert [list(found) for found in candidates] == [
+        [n // 2 * 2, n // 2 * 2 + 1] for n in range(200)
+    ]

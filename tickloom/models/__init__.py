@@ -1 +1,4 @@
 """Models fitted on the trade history."""
+
+# As a limit on iterations, this leaves it to the tolerance to end a fit.
+UNTIL_CONVERGED = 2**31 - 1

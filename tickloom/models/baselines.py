@@ -1,14 +1,14 @@
 """What is normal for each symbol: its trade size, its price moves and its hours."""
 
 from datetime import datetime
-from itertools import count
-
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HALF_HOUR, SESSION_SLOTS, bucket_start, in_session, instant
+from tickloom.models import UNTIL_CONVERGED
 from tickloom.operators.alert_rules import DEFAULT_RULES, AlertRules, trailing_stats
 from tickloom.plans.lookup import join_lookup
 from tickloom.plans.running import Reach, Total, running
@@ -17,7 +17,6 @@ from tickloom.plans.selection import exact_percentile
 
 # Fixed, so that the same profiles give the same clusters on any cluster size.
 _PROFILE_PARTITIONS = 8
-_UNTIL_CONVERGED = 2**31 - 1
 
 
 def clipped_volume_baseline(trades: DataFrame, deviations: int = 3) -> DataFrame:
@@ -171,12 +170,34 @@ def _with_cluster(profiles: DataFrame, clusters: int) -> DataFrame:
     with cached(distinct):
         if distinct.count() <= clusters:
             return profiles.withColumn("cluster", F.col("profile"))
-        # A start can leave a cluster empty; the next seed is tried then.
-        for seed in count():
-            means = KMeans(
-                k=clusters, weightCol="count", seed=seed, tol=1e-9, maxIter=_UNTIL_CONVERGED
-            )
-            model = means.fit(distinct)
-            if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-                break
-    return model.setPredictionCol("cluster").transform(profiles.select("*", features))
+        means = KMeans(k=clusters, weightCol="count", seed=0, tol=1e-9, maxIter=UNTIL_CONVERGED)
+        centres = [centre.tolist() for centre in means.fit(distinct).clusterCenters()]
+    return profiles.withColumn("cluster", _nearest(settled(profiles, centres, clusters))["cluster"])
+
+
+def settled(profiles: DataFrame, centres: list[list[float]], clusters: int) -> list[list[float]]:
+    """Go on with k-means until it is stable, restarting an empty cluster at the farthest profile.
+
+    Each step lowers the summed squared distances, so this ends, given enough distinct profiles.
+    """
+    while True:
+        members = profiles.withColumn("nearest", _nearest(centres)).groupBy("nearest.cluster")
+        mean = F.array(*[F.avg(F.col("profile")[slot]) for slot in range(len(centres[0]))])
+        groups = sorted(members.agg(mean, F.max(F.struct("nearest.squares", "profile"))).collect())
+        means = [mean for _, mean, _ in groups]
+        if len(means) < clusters:
+            means.append(max(far for _, _, far in groups).profile)
+        elif np.allclose(means, centres, rtol=0, atol=1e-9):
+            return centres
+        centres = means
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """The summed ``squares`` between a profile and the nearest centre, and that ``cluster``."""
+
+    def measured(centre: Column, number: Column) -> Column:
+        squares = F.zip_with("profile", centre, lambda a, b: (a - b) ** 2)
+        total = F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)
+        return F.struct(total.alias("squares"), number.alias("cluster"))
+
+    return F.array_min(F.transform(F.lit(centres), measured))

@@ -1,5 +1,6 @@
 """How symbols move together: peers, groups that alert together, beta and the market factor."""
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -44,27 +45,30 @@ def co_alert_groups(alerts: DataFrame, min_shared: int = 2, min_overlap: float =
     """Groups of symbols joined by links: price alerts in largely the same minutes.
 
     A link needs ``min_shared`` common minutes that are ``min_overlap`` of the minutes of either.
+    Symbols with fewer minutes take no part, and the others are compared only with candidates.
     """
     minutes = materialize(
         alerts.where(F.col("alert_type") == PRICE_SPIKE)
         .select("symbol", bucket_no("created_at", MINUTE).alias("step"))
         .distinct()
     )
+    alerted = minutes.groupBy("symbol").agg(F.count("*").alias("alert_minutes"))
+    hopeful = minutes.join(alerted.where(F.col("alert_minutes") >= min_shared), "symbol", "semi")
     linked = materialize(
         compare_series(
-            minutes.withColumn("value", F.lit(1.0)),
+            hopeful.withColumn("value", F.lit(1.0)),
             partial(_tile_groups, min_shared=min_shared, min_overlap=min_overlap),
             "symbol STRING, links BIGINT, anchor STRING",
+            dense=False,
         )
     )
     roots = component_roots(linked.select("symbol", "anchor")).withColumnRenamed("node", "symbol")
     sizes = roots.groupBy(F.col("root").alias("group_symbol")).agg(
         (F.count("*") + 1).alias("group_size")
     )
+    link_counts = linked.groupBy("symbol").agg(F.sum("links").alias("link_count"))
     return (
-        minutes.groupBy("symbol")
-        .agg(F.count("*").alias("alert_minutes"))
-        .join(linked.groupBy("symbol").agg(F.sum("links").alias("link_count")), "symbol", "left")
+        alerted.join(link_counts, "symbol", "left")
         .join(roots, "symbol", "left")
         .withColumn("group_symbol", F.coalesce("root", "symbol"))
         .join(sizes, "group_symbol", "left")
@@ -206,18 +210,54 @@ def _correlations(x: np.ndarray, y: np.ndarray, min_shared: int) -> tuple[np.nda
     return shared.astype(np.int64), np.where(usable, np.clip(correlation, -1, 1), np.nan)
 
 
+def link_candidates(
+    left: Block, right: Block, min_shared: int, min_overlap: float
+) -> Iterator[np.ndarray]:
+    """For each left symbol, the right ones that it may be linked with.
+
+    With minutes ordered rarest first, linked symbols have enough minutes left from the first that
+    they share. So only the rarest are indexed, and a symbol's commonest minute, such as a
+    market-wide one, makes no candidate unless one shared minute is enough.
+    """
+    commonness = np.bincount(np.concatenate(left.places + right.places))
+
+    def rarest(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        remaining = np.arange(len(places), 0, -1)
+        enough = (remaining >= min_shared) & (remaining >= min_overlap * len(places))
+        return places[np.lexsort((places, commonness[places]))][enough], remaining[enough]
+
+    prefixes, sizes = list(map(rarest, right.places)), np.array(list(map(len, right.places)))
+    minute, remaining = map(np.concatenate, zip(*prefixes))
+    holder = np.repeat(np.arange(len(sizes)), [len(own) for own, _ in prefixes])
+    by_minute = np.argsort(minute)
+    index = np.split(by_minute, np.searchsorted(minute[by_minute], np.arange(1, right.width)))
+    for places in left.places:
+        own, own_remaining = rarest(places)
+        entries = [index[place] for place in own]
+        met = np.concatenate([by_minute[:0], *entries])
+        at_most = np.minimum(remaining[met], np.repeat(own_remaining, list(map(len, entries))))
+        either = len(places) + sizes[holder[met]] - at_most
+        yield np.unique(holder[met][at_most >= min_overlap * either])
+
+
 def _tile_groups(left: Block, right: Block, min_shared: int, min_overlap: float) -> pd.DataFrame:
     """For each linked symbol of a tile, its links there and one ``anchor`` of its local group."""
-    x, y = np.nan_to_num(left.values), np.nan_to_num(right.values)
-    shared = x @ y.T
-    either = x.sum(axis=1)[:, None] + y.sum(axis=1) - shared
-    linked = (shared >= min_shared) & (shared >= min_overlap * either)
+    linked = np.zeros((len(left.symbols), len(right.symbols)), bool)
+    candidates = link_candidates(left, right, min_shared, min_overlap)
+    for row, own, others in zip(linked, left.places, candidates):
+        if len(others):
+            theirs = [right.places[other] for other in others]
+            sizes = np.array(list(map(len, theirs)))
+            is_shared = np.isin(np.concatenate(theirs), own, kind="table")
+            shared = np.add.reduceat(is_shared, np.cumsum(sizes) - sizes, dtype=np.int64)
+            either = len(own) + sizes - shared
+            row[others] = (shared >= min_shared) & (shared >= min_overlap * either)
     symbols = left.symbols
     if left is right:
         np.fill_diagonal(linked, False)
     else:
         symbols = np.concatenate([left.symbols, right.symbols])
-        linked = np.pad(linked, [(0, len(y)), (len(x), 0)])
+        linked = np.pad(linked, [(0, len(right.symbols)), (len(left.symbols), 0)])
         linked = linked | linked.T
 
     links = linked.sum(axis=1)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, bucket_start, instant, is_open, session_share, shifted
+from tickloom.models import UNTIL_CONVERGED
 from tickloom.operators.alert_rules import (
     DEFAULT_RULES,
     AlertRules,
@@ -91,8 +92,8 @@ def predict_price_spikes(
     cases, spikes = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     probability = F.lit((spikes + 1) / (cases + 2))
     if 0 < spikes < cases:
-        score = _score(LogisticRegression(regParam=_RIDGE, maxIter=50, tol=1e-5).fit(training))
-        probability = 1 / (1 + F.exp(-score))
+        regression = LogisticRegression(regParam=_RIDGE, maxIter=UNTIL_CONVERGED, tol=1e-5)
+        probability = 1 / (1 + F.exp(-_score(regression.fit(training))))
     return _held_out(examples, test_from, probability.alias("probability"))
 
 

@@ -7,13 +7,14 @@ bad prints. A sequence is one symbol's day, so it never holds more than 1,440 ob
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MINUTE, utc_date
+from tickloom.functions.clock import MINUTE, instant, shifted, utc_date
 from tickloom.operators.alert_rules import DEFAULT_RULES, AlertRules
 from tickloom.operators.bars import interval_returns
 from tickloom.plans.scratch import cached, materialize
@@ -25,6 +26,8 @@ REGIMES = ["calm", "turbulent"]
 CLASS_SIZES = np.array([0.25, 0.7, 1.4, 2.8, 5.6, 11.2])
 
 _SEQUENCES_PER_STEP = 512
+# With no history at all, a typical move in a minute is taken to be 2^-10, about 0.1%.
+_USUAL_OCTAVE = -10.0
 
 
 @dataclass(frozen=True)
@@ -77,15 +80,22 @@ class RegimeModel:
         return beliefs, evidence / scales[..., None], float(np.log(scales).sum())
 
 
-def volatility_regimes(trades: DataFrame, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
+def volatility_regimes(
+    trades: DataFrame, test_from: datetime, rules: AlertRules = DEFAULT_RULES
+) -> DataFrame:
     """Label every minute with a return as calm or turbulent, from the symbol's day up to it.
 
+    The model and the typical moves are learned from the minutes that end by ``test_from``. All
+    later ones are ``held_out``, and no trade after such a minute affects its label.
+
     ``stay_probability`` is the learned chance that the regime lasts another observation, and
     ``threshold_pct`` is the price threshold widened by how much larger turbulent moves are.
     """
     ship_with_tasks()
-    days = materialize(_daily_sequences(trades))
-    model = fit_regimes(days.select("classes"))
+    held_out = shifted("minute", MINUTE) > instant(test_from)
+    days = materialize(_daily_sequences(trades, held_out))
+    training = days.where("known > 0").select(F.slice("classes", 1, "known").alias("classes"))
+    model = fit_regimes(training)
     calm, turbulent = (int(state) for state in np.argsort(model.typical_moves))
     widening = float(model.typical_moves[turbulent] / model.typical_moves[calm])
 
@@ -107,24 +117,27 @@ def volatility_regimes(trades: DataFrame, rules: AlertRules = DEFAULT_RULES) ->
                 "regime": by_regime(*REGIMES),
                 "stay_probability": by_regime(stays[calm], stays[turbulent]),
                 "threshold_pct": by_regime(1.0, widening) * rules.price_pct,
+                "held_out": held_out,
             }
         )
     )
 
 
-def fit_regimes(days: DataFrame, tolerance: float = 1e-4, max_steps: int = 100) -> RegimeModel:
-    """Baum-Welch over the ``classes`` arrays. Each step sums one small matrix per task."""
+def fit_regimes(days: DataFrame, tolerance: float = 1e-4) -> RegimeModel:
+    """Baum-Welch over the ``classes`` arrays, until the likelihood gains less than ``tolerance``.
+
+    Each step sums one small matrix per task.
+    """
     falling = 100 * 0.5 ** np.arange(len(CLASS_SIZES))
     guess = [[80, 95, 5, *falling], [20, 10, 90, *np.full_like(falling, 100)]]
     model, previous = RegimeModel.from_counts(np.array(guess)), -np.inf
     with cached(days):
-        for _ in range(max_steps):
+        while True:
             *counts, likelihood = _summed_counts(days, model) or [*np.ravel(guess), 0.0]
             model = RegimeModel.from_counts(np.reshape(counts, (len(REGIMES), -1)))
             if likelihood - previous <= tolerance * abs(likelihood):
-                break
+                return model
             previous = likelihood
-    return model
 
 
 def _summed_counts(days: DataFrame, model: RegimeModel) -> list[float]:
@@ -141,24 +154,27 @@ def _summed_counts(days: DataFrame, model: RegimeModel) -> list[float]:
     return np.sum([row.sums for row in per_task], axis=0).tolist() if per_task else []
 
 
-def _daily_sequences(trades: DataFrame) -> DataFrame:
-    """A row per symbol and day, with arrays of its minutes, returns and classes."""
+def _daily_sequences(trades: DataFrame, held_out: Column) -> DataFrame:
+    """Per symbol and day, arrays of its minutes, returns and classes; so many are ``known``."""
     minutes_apart = (F.unix_micros("minute") - F.unix_micros("previous_start")) / MINUTE
-    moves = (
+    moves = materialize(
         interval_returns(trades, 1)
         .withColumnRenamed("interval_start", "minute")
         .withColumn("octave", F.log2(F.abs("log_return") / F.sqrt(minutes_apart)))
     )
     # The geometric mean of the non-zero moves, which a few wild ones barely shift.
-    typical = moves.groupBy("symbol").agg(F.avg("octave").alias("typical"))
-    size = F.floor(F.col("octave") - F.round("typical", 6)) + 2
+    typical = moves.where(~held_out).groupBy("symbol").agg(F.avg("octave").alias("typical"))
+    of_market = F.coalesce(typical.agg(F.avg("typical")).scalar(), F.lit(_USUAL_OCTAVE))
+    size = F.floor(F.col("octave") - F.round(F.coalesce("typical", of_market), 6)) + 2
     size = F.least(F.greatest(size, F.lit(0)), F.lit(len(CLASS_SIZES) - 1)).cast("tinyint")
-    observation = F.struct("minute", "log_return", size.alias("classes"))
+    observation = F.struct("minute", "log_return", "classes")
+    known = F.count_if(~held_out).cast("int").alias("known")
     return (
-        moves.join(typical, "symbol")
+        moves.join(typical, "symbol", "left")
+        .withColumn("classes", size)
         .groupBy("symbol", utc_date("minute"))
-        .agg(F.sort_array(F.collect_list(observation)).alias("day"))
-        .select("symbol", "day.minute", "day.log_return", "day.classes")
+        .agg(F.sort_array(F.collect_list(observation)).alias("day"), known)
+        .select("symbol", "day.minute", "day.log_return", "day.classes", "known")
     )
 
 

@@ -1,12 +1,13 @@
 """Compare every symbol's series with every other's, exactly, without a row per pair.
 
-Symbols are dealt into blocks, and each pair of blocks is a tile that one task handles with matrix
-products. A tile returns a few rows per symbol, so pairs exist only as cells of a small matrix.
+Symbols are dealt into blocks, and each pair of blocks is a tile that one task handles with
+NumPy. A tile returns a few rows per symbol, so pairs exist only as cells of a small matrix.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -21,24 +22,43 @@ MAX_BLOCK_CELLS = 8_000_000
 
 @dataclass(frozen=True)
 class Block:
-    """Symbols in code point order, and a row of values for each; NaN where it has none."""
+    """Symbols in code point order, each with its ``points`` and their ``places`` among the steps.
+
+    Both blocks of a tile number the same ``width`` steps.
+    """
 
     symbols: np.ndarray
-    values: np.ndarray
+    places: list[np.ndarray]
+    points: list[np.ndarray]
+    width: int
+
+    @cached_property
+    def values(self) -> np.ndarray:
+        """A row per symbol and a column per step; NaN where the symbol has no value."""
+        values = np.full((len(self.symbols), self.width), np.nan)
+        for row, places, points in zip(values, self.places, self.points):
+            row[places] = points
+        return values
 
 
 def compare_series(
-    points: DataFrame, compare: Callable[[Block, Block], pd.DataFrame], schema: str
+    points: DataFrame,
+    compare: Callable[[Block, Block], pd.DataFrame],
+    schema: str,
+    dense: bool = True,
 ) -> DataFrame:
     """Call ``compare`` once per pair of blocks of ``points``: (symbol, step, value) rows.
 
     A block is also paired with itself, and is then passed as the same object twice. ``points`` is
-    read twice, so materialize it if it is costly.
+    read twice, so materialize it if it is costly. Blocks are sized for their ``values`` if
+    ``dense``.
     """
     ship_with_tasks()
-    symbols, steps = points.agg(F.count_distinct("symbol"), F.count_distinct("step")).first()
+    counts = F.count_distinct("symbol"), F.count_distinct("step"), F.count("*")
+    symbols, steps, total = points.agg(*counts).first()
+    cells = steps if dense else total // max(symbols, 1)
     cores = points.sparkSession.sparkContext.defaultParallelism
-    block_symbols = max(1, min(MAX_BLOCK_SYMBOLS, MAX_BLOCK_CELLS // max(steps, 1)))
+    block_symbols = max(1, min(MAX_BLOCK_SYMBOLS, MAX_BLOCK_CELLS // max(cells, 1)))
     blocks = max(math.ceil(symbols / block_symbols), math.isqrt(2 * cores))
 
     def compare_tile(key, series):
@@ -66,7 +86,5 @@ def compare_series(
 
 def _block(series: pd.DataFrame, steps: np.ndarray) -> Block:
     series = series.sort_values("symbol")
-    values = np.full((len(series), len(steps)), np.nan)
-    for row, own_steps, own_values in zip(values, series["steps"], series["values"]):
-        row[np.searchsorted(steps, own_steps)] = own_values
-    return Block(series["symbol"].to_numpy(), values)
+    places = [np.searchsorted(steps, own) for own in series["steps"]]
+    return Block(series["symbol"].to_numpy(), places, list(series["values"]), len(steps))

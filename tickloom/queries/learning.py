@@ -138,6 +138,8 @@ def score_unusual_trading(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.score_unusual_trading(read_table(spark, data_dir, "trades"))
 
 
-def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def volatility_regimes(
+    spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM
+) -> DataFrame:
     """Each symbol's minutes labelled calm or turbulent, with a price threshold to match."""
-    return regimes.volatility_regimes(read_table(spark, data_dir, "trades"))
+    return regimes.volatility_regimes(read_table(spark, data_dir, "trades"), test_from)
