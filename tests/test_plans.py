@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -21,7 +22,7 @@ from tickloom.plans.running import (
     running,
     with_neighbours,
 )
-from tickloom.plans.scratch import materialize
+from tickloom.plans.scratch import materialize, release, supersede
 from tickloom.plans.selection import exact_percentile
 from tickloom.plans.slicing import groups_fit_tasks, slice_hot_keys
 from tickloom.plans.sliding import Oldest, look_back, trailing
@@ -176,3 +177,13 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(shared.removeprefix("file:") in path for path in files)
+
+
+def test_a_loop_frees_its_earlier_steps_and_nothing_else(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    source = spark.read.parquet(str(tmp_path / "input"))
+    first = supersede(source, source)
+    files = [Path(name.removeprefix("file:")) for name in first.inputFiles()]
+    second = supersede(first, first)
+    release(first, second.where("id > 0"))
+    assert not any(file.exists() for file in files) and source.count() == second.count() == 3
