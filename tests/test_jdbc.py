@@ -4,8 +4,11 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from tests.builders import table, trade
 from tests.compare import rows_of
+from tickloom.cli import main
 from tickloom.operators.intraday import dated
 from tickloom.sources.jdbc import append_jdbc_table, read_jdbc_table
+from tickloom.sources.loads import Load
+from tickloom.sources.warehouse import Warehouse
 
 URL = "jdbc:postgresql://db.example/market"
 
@@ -32,3 +35,21 @@ def test_an_append_sends_only_the_declared_columns(spark, monkeypatch):
     )
     append_jdbc_table(dated(stored), URL, "trades")
     assert requests == [(stored.columns, URL, "trades", "append", {})]
+
+
+def test_a_second_copy_to_the_database_sends_nothing(spark, tmp_path, monkeypatch):
+    sent, trades = [], Warehouse(spark, tmp_path).trades
+
+    def answer(reader, url, name, *split, properties):
+        held = table(spark, "trades", [])
+        return held if split else held.selectExpr("min(id)", "max(id)")
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", answer)
+    monkeypatch.setattr(
+        DataFrameWriter, "jdbc", lambda writer, *_: sent.extend(rows_of(writer._df))
+    )
+    trades.create()
+    trades.append(table(spark, "trades", [trade(1, 0)]), Load("history"))
+    for _ in range(2):
+        main(["copy-to-database", f"--warehouse={tmp_path}", f"--url={URL}"])
+        assert sent == [trade(1, 0)]

@@ -10,6 +10,7 @@ from tests.builders import at, table, trade
 from tickloom.operators.summaries import volume_per_minute
 from tickloom.queries import alerts, audits, ingest, market, summaries
 from tickloom.sources.loads import Load
+from tickloom.sources.topics import TICK_ORDER, with_offsets
 from tickloom.sources.warehouse import Warehouse
 
 
@@ -49,7 +50,24 @@ def test_trade_by_trade_queries_shuffle_and_sort_once_inside_the_jvm(plan_of, qu
     "query", [ingest.watched_ticks, ingest.alertable_messages, audits.reconcile_topic_with_table]
 )
 def test_filters_do_not_parse_the_json_again(plan_of, query):
-    assert plan_of(query).count("from_json(ArrayType") == 1
+    parses = re.findall(r"from_json\(ArrayType.*", plan_of(query))
+    is_second_try = ["AS _retried" in parse for parse in parses]
+    assert is_second_try == [False, True] and "".join(parses).count("from_json(") == 2
+
+
+def test_the_threshold_sweep_reads_and_sorts_the_trades_once(plan_of):
+    plan = plan_of(alerts.alert_threshold_sweep)
+    assert (plan.count("trades.parquet"), operators(plan).count("Sort")) == (1, 1)
+
+
+def test_order_flow_reads_the_trades_at_most_twice(plan_of, any_slicing):
+    assert plan_of(market.order_flow_imbalance).count("trades.parquet") in (1, 2)
+
+
+def test_the_producer_does_not_shuffle_ticks(spark, data_root):
+    ticks = ingest.flatten_feed_frames(spark, str(data_root / "sf0.001"))
+    placed, end = with_offsets(ticks, TICK_ORDER, 100)
+    assert "Exchange" not in operators(explained(placed)) and end == 100 + ticks.count()
 
 
 def test_summaries_read_only_their_columns_and_aggregate_before_shuffling(plan_of):

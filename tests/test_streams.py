@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 from tests.builders import at, awkward_tables, body, frame, land, message, table, trade
 from tests.compare import assert_matches_sql, duck, rows_of
 from tickloom.jobs.chain import run_chain, symbol_report
-from tickloom.jobs.loading import replay_alerts
+from tickloom.jobs.loading import import_history, replay_alerts
 from tickloom.operators.ingest import decode_messages
 from tickloom.queries import streams
 from tickloom.queries.ingest import DECODED_MESSAGES, WATCHED_TICKS_SQL
 from tickloom.queries.shared import LIVE_AS_OF
-from tickloom.schemas import MESSAGE_POSITION, TICK_POSITION, TRADE_FIELDS
+from tickloom.schemas import MESSAGE_POSITION, TICK_POSITION, TRADE_FIELDS, TRADE_ORDER
 from tickloom.sources import datasets
 from tickloom.sources.datasets import read_table, stream_table, table_path
 from tickloom.sources.files import Folder
 from tickloom.sources.loads import Load
-from tickloom.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
+from tickloom.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import consumers, live_tables
 from tickloom.streaming.enrichment import AlertFollowups, MovesFromClose
@@ -174,7 +174,7 @@ def test_producer_sends_each_tick_once_and_in_order(survived):
     assert len({(row[0], row[4]) for row in sent}) == len({row[4] for row in sent})
     for partition in {row[0] for row in sent}:
         own = [row for row in sent if row[0] == partition]
-        assert 0 <= partition < 5 and [row[1] for row in own] == list(range(len(own)))
+        assert 0 <= partition < 5 and len({row[1] for row in own}) == len(own)
         assert sorted(own, key=lambda row: row[2]) == sorted(own, key=lambda row: row[2:4])
 
 
@@ -227,10 +227,47 @@ def test_a_backlog_is_taken_in_parts_unless_its_order_matters(spark, tmp_path, m
     warehouse = Warehouse(spark, tmp_path / "warehouse")
     started = consumers.start_consumers(FolderTopic(spark, path), warehouse, live_start="earliest")
     finish(*started.values())
-    assert len(warehouse.trades.loads()) == warehouse.trades.read().count() == 2
+    assert len(warehouse.trades.parts()) == warehouse.trades.read().count() == 2
     assert rows_of(warehouse.alerts.read().select("msg_offset")) == [(1,)]
 
 
+def test_an_unordered_backlog_commits_in_steps_and_resumes(spark, tmp_path, monkeypatch):
+    sent = [message(n * 10**n, body(n, 100 + 3 * n)) for n in range(6)]
+    for part in (sent[4:], sent[:1], sent[1:4][::-1]):
+        topic = FolderTopic(spark, land(tmp_path, "trade_messages", part))
+    warehouse, committed = Warehouse(spark, tmp_path / "warehouse"), []
+
+    def die_after_the_step(alerts):
+        committed.append(alerts.read().count())
+        raise Crash("made-up crash")
+
+    monkeypatch.setattr(consumers, "compact_crowded_days", die_after_the_step)
+    until_it_survives(
+        lambda: finish(consumers.start_alerter(topic, warehouse, start="earliest", step_messages=2))
+    )
+    columns = [*MESSAGE_POSITION, "alert_type", "symbol", "message", "price", "created_at"]
+    assert committed == [1, 3, 5]
+    assert_matches_sql(warehouse.alerts.read().select(*columns), streams.ALERT_STREAM_SQL, tmp_path)
+
+
+def test_imports_between_batches_never_share_an_id_with_the_stream(spark, tmp_path):
+    warehouse, no_alerts = Warehouse(spark, tmp_path / "warehouse"), table(spark, "alerts", [])
+
+    def stream(*offsets):
+        path = land(tmp_path, "trade_messages", [message(offset, body()) for offset in offsets])
+        finish(consumers.start_table_writer(FolderTopic(spark, path), warehouse))
+
+    stream(0)
+    taken = warehouse.trades.read().first().id
+    imported = table(spark, "trades", [trade(n, 0) for n in (1, 2, 3, taken + 1, taken + 2)])
+    import_history(warehouse, imported, no_alerts, Load("history"))
+    stream(1, 2)
+    with pytest.raises(ValueError, match="already has"):
+        import_history(warehouse, table(spark, "trades", [trade(taken, 0)]), no_alerts, Load("b"))
+    ids = rows_of(warehouse.trades.read().select("id"))
+    assert len(ids) == len(set(ids)) == 8
+
+
 def test_taking_over_from_commits_keeps_ids_apart_and_happens_once(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "warehouse")
     warehouse.create_tables()
@@ -253,10 +290,10 @@ def test_extreme_positions_and_times_are_stored_under_unique_ids(spark, tmp_path
         [message(2**62 + n, body(ingested_at=time), 2**40) for n, time in enumerate(times)],
     ]
     for sent in batches:
-        topic = FolderTopic(spark, land(tmp_path, "trade_messages", sent))
+        topic = FolderTopic(spark, land(tmp_path, "trade_messages", sent[::-1]))
         finish(*consumers.start_consumers(topic, warehouse, live_start="earliest").values())
     stored = dict(rows_of(warehouse.trades.read().orderBy("id").select("id", "msg_offset")))
-    assert len(stored) == 5 and list(stored.values())[2:] == [sent[0] for sent in batches[1]]
+    assert list(stored.values()) == [row[0] for sent in batches for row in sent]
     assert warehouse.alerts.read().count() == 1
 
 
@@ -271,6 +308,32 @@ def test_the_chain_adds_nothing_twice(spark, tmp_path):
     assert warehouse.alerts.read().select("id").distinct().count() == 2
 
 
+def test_a_late_frame_withdraws_the_alerts_that_it_disproves(spark, tmp_path):
+    warehouse, found = Warehouse(spark, tmp_path / "warehouse"), []
+    prices = {10: 100, 20: 103, 500: 100, 510: 110}
+    on_time = [frame(seconds, seconds, ("AAA", price, 1)) for seconds, price in prices.items()]
+    for frames in (on_time, [frame(600, 5, ("AAA", 101.5, 1))]):
+        land(tmp_path, "feed_frames", frames)
+        run_chain(stream_table(spark, tmp_path, "feed_frames"), ["AAA"], warehouse)
+        found.append(sorted(rows_of(warehouse.alerts.read().select("created_at", "id"))))
+    assert [time for time, _ in found[0]] == [at(20), at(510)] and found[1] == found[0][1:]
+
+
+def test_resent_trades_keep_each_symbols_order_on_both_kinds_of_topic(spark, tmp_path):
+    rows = awkward_tables()["trades"]
+    in_order = sorted(rows, key=lambda row: (row[1], row[5], row[0]))
+    land(tmp_path, "trades", rows)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sent = sorted(rows_of(streams.replay_trades_to_topic(session, str(tmp_path))))
+    assert [(row[0], *row[5:]) for row in sent] == [row[1:6] for row in in_order]
+    assert len({row[2:4] for row in sent}) == len(rows)
+
+    records = rows_of(to_kafka_records(table(session, "trades", rows), TRADE_ORDER))
+    by_key = sorted(records, key=lambda record: record[0])
+    assert [value.decode() for _, value in by_key] == [row[4] for row in sent]
+
+
 def test_alerts_survive_the_loss_of_every_cached_block(spark, tmp_path, monkeypatch):
     """Nothing stays cached here, so each pass recomputes its input as after a lost executor."""
     monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows: rows)

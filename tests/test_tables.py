@@ -1,6 +1,7 @@
 """Written tables: loads count once, failures leave no trace, and rewrites change no row."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -9,12 +10,19 @@ from pyspark.sql import functions as F
 
 from tests.builders import alert, at, frame, table, trade
 from tests.compare import assert_same_rows, rows_of
-from tickloom.jobs.compaction import compact
+from tickloom.jobs import compaction
+from tickloom.jobs.compaction import compact, compact_crowded_days
 from tickloom.jobs.incremental import MinuteBarTable, SymbolSummaryTable, stored_before_today
 from tickloom.jobs.loading import backfill_from_frames, import_history, replay_alerts
 from tickloom.jobs.publishing import ApiExport, Dashboard
+from tickloom.jobs.restating import Restatement
+from tickloom.jobs.serving import Serving
+from tickloom.jobs.syncing import FolderDatabase, sync_tables
+from tickloom.operators.alert_rules import AlertRules
+from tickloom.sources import snapshots
+from tickloom.sources.files import Folder
 from tickloom.sources.loads import Load
-from tickloom.sources.snapshots import SnapshotTable
+from tickloom.sources.snapshots import RETAIN_SECONDS, SnapshotTable, Versions
 from tickloom.sources.warehouse import AppendTable, Warehouse
 
 DAY = 86_400
@@ -47,6 +55,9 @@ def test_loads_add_up_count_once_and_are_found_by_a_new_catalog(spark, warehouse
     assert spark.table(f"{warehouse.database}.trades").count() == 2
     reopened = Warehouse(spark, warehouse.folder.path, f"{warehouse.database}_again")
     assert_same_rows(stored_trades(reopened), [trade(1, 0), trade(2, 0)])
+    assert not spark.catalog.tableExists(reopened.trades.name)
+    reopened.create_tables()
+    assert spark.table(reopened.trades.name).count() == 2
 
 
 def test_a_failed_load_leaves_nothing_and_can_be_repeated(spark, warehouse):
@@ -59,9 +70,30 @@ def test_a_failed_load_leaves_nothing_and_can_be_repeated(spark, warehouse):
     assert len(stored_trades(warehouse)) == 16
 
 
-def test_load_names_cannot_leave_the_table():
-    with pytest.raises(ValueError):
-        Load("../elsewhere")
+def test_load_names_cannot_leave_the_table(spark, warehouse, tmp_path):
+    warehouse.trades.append(table(spark, "trades", [trade(1, 0)]), Load("../elsewhere"))
+    assert stored_trades(warehouse) == [trade(1, 0)] and not list(tmp_path.rglob("*elsewhere*"))
+
+
+def test_writers_commit_side_by_side(spark, warehouse):
+    def commit_loads(source):
+        own = Warehouse(spark, warehouse.folder.path).trades
+        for number in range(8):
+            own.commit([], Load(source, number))
+
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(commit_loads, "abc"))
+    note = warehouse.trades.note()
+    assert (note["number"], note["loads"]) == (24, dict.fromkeys("abc", 7))
+
+
+def test_opening_a_table_does_not_list_its_history(spark, tmp_path, monkeypatch):
+    writer, listed, names = Versions(Folder(spark, tmp_path)), [], Folder.names
+    for number in range(30):
+        writer.add(lambda *_: {}, Load("stream", number))
+    monkeypatch.setattr(Folder, "names", lambda *args: listed.extend(names(*args)) or names(*args))
+    assert Versions(Folder(spark, tmp_path)).current()["loads"] == {"stream": 29}
+    assert len(listed) == 1
 
 
 def test_replayed_alerts_have_ordered_ids_and_are_not_repeated(spark, warehouse):
@@ -72,6 +104,20 @@ def test_replayed_alerts_have_ordered_ids_and_are_not_repeated(spark, warehouse)
         assert rows_of(in_order) == [(4, "price_spike"), (4, "volume_spike")]
 
 
+def test_a_replay_adds_the_other_rules_alert_to_a_trade(spark, warehouse):
+    trades = table(spark, "trades", [trade(n, n) for n in range(4)] + [trade(4, 4, 105, 40)])
+    replay_alerts(warehouse, trades)
+    replay_alerts(warehouse, trades, AlertRules(volume_multiple=3))
+    found = rows_of(warehouse.alerts.read().select("trade_id", "alert_type"))
+    assert sorted(found) == [(4, "price_spike"), (4, "volume_spike")]
+
+
+def test_a_replay_of_a_time_range_sees_the_window_before_it(spark, warehouse):
+    trades = table(spark, "trades", [trade(n, n * 60, 100 + 5 * n) for n in range(5)])
+    replay_alerts(warehouse, trades, since=at(120), until=at(240))
+    assert sorted(rows_of(warehouse.alerts.read().select("trade_id"))) == [(2,), (3,)]
+
+
 def test_backfill_keeps_real_repeats_and_adds_nothing_the_second_time(spark, warehouse):
     old = [trade(1, 0), trade(2, 1), trade(3, DAY)]
     warehouse.trades.append(table(spark, "trades", old), Load("old"))
@@ -88,7 +134,8 @@ def test_backfill_keeps_real_repeats_and_adds_nothing_the_second_time(spark, war
 def test_compaction_leaves_few_sorted_files_and_the_same_rows(spark, warehouse):
     rows = append_in_small_loads(warehouse)
     assert len(warehouse.trades.read().inputFiles()) >= 6
-    assert compact(warehouse.trades) == warehouse.trades.replaced_loads() == ["a-0", "a-1", "a-2"]
+    small = warehouse.trades.parts()
+    assert sorted(compact(warehouse.trades)) == small
     assert compact(warehouse.trades) == []
     assert len(warehouse.trades.read().inputFiles()) <= 3
     by_file = rows_of(warehouse.trades.read().select(F.input_file_name(), "symbol", "ingested_at"))
@@ -100,31 +147,49 @@ def test_compaction_leaves_few_sorted_files_and_the_same_rows(spark, warehouse):
     assert_same_rows(stored_trades(warehouse), [*rows, trade(99, 0)])
 
 
+def test_repeated_compaction_merges_its_own_output(spark, warehouse):
+    for number in range(3):
+        warehouse.trades.append(table(spark, "trades", [trade(number, 0)]), Load("a", number))
+        compact(warehouse.trades)
+    assert len(spark.table(warehouse.trades.name).inputFiles()) == 1
+    assert_same_rows(stored_trades(warehouse), [trade(number, 0) for number in range(3)])
+
+
+def test_a_stream_keeps_few_parts_and_readers_their_position(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(compaction, "CROWDED_PARTS", 3)
+    position = None
+    for number in range(5):
+        warehouse.trades.append(table(spark, "trades", [trade(number, 0)]), Load("a", number))
+        compact_crowded_days(warehouse.trades)
+        added, position = warehouse.trades.added_since(position)
+        assert rows_of(added.select("id")) == [(number,)] and len(warehouse.trades.parts()) < 3
+
+
 def test_compaction_that_would_lose_a_row_gives_up_nothing(warehouse, monkeypatch):
-    rows, write_load = append_in_small_loads(warehouse), AppendTable.write_load
-    monkeypatch.setattr(
-        AppendTable,
-        "write_load",
-        lambda self, new, *rest: write_load(self, new.where("id > 0"), *rest),
-    )
+    rows, write = append_in_small_loads(warehouse), AppendTable.write
+    parts = warehouse.trades.parts()
+    monkeypatch.setattr(AppendTable, "write", lambda self, new: write(self, new.where("id > 0")))
     with pytest.raises(RuntimeError, match="differ"):
         compact(warehouse.trades)
-    assert not warehouse.trades.replaced_loads()
+    assert warehouse.trades.parts() == parts
     assert_same_rows(stored_trades(warehouse), rows)
 
 
-def test_compaction_stopped_before_the_catalog_knows_repeats_nothing(warehouse, monkeypatch):
-    rows, write_load = append_in_small_loads(warehouse), AppendTable.write_load
+def test_compaction_stopped_before_the_catalog_knows_repeats_nothing(spark, warehouse, monkeypatch):
+    rows, add = append_in_small_loads(warehouse), Versions.add
 
-    def write_and_die(*args):
-        write_load(*args)
+    def commit_and_die(*args):
+        add(*args)
         raise KeyboardInterrupt
 
-    monkeypatch.setattr(AppendTable, "write_load", write_and_die)
-    with pytest.raises(KeyboardInterrupt):
-        compact(warehouse.trades)
+    monkeypatch.setattr(Versions, "add", commit_and_die)
+    for _ in ("first day", "second day"):
+        with pytest.raises(KeyboardInterrupt):
+            compact(warehouse.trades)
     assert compact(warehouse.trades) == []
     assert_same_rows(stored_trades(warehouse), rows)
+    warehouse.trades.create()
+    assert len(spark.table(warehouse.trades.name).inputFiles()) == 2
 
 
 def test_a_late_trade_revises_its_bar_and_no_day_is_merged_twice(spark, tmp_path):
@@ -148,16 +213,21 @@ def test_an_unfinished_day_is_held_back(spark):
     assert rows_of(stored_before_today(trades, at(DAY + 60)).select("id")) == [(1,)]
 
 
-def test_a_writer_tidies_up_only_the_versions_that_it_made(spark, tmp_path):
+def test_a_writer_tidies_up_only_its_own_versions_and_only_when_they_are_old(
+    spark, tmp_path, monkeypatch
+):
     SnapshotTable(spark, tmp_path).replace(spark.range(1))
-    snapshots = SnapshotTable(spark, tmp_path)
-    for size in range(2, 15):
-        snapshots.replace(spark.range(size, numPartitions=1))
-    holding_data = [
-        int(path.parent.name[-2:]) for path in sorted(tmp_path.glob("version-*/part=*"))
-    ]
-    assert holding_data == [1, *range(4, 15)]
-    assert snapshots.read().count() == 14
+    writer, now = SnapshotTable(spark, tmp_path), snapshots.monotonic
+    writer.replace(spark.range(2))
+    reader = writer.read()
+    for size in range(3, 23):
+        writer.replace(spark.range(size, numPartitions=1))
+    assert reader.count() == 2
+
+    monkeypatch.setattr(snapshots, "monotonic", lambda: now() + RETAIN_SECONDS)
+    writer.replace(spark.range(23))
+    assert [int(path.name[-2:]) for path in sorted(tmp_path.glob("version-*"))] == [1, 22, 23]
+    assert writer.read().count() == 23
 
 
 def test_a_refresh_replaces_the_last_one(spark, tmp_path):
@@ -181,3 +251,55 @@ def test_a_refresh_replaces_the_last_one(spark, tmp_path):
         "volume": 0,
         "ingested_at": "2024-01-02T15:00:00.000001+00:00",
     }
+
+
+def test_serving_from_new_rows_equals_a_refresh_from_all(spark, warehouse, tmp_path):
+    loads = [
+        [trade(1, 10, 100, 1), trade(2, 40, 101, 2), trade(3, 70, 7, 4, "B")],
+        [trade(4, 35, 99, 8, stored=DAY), trade(5, 1_825, 8, 16, "B")],
+        [],
+    ]
+    for number, (rows, seconds) in enumerate(zip(loads, [100, 1_830, 1_805])):
+        alerts = table(spark, "alerts", [alert(number, seconds)])
+        import_history(warehouse, table(spark, "trades", rows), alerts, Load("a", number))
+        serving = Serving(spark, tmp_path / "serving")
+        serving.refresh(warehouse.trades, warehouse.alerts, at(seconds))
+        minutes = serving.export.read("volume_per_minute").select("volume")
+        assert sorted(
+            volume for (volume,) in rows_of(minutes)
+        ) == [[3, 4], [4, 10, 16], [4, 11, 16]][number]
+    whole = Dashboard(spark, tmp_path / "whole")
+    whole.refresh(warehouse.trades.read(), warehouse.alerts.read(), at(1_805))
+    assert_same_rows(rows_of(serving.dashboard.read()), rows_of(whole.read()))
+
+
+def test_a_sync_stopped_after_its_write_repeats_nothing(spark, warehouse, tmp_path, monkeypatch):
+    target, send = FolderDatabase(spark, str(tmp_path / "database")), FolderDatabase.append
+
+    def store_and_sync(*ids):
+        rows = table(spark, "trades", [trade(number, 0) for number in ids])
+        warehouse.trades.append(rows, warehouse.trades.next_load("a"))
+        sync_tables({"trades": warehouse.trades}, target, Folder(spark, tmp_path / "progress"))
+
+    def send_and_die(*args):
+        send(*args)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(FolderDatabase, "append", send_and_die)
+        store_and_sync(5, 9)
+    store_and_sync(7)
+    assert sorted(rows_of(target.read("trades").select("id"))) == [(5,), (7,), (9,)]
+
+
+def test_a_restatement_withdraws_the_alerts_of_removed_trades(spark, tmp_path):
+    rows = [trade(n, n, 1_000 if n == 0 else 100) for n in range(5)]
+    rows += [trade(5, 5, 103), trade(6, 5, 103, stored=60), trade(7, 0, 0, symbol="ZERO")]
+    restatement = Restatement(spark, tmp_path)
+    restatement.rebuild(table(spark, "trades", rows))
+    removed = rows_of(restatement.read("quarantine").select("id", "reason"))
+    assert sorted(removed) == [(0, "outlier"), (6, "replayed"), (7, "not_positive")]
+    assert sorted(rows_of(restatement.report())) == [
+        ("AAA", 5, 1, 1, 100.6, 100, 103, 1, 5, 0, 1),
+        ("ZERO", 0, 0, 1, None, None, None, 0, 0, 0, 0),
+    ]

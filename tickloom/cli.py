@@ -1,6 +1,7 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import hashlib
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -10,20 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs import chain, compaction, loading
 from tickloom.jobs.incremental import MinuteBarTable, SymbolSummaryTable, stored_before_today
-from tickloom.jobs.publishing import ApiExport, Dashboard
+from tickloom.jobs.restating import Restatement
+from tickloom.jobs.serving import Serving
+from tickloom.jobs.syncing import FolderDatabase, JdbcDatabase, sync_tables
 from tickloom.operators.alert_rules import DEFAULT_RULES, AlertRules
 from tickloom.operators.ingest import trade_tape
 from tickloom.operators.summaries import run_sql
 from tickloom.queries.catalog import all_queries
 from tickloom.session import build_session
 from tickloom.sources.datasets import read_table, stream_table
-from tickloom.sources.jdbc import append_jdbc_table, read_jdbc_table
+from tickloom.sources.files import Folder
+from tickloom.sources.jdbc import read_jdbc_table
 from tickloom.sources.loads import Load
 from tickloom.sources.topics import PARTITIONS, FolderTopic, KafkaTopic, Topic
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import consumers, live_tables
 from tickloom.streaming.enrichment import AlertFollowups, MovesFromClose
-from tickloom.streaming.producer import PRODUCER, start_producer
+from tickloom.streaming.producer import PRODUCER, resend_trades, start_producer
 from tickloom.streaming.runner import finish, start_sink
 from tickloom.streaming.silences import QuietSymbols
 
@@ -42,13 +46,15 @@ ARGUMENTS = {
     "tables": {"choices": sorted(LIVE_TABLES), "nargs": "+"},
     "--data": {"required": True, "help": "folder that holds the input tables"},
     "--source": {"required": True, "help": "a data folder, or a jdbc: address"},
-    "--url": {"required": True, "help": "a jdbc: address"},
+    "--url": {"required": True, "help": "a jdbc: address, or a folder that stands in for one"},
     "--load": {"required": True, "help": "name of this load; one that is known is skipped"},
     "--warehouse": {"required": True, "help": "folder of the kept tables and checkpoints"},
     "--topic": {"required": True, "help": "a folder, or kafka://host:port/name?option=value"},
     "--every": {"help": 'keep running at this interval, e.g. "5 seconds"; else catch up and end'},
     "--out": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the time to take as now"},
+    "--since": {"type": datetime.fromisoformat, "help": "leave out what is older than this"},
+    "--until": {"type": datetime.fromisoformat, "help": "leave out this time and what is later"},
     "--only": {"choices": consumers.CONSUMERS, "nargs": "+", "default": consumers.CONSUMERS},
     "--live-start": {"choices": ["earliest", "latest"], "default": "latest"},
     "--consumer": {"default": "c1", "help": "name shown on each line; it has its own position"},
@@ -149,7 +155,7 @@ def _tape(spark: SparkSession, args: Namespace) -> None:
 @command("chain", "--data", "--warehouse", *RULES)
 def _chain(spark: SparkSession, args: Namespace) -> None:
     """Take new frames through topic, trades table and alert rules in one run."""
-    frames = stream_table(spark, args.data, "feed_frames", whole=True)
+    frames = stream_table(spark, args.data, "feed_frames")
     watchlist = read_table(spark, args.data, "subscriptions")
     chain.run_chain(frames, watchlist, Warehouse(spark, args.warehouse), _rules(args))
 
@@ -164,10 +170,26 @@ def _import(spark: SparkSession, args: Namespace) -> None:
 
 @command("copy-to-database", "--warehouse", "--url")
 def _copy_to_database(spark: SparkSession, args: Namespace) -> None:
-    """Append all of the warehouse's trades and alerts to a database's tables."""
+    """Send a database the trades and alerts that it has not been sent yet."""
+    warehouse = Warehouse(spark, args.warehouse)
+    target = (JdbcDatabase if args.url.startswith("jdbc:") else FolderDatabase)(spark, args.url)
+    progress = warehouse.checkpoint(f"sync-{hashlib.sha256(args.url.encode()).hexdigest()[:16]}")
+    tables = {"trades": warehouse.trades, "alerts": warehouse.alerts}
+    sync_tables(tables, target, Folder(spark, progress))
+
+
+@command("resend", "--warehouse", "--topic", "--load")
+def _resend(spark: SparkSession, args: Namespace) -> None:
+    """Put the stored trades back on a topic, each symbol's in order."""
+    trades = Warehouse(spark, args.warehouse).trades.read()
+    resend_trades(trades, _topic(spark, args), Load(args.load))
+
+
+@command("restate", "--warehouse", *RULES)
+def _restate(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the history without repeats and bad prints, under restated in the warehouse."""
     warehouse = Warehouse(spark, args.warehouse)
-    append_jdbc_table(warehouse.trades.read(), args.url, "trades")
-    append_jdbc_table(warehouse.alerts.read(), args.url, "alerts")
+    Restatement(spark, warehouse.path("restated")).rebuild(warehouse.trades.read(), _rules(args))
 
 
 @command("backfill", "--data", "--warehouse")
@@ -177,11 +199,11 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     loading.backfill_from_frames(Warehouse(spark, args.warehouse), frames)
 
 
-@command("replay", "--warehouse", *RULES)
+@command("replay", "--warehouse", "--since", "--until", *RULES)
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Apply the alert rules to the stored trades and append what fires."""
     warehouse = Warehouse(spark, args.warehouse)
-    loading.replay_alerts(warehouse, warehouse.trades.read(), _rules(args))
+    loading.replay_alerts(warehouse, warehouse.trades.read(), _rules(args), args.since, args.until)
 
 
 @command("merge-days", "--warehouse", "--as-of")
@@ -195,20 +217,19 @@ def _merge_days(spark: SparkSession, args: Namespace) -> None:
 
 @command("publish", "--warehouse", "--as-of")
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Refresh the dashboard's panels and the API's JSON export."""
+    """Refresh the dashboard's panels and the API's JSON export from the rows added since."""
     warehouse = Warehouse(spark, args.warehouse)
-    trades, alerts = warehouse.trades.read(), warehouse.alerts.read()
-    Dashboard(spark, warehouse.path("dashboard")).refresh(trades, alerts, args.as_of)
-    ApiExport(spark, warehouse.path("api")).refresh(trades, args.as_of)
+    Serving(spark, args.warehouse).refresh(warehouse.trades, warehouse.alerts, args.as_of)
 
 
 @command("compact", "--warehouse")
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Compact the warehouse's tables, and print the folders that are no longer needed."""
     warehouse = Warehouse(spark, args.warehouse)
+    warehouse.create_tables()
     for table in (warehouse.trades, warehouse.alerts, warehouse.quarantine):
-        for name in compaction.compact(table):
-            print(table.load_folder(name).path)
+        for part in compaction.compact(table):
+            print(table.path_of(part))
 
 
 def main(argv: Sequence[str] | None = None) -> None:

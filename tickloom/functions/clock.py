@@ -68,6 +68,17 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(bucket_no(time, DAY).cast("int"))
 
 
+def time_span(rows: DataFrame, time: str) -> tuple[int, int] | None:
+    """The earliest and the latest time in epoch microseconds, if there are rows."""
+    first, last = rows.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
+    return None if first is None else (first, last)
+
+
+def is_between(time: str, first: int, last: int) -> Column:
+    """Whether ``time`` lies from ``first`` to ``last`` epoch microseconds, as a scan filter."""
+    return F.col(time).between(*(F.timestamp_micros(F.lit(end)) for end in (first, last)))
+
+
 def is_open(time: Column | str) -> Column:
     """Whether ``time`` lies within market hours, following daylight saving."""
     weekday = F.weekday(_exchange_date(time)) < 5

@@ -65,7 +65,8 @@ def stored_before_today(trades: DataFrame, as_of: datetime | None = None) -> Dat
 def _merge_loads(table: SnapshotTable, trades: DataFrame, keys: list[Column], unused: str) -> None:
     """Tally all new loads in one pass over the trades, then merge them one at a time."""
     names = trades.select(*keys).columns
-    for first, last in _stretches(sorted(map(date.fromisoformat, table.sources()))):
+    merged_days = sorted(map(date.fromisoformat, table.versions.current()["loads"]))
+    for first, last in _stretches(merged_days):
         stored_at = F.col("stored_at")
         merged = (stored_at >= instant(first)) & (stored_at < instant(last + _ONE_DAY))
         trades = trades.where(~merged)

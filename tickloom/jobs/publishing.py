@@ -3,14 +3,14 @@
 Each run is published as a new version, so a reader sees the last run or this one, never a mix.
 """
 
-from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, NumericType, StructType, TimestampType
 
+from tickloom.functions.columns import stacked
 from tickloom.functions.json_fields import OUTPUT_OPTIONS
 from tickloom.operators import summaries
 from tickloom.plans.running import numbered
@@ -39,6 +39,18 @@ _SHARED_NAMES = {
 }
 
 
+@dataclass(frozen=True)
+class ServedRows:
+    """What is published: symbol ``tallies``, and rows that cover the lookback and the newest."""
+
+    tallies: DataFrame
+    lookback: DataFrame
+    trades: DataFrame
+    alerts: DataFrame | None
+    as_of: datetime | None
+    minutes: int = summaries.LOOKBACK_MINUTES
+
+
 class Dashboard:
     """The six panels, as one table with a row number per panel."""
 
@@ -46,20 +58,25 @@ class Dashboard:
         self.table = SnapshotTable(spark, path)
 
     def refresh(self, trades: DataFrame, alerts: DataFrame, as_of: datetime | None = None) -> None:
-        """Compute all panels and put them in the place of the last refresh."""
-        lows_first = F.col("variable") == "high"
+        """Compute all panels from whole tables. `Serving` does so from new rows alone."""
         with cached(summaries.symbol_tallies(trades)) as tallies:
-            panels = [
-                _panel("latest_prices", summaries.latest_prices(tallies), F.lit(0)),
-                _panel("vwap_rounded", summaries.vwap_rounded(tallies), F.lit(0)),
-                _panel("price_range_long", summaries.price_range_long(tallies), lows_first),
-                _panel("volume_series", summaries.volume_series(trades, as_of), F.col("minute")),
-                _panel("recent_alerts", summaries.recent_alerts(alerts), F.col("row_no")),
-                _panel("recent_trades", summaries.recent_trades(trades), F.col("row_no")),
-            ]
-            with cached(_stacked(panels)) as unnumbered:
-                rows = numbered(unnumbered, ["panel"], ["rank", "symbol"], "row_no")
-                self.table.replace(rows.to(StructType.fromDDL(PANEL_ROWS)))
+            self.publish(ServedRows(tallies, trades, trades, alerts, as_of))
+
+    def publish(self, served: ServedRows) -> None:
+        """Put the panels in the place of the last ones."""
+        lows_first = F.col("variable") == "high"
+        series = summaries.volume_series(served.lookback, served.as_of, served.minutes)
+        panels = [
+            _panel("latest_prices", summaries.latest_prices(served.tallies), F.lit(0)),
+            _panel("vwap_rounded", summaries.vwap_rounded(served.tallies), F.lit(0)),
+            _panel("price_range_long", summaries.price_range_long(served.tallies), lows_first),
+            _panel("volume_series", series, F.col("minute")),
+            _panel("recent_alerts", summaries.recent_alerts(served.alerts), F.col("row_no")),
+            _panel("recent_trades", summaries.recent_trades(served.trades), F.col("row_no")),
+        ]
+        with cached(stacked(panels)) as unnumbered:
+            rows = numbered(unnumbered, ["panel"], ["rank", "symbol"], "row_no")
+            self.table.replace(rows.to(StructType.fromDDL(PANEL_ROWS)))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -72,27 +89,33 @@ class ApiExport:
         self.versions = Versions(Folder(spark, path))
 
     def refresh(self, trades: DataFrame, as_of: datetime | None = None) -> None:
-        """Export all endpoints in the place of the last export."""
-
-        def fill(staged: Folder, version: str) -> dict:
-            with cached(summaries.symbol_tallies(trades)) as tallies:
-                results = {
-                    "latest_prices": summaries.latest_prices(tallies),
-                    "vwap_by_symbol": summaries.vwap(tallies),
-                    "price_range": summaries.price_range(tallies),
-                    "volume_per_minute": summaries.volume_per_minute(trades, as_of),
-                }
-                records = _stacked(
-                    export_records(result, *_serving_order(endpoint, result))
-                    for endpoint, result in results.items()
-                )
-                in_order = records.orderBy("endpoint", "rank", "symbol").select("endpoint", "value")
-                in_order.write.mode("append").partitionBy("endpoint").text(staged.path)
+        """Export all endpoints from a whole table. `Serving` does so from new rows alone."""
+        with cached(summaries.symbol_tallies(trades)) as tallies:
+            self.publish(ServedRows(tallies, trades, trades, None, as_of))
+
+    def publish(self, served: ServedRows) -> None:
+        """Put the endpoints in the place of the last export."""
+        minutes = summaries.volume_per_minute(served.lookback, served.as_of, served.minutes)
+        results = {
+            "latest_prices": summaries.latest_prices(served.tallies),
+            "vwap_by_symbol": summaries.vwap(served.tallies),
+            "price_range": summaries.price_range(served.tallies),
+            "volume_per_minute": minutes,
+        }
+        records = stacked(
+            export_records(result, *_serving_order(endpoint, result))
+            for endpoint, result in results.items()
+        )
+
+        def fill(staged: Folder, _: dict) -> dict:
+            in_order = records.orderBy("endpoint", "rank", "symbol").select("endpoint", "value")
+            in_order.write.mode("append").partitionBy("endpoint").text(staged.path)
             for endpoint in ENDPOINTS:
                 (staged / f"endpoint={endpoint}").create()
-            return {"version": version, "exported_at": datetime.now(UTC).isoformat()}
+            return {"exported_at": datetime.now(UTC).isoformat()}
 
         self.versions.add(fill)
+        self.versions.tidy()
 
     def path(self, endpoint: str) -> str:
         """The folder of an endpoint's current export."""
@@ -106,7 +129,7 @@ class ApiExport:
 
     def read_figures(self) -> DataFrame:
         """Every number of every endpoint as a row, with its record's place in serving order."""
-        records = _stacked(_figures(endpoint, self.read(endpoint)) for endpoint in ENDPOINTS)
+        records = stacked(_figures(endpoint, self.read(endpoint)) for endpoint in ENDPOINTS)
         return (
             numbered(records, ["endpoint"], ["rank", "symbol"], "row_no")
             .select("*", F.explode("figures").alias("field", "amount"))
@@ -125,10 +148,6 @@ def export_records(result: DataFrame, *beside: Column) -> DataFrame:
     return result.select(*beside, F.to_json(F.struct(*fields), OUTPUT_OPTIONS).alias("value"))
 
 
-def _stacked(parts: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
-
-
 def _panel(name: str, rows: DataFrame, rank: Column) -> DataFrame:
     """A panel under the shared column names. Its rows are ordered by ``rank``, then symbol."""
     return (

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, bucket_start, instant, shifted, utc_date
 from tickloom.functions.money import average_price, rounded_average_price
-from tickloom.operators.tallies import tally
+from tickloom.operators.tallies import merge_tallies, tally
 
 LOOKBACK_MINUTES = 30
+RECENT_TRADES = 50
+RECENT_ALERTS = 20
 
 
 def symbol_tallies(trades: DataFrame) -> DataFrame:
@@ -103,14 +105,19 @@ def volume_series(
     )
 
 
-def recent_trades(trades: DataFrame, count: int = 50) -> DataFrame:
+def recent_trades(trades: DataFrame, count: int = RECENT_TRADES) -> DataFrame:
     """The newest trades across all symbols, numbered from the newest."""
-    return _newest(trades, "ingested_at", count, ["symbol", "price", "volume"])
+    return _numbered(trades, "ingested_at", count, ["symbol", "price", "volume"])
 
 
-def recent_alerts(alerts: DataFrame, count: int = 20) -> DataFrame:
+def recent_alerts(alerts: DataFrame, count: int = RECENT_ALERTS) -> DataFrame:
     """The newest alerts across all symbols, numbered from the newest."""
-    return _newest(alerts, "created_at", count, ["symbol", "alert_type", "message", "price"])
+    return _numbered(alerts, "created_at", count, ["symbol", "alert_type", "message", "price"])
+
+
+def newest(rows: DataFrame, time: str, count: int) -> DataFrame:
+    """The last ``count`` rows by ``time`` and then id. Each task keeps only its own top rows."""
+    return rows.orderBy(F.desc(time), F.desc("id")).limit(count)
 
 
 def run_sql(
@@ -123,13 +130,13 @@ def run_sql(
 
 
 def _minute_volumes(trades: DataFrame, as_of: datetime | None, minutes: int) -> DataFrame:
+    """From trades, or from rows that each stand for a ``trade_count`` of them."""
     minute = bucket_start("ingested_at", MINUTE).alias("minute")
-    tallies = tally(lookback(trades, as_of, minutes), "symbol", minute)
+    add_up = merge_tallies if "trade_count" in trades.columns else tally
+    tallies = add_up(lookback(trades, as_of, minutes), "symbol", minute)
     return tallies.select("symbol", "minute", "volume", "trade_count")
 
 
-def _newest(rows: DataFrame, time: str, count: int, columns: list[str]) -> DataFrame:
-    order = [F.desc(time), F.desc("id")]
-    # Each task keeps only its own top rows, so the window sees no more than ``count``.
-    row_no = F.row_number().over(Window.orderBy(*order)).alias("row_no")
-    return rows.orderBy(*order).limit(count).select(row_no, *columns, time)
+def _numbered(rows: DataFrame, time: str, count: int, columns: list[str]) -> DataFrame:
+    row_no = F.row_number().over(Window.orderBy(F.desc(time), F.desc("id"))).alias("row_no")
+    return newest(rows, time, count).select(row_no, *columns, time)

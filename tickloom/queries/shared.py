@@ -4,6 +4,12 @@ from datetime import UTC, date, datetime
 
 STORED_AS_OF = datetime(2024, 3, 12, 19, 55, 30, tzinfo=UTC)
 LIVE_AS_OF = datetime(2024, 3, 13, 19, 55, tzinfo=UTC)
+REFRESHES = (
+    datetime(2024, 3, 8, 21, tzinfo=UTC),
+    STORED_AS_OF,
+    datetime(2024, 3, 12, 19, 55, 35, tzinfo=UTC),
+    datetime(2024, 3, 12, 20, tzinfo=UTC),
+)
 SECOND_LOAD_FROM = datetime(2024, 3, 9, tzinfo=UTC)
 TEST_FROM = datetime(2024, 3, 12, tzinfo=UTC)
 NEWS_FIRST_DAY = date(2024, 3, 1)

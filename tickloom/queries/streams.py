@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.jobs.chain import run_chain, symbol_report
 from tickloom.operators.alert_rules import DEFAULT_RULES, AlertRules
 from tickloom.operators.ingest import decode_messages
+from tickloom.plans.running import numbered
 from tickloom.plans.scratch import scratch_folder
 from tickloom.queries.alerts import firings_sql, window_stats_sql
 from tickloom.queries.audits import COMMITTED_POSITIONS
@@ -23,13 +24,14 @@ from tickloom.queries.ingest import (
 )
 from tickloom.queries.shared import BAR_COLUMNS, LIVE_AS_OF, UTC_ALERTS, UTC_TRADES, VWAP
 from tickloom.queries.tables import accepted_ticks_sql, warehouse_with_trades
-from tickloom.schemas import MESSAGE_POSITION, TICK_POSITION, TRADE_FIELDS
+from tickloom.schemas import MESSAGE_POSITION, PRICE, TICK_POSITION, TRADE_FIELDS
 from tickloom.sources.datasets import read_table, stream_table, table_path
+from tickloom.sources.loads import Load
 from tickloom.sources.topics import FolderTopic
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import consumers, live_tables
 from tickloom.streaming.enrichment import AlertFollowups, MovesFromClose
-from tickloom.streaming.producer import start_producer
+from tickloom.streaming.producer import resend_trades, start_producer
 from tickloom.streaming.runner import finish
 from tickloom.streaming.silences import QuietSymbols
 
@@ -66,6 +68,23 @@ def publish_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def replay_trades_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the stored trades to a new topic, and return its messages numbered per symbol."""
+    topic = FolderTopic(spark, scratch_folder(spark, "resend"))
+    resend_trades(read_table(spark, data_dir, "trades"), topic, Load("history"))
+    messages = topic.read().withColumn("msg_key", F.col("msg_key").cast("string"))
+    return decode_messages(numbered(messages, ["msg_key"], ["msg_offset"], "send_no")).select(
+        "msg_key",
+        "send_no",
+        *MESSAGE_POSITION,
+        F.col("msg_value").cast("string"),
+        F.col("price").cast(PRICE),
+        F.col("volume").cast("int"),
+        "trade_ts",
+        "ingested_at",
+    )
+
+
 def store_trades_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the table writer into a new trades table, and return the stored trades."""
     warehouse = Warehouse(spark, scratch_folder(spark, "table-writer"))
@@ -152,7 +171,7 @@ GROUP BY ALL"""
 def feed_to_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from frames to alerts, and return the per-symbol report."""
     warehouse = Warehouse(spark, scratch_folder(spark, "chain"))
-    frames = stream_table(spark, data_dir, "feed_frames", whole=True)
+    frames = stream_table(spark, data_dir, "feed_frames")
     run_chain(frames, read_table(spark, data_dir, "subscriptions"), warehouse)
     return symbol_report(warehouse)
 

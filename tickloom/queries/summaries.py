@@ -1,14 +1,19 @@
 """The summaries that the API and the dashboard serve."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickloom.functions.columns import stacked
 from tickloom.jobs.publishing import ApiExport, Dashboard
+from tickloom.jobs.serving import Serving
 from tickloom.operators import summaries
 from tickloom.plans.scratch import scratch_folder
-from tickloom.queries.shared import NOTIONAL, STORED_AS_OF, UTC_ALERTS, UTC_TRADES, VWAP
+from tickloom.queries.shared import NOTIONAL, REFRESHES, STORED_AS_OF, UTC_ALERTS, UTC_TRADES, VWAP
 from tickloom.sources.datasets import read_table
+from tickloom.sources.growth import TimedLog
 
 
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,3 +227,42 @@ EXPORT_API_SUMMARIES_SQL = " UNION ALL ".join(
         ),
     ]
 )
+
+
+def serving_refresh_cycle(
+    spark: SparkSession, data_dir: str, refreshes: Sequence[datetime] = REFRESHES
+) -> DataFrame:
+    """Refresh panels and exports as rows arrive, and return what each refresh published."""
+    trades, alerts = (read_table(spark, data_dir, name) for name in ("trades", "alerts"))
+    serving, published = Serving(spark, scratch_folder(spark, "serving")), []
+    names = {"panel": "view_name", "endpoint": "view_name", "record_time": "shown_at"}
+    for number, as_of in enumerate(refreshes, 1):
+        until = as_of if number < len(refreshes) else None
+        arrived = TimedLog(trades, "stored_at", until), TimedLog(alerts, "created_at", until)
+        serving.refresh(*arrived, as_of)
+        panels = serving.dashboard.read().withColumn("field", F.lit(""))
+        for target, rows in {"dashboard": panels, "api": serving.export.read_figures()}.items():
+            labels = {"refresh_no": F.lit(number), "target": F.lit(target)}
+            published.append(rows.withColumnsRenamed(names).withColumns(labels))
+    figures = ["symbol", "shown_at", "amount", "volume", "trade_count", "label", "message"]
+    key = ["refresh_no", "target", "view_name", "row_no", "field"]
+    return stacked(published).select(*key, *figures)
+
+
+def _refresh_sql(number: int, as_of: datetime) -> str:
+    published = f"""
+SELECT {number} AS refresh_no, 'dashboard' AS target, panel AS view_name, row_no, '' AS field,
+       * EXCLUDE (panel, row_no)
+FROM ({DASHBOARD_REFRESH_SQL})
+UNION ALL SELECT {number}, 'api', *, NULL, NULL, NULL, NULL FROM ({EXPORT_API_SUMMARIES_SQL})"""
+    published = published.replace(f"{STORED_AS_OF:%F %T}", f"{as_of:%F %T}")
+    if number == len(REFRESHES):
+        return published
+    arrived = f"<= epoch_us(TIMESTAMP '{as_of:%F %T}')"
+    published = published.replace("FROM trades", f"FROM trades WHERE epoch_us(stored_at) {arrived}")
+    return published.replace("FROM alerts", f"FROM alerts WHERE epoch_us(created_at) {arrived}")
+
+
+SERVING_REFRESH_CYCLE_SQL = " UNION ALL ".join(
+    _refresh_sql(number, as_of) for number, as_of in enumerate(REFRESHES, 1)
+)

@@ -1,14 +1,21 @@
 """Jobs that create, load and maintain tables."""
 
-from datetime import datetime
+from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import instant
+from tickloom.functions.clock import HOUR, bucket_no, instant, utc_date
+from tickloom.functions.columns import stacked
+from tickloom.functions.money import total_notional
+from tickloom.jobs.compaction import compact
 from tickloom.jobs.incremental import MinuteBarTable, SymbolSummaryTable
 from tickloom.jobs.loading import backfill_from_frames, import_history
+from tickloom.jobs.restating import Restatement
+from tickloom.jobs.syncing import FolderDatabase, sync_tables
 from tickloom.plans.scratch import scratch_folder
+from tickloom.queries.alerts import REPLAY_ALERTS_SQL
+from tickloom.queries.audits import BAD_PRINTS_SQL, FIND_REPLAYED_TRADES_SQL
 from tickloom.queries.ingest import FLATTEN_FEED_FRAMES_SQL, validated_sql
 from tickloom.queries.shared import (
     BAR_COLUMNS,
@@ -20,8 +27,10 @@ from tickloom.queries.shared import (
 )
 from tickloom.schemas import TICK_POSITION, TRADE_FIELDS
 from tickloom.sources.datasets import read_table
+from tickloom.sources.files import Folder
+from tickloom.sources.growth import TimedLog
 from tickloom.sources.loads import Load
-from tickloom.sources.warehouse import LOAD, AppendTable, Warehouse
+from tickloom.sources.warehouse import AppendTable, Warehouse
 
 
 def warehouse_with_trades(spark: SparkSession, data_dir: str, label: str) -> Warehouse:
@@ -51,7 +60,7 @@ def create_and_load_tables(
 def _daily_contents(table: AppendTable) -> DataFrame:
     name = F.lit(table.name.rpartition(".")[2]).alias("table_name")
     return (
-        table.read()
+        table.folder.spark.table(table.name)
         .groupBy(name, F.col(table.day).alias("row_date"))
         .agg(
             F.count("*").alias("row_count"),
@@ -75,7 +84,7 @@ def backfill_trades_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed frames into a copy of the trades table, and return the added trades."""
     warehouse = warehouse_with_trades(spark, data_dir, "backfill")
     load = backfill_from_frames(warehouse, read_table(spark, data_dir, "feed_frames"))
-    added = warehouse.trades.read().where(F.col(LOAD) == load.name)
+    added = warehouse.trades.read().where(F.col("load_source") == load.source)
     return added.select(*TICK_POSITION, *TRADE_FIELDS)
 
 
@@ -121,3 +130,88 @@ UPSERT_MINUTE_BARS_SQL = f"""
 SELECT symbol, minute, {BAR_COLUMNS}, count(DISTINCT stored_at::DATE)::INT AS load_count,
        max(stored_at::DATE) AS last_load
 FROM {UTC_TRADES} GROUP BY ALL"""
+
+
+def compact_trades_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact a copy of the trades that has files per stored hour, and sum it up by day."""
+    table, load = Warehouse(spark, scratch_folder(spark, "compaction")).trades, Load("history")
+    table.create()
+    hourly = table.write(read_table(spark, data_dir, "trades"), load, bucket_no("stored_at", HOUR))
+    table.commit(hourly, load)
+    compact(table)
+    return (
+        table.read()
+        .groupBy("trade_date", "symbol")
+        .agg(
+            F.count("*").alias("trade_count"),
+            F.min("id").alias("min_id"),
+            F.max("id").alias("max_id"),
+            F.sum("volume").alias("total_volume"),
+            total_notional().alias("notional"),
+            F.count_if(F.col("trade_ts").isNull()).alias("null_trade_ts"),
+            F.max("stored_at").alias("last_stored_at"),
+        )
+    )
+
+
+COMPACT_TRADES_TABLE_SQL = f"""
+SELECT trade_date, symbol, count(*) AS trade_count, min(id) AS min_id, max(id) AS max_id,
+       sum(volume)::BIGINT AS total_volume, {NOTIONAL} AS notional,
+       count(*) - count(trade_ts) AS null_trade_ts, max(stored_at) AS last_stored_at
+FROM {UTC_TRADES} GROUP BY ALL"""
+
+
+def sync_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync a stand-in database after each stored day and once more, and return what it holds."""
+    folder = scratch_folder(spark, "sync")
+    target = FolderDatabase(spark, f"{folder}/database")
+    arrival = {"trades": "stored_at", "alerts": "created_at"}
+    tables = {name: read_table(spark, data_dir, name) for name in arrival}
+    days = stacked(
+        rows.select(utc_date(arrival[name]).alias("day")) for name, rows in tables.items()
+    )
+    day_ends = [datetime.combine(day, time.max) for (day,) in sorted(days.distinct().collect())]
+    for until in [*day_ends, None]:
+        sources = {name: TimedLog(rows, arrival[name], until) for name, rows in tables.items()}
+        sync_tables(sources, target, Folder(spark, f"{folder}/progress"))
+    held = stacked(target.read(name).withColumn("table_name", F.lit(name)) for name in tables)
+    others = ["stored_at", "alert_type", "message", "created_at"]
+    return held.select("table_name", "id", "run_no", *TRADE_FIELDS, *others)
+
+
+SYNC_TO_DATABASE_SQL = f"""
+SELECT table_name, id,
+       (dense_rank() OVER (ORDER BY coalesce(stored_at, created_at)::DATE))::INT AS run_no,
+       symbol, price, volume, trade_ts, ingested_at, stored_at, alert_type, message, created_at
+FROM (SELECT 'trades' AS table_name, * EXCLUDE (turn) FROM {UTC_TRADES}
+      UNION ALL BY NAME SELECT 'alerts' AS table_name, * EXCLUDE (turn) FROM {UTC_ALERTS})"""
+
+
+def restate_clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove twice-stored trades and bad prints, and report what that changes per symbol."""
+    restatement = Restatement(spark, scratch_folder(spark, "restatement"))
+    restatement.rebuild(read_table(spark, data_dir, "trades"))
+    return restatement.report()
+
+
+RESTATE_CLEAN_HISTORY_SQL = f"""
+WITH replayed AS MATERIALIZED ({FIND_REPLAYED_TRADES_SQL}),
+once AS MATERIALIZED (FROM trades ANTI JOIN replayed USING (id)),
+bad AS MATERIALIZED ({BAD_PRINTS_SQL.replace("FROM trades", "FROM once")}),
+clean AS MATERIALIZED (FROM once ANTI JOIN bad USING (id)),
+firings AS MATERIALIZED (
+    SELECT symbol, count(b.message) AS alert_count, count(*) - count(b.message) AS withdrawn,
+           count(*) - count(a.message) AS added,
+           count(*) FILTER (a.message <> b.message) AS reworded
+    FROM ({REPLAY_ALERTS_SQL}) a
+    FULL JOIN ({REPLAY_ALERTS_SQL.replace("FROM trades", "FROM clean")}) b
+    USING (trade_id, alert_type, symbol) GROUP BY ALL)
+SELECT symbol, coalesce(kept, 0) AS kept_count,
+       (SELECT count(*) FROM replayed WHERE symbol = s.symbol) AS replayed_count,
+       (SELECT count(*) FROM bad WHERE symbol = s.symbol) AS bad_print_count, vwap, low, high,
+       coalesce(alert_count, 0) AS alert_count, coalesce(withdrawn, 0) AS withdrawn_alerts,
+       coalesce(added, 0) AS added_alerts, coalesce(reworded, 0) AS reworded_alerts
+FROM (SELECT DISTINCT symbol FROM trades) s
+LEFT JOIN (SELECT symbol, count(*) AS kept, {VWAP} AS vwap, min(price) AS low, max(price) AS high
+           FROM clean GROUP BY ALL) USING (symbol)
+LEFT JOIN firings USING (symbol)"""

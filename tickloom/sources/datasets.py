@@ -10,13 +10,6 @@ from tickloom.sources.files import Folder
 # A backlog of files is worked off in micro-batches of this size.
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
-# Parsing JSON costs far more than reading it: this much of a file keeps a task busy.
-_JSON_BYTES_PER_TASK = 128 * 2**10
-# From this size on, Spark's own file splits give every core work.
-_SELF_SPLITTING_BYTES_PER_CORE = 4 * 2**20
-# The columns that hold JSON, each with a column that tells its rows apart.
-_JSON_COLUMNS = {"payload": "frame_id", "msg_value": "msg_offset"}
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder; it may be one file or a folder of files."""
@@ -28,15 +21,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_files(Folder(spark, table_path(data_dir, name)), INPUT_TABLES[name])
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, whole: bool = False) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow an input table as a stream of the files that land in it."""
-    return stream_files(Folder(spark, table_path(data_dir, name)), INPUT_TABLES[name], whole)
+    return stream_files(Folder(spark, table_path(data_dir, name)), INPUT_TABLES[name])
 
 
 def read_files(folder: Folder, schema: str, **options: str) -> DataFrame:
     """Read a folder of Parquet files, or a single such file."""
-    rows = folder.spark.read.schema(schema).options(**options).parquet(folder.path)
-    return _spread_json(rows, folder)
+    return folder.spark.read.schema(schema).options(**options).parquet(folder.path)
 
 
 def stream_files(folder: Folder, schema: str, whole: bool = False, **options: str) -> DataFrame:
@@ -48,20 +40,8 @@ def stream_files(folder: Folder, schema: str, whole: bool = False, **options: st
     reader = folder.spark.readStream.schema(schema).options(**options)
     if folder.is_file():
         # The file source takes a folder or a pattern, so a file is named by a pattern of one.
-        return _spread_json(reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", folder.path)), folder)
+        return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", folder.path))
     if not whole:
         cores = folder.spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
     return reader.parquet(folder.path)
-
-
-def _spread_json(rows: DataFrame, folder: Folder) -> DataFrame:
-    """Shuffle a table of JSON whose files are too small to give every core a split of its own."""
-    keys = [key for column, key in _JSON_COLUMNS.items() if column in rows.columns]
-    if not keys:
-        return rows
-    size, cores = folder.size(), folder.spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _JSON_BYTES_PER_TASK)
-    if tasks < 2 or size >= cores * _SELF_SPLITTING_BYTES_PER_CORE:
-        return rows
-    return rows.repartition(tasks, *keys)

@@ -44,9 +44,13 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def size(self) -> int:
-        """Bytes in all files below this path."""
-        return self._fs.getContentSummary(self._path).getLength()
+    def move_to(self, target: "Folder") -> bool:
+        return self._fs.rename(self._path, target._path)
+
+    def contents(self) -> tuple[int, int]:
+        """The number of files below this path, and their bytes."""
+        summary = self._fs.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
 
     def names(self, prefix: str = "") -> list[str]:
         """Sorted names of the entries that start with ``prefix``."""
@@ -73,13 +77,15 @@ class Folder:
         What ``fill`` returns, unless None, is kept as the note. If it fails, or the application
         dies, this folder does not come to exist.
         """
-        staged = self.parent / f"{_STAGING}/{uuid4().hex}"
+        name = uuid4().hex
+        staged = self.parent / f"{_STAGING}/{name}"
         staged.create()
         try:
             note = fill(staged)
             if note is not None:
                 staged._write_note(note)
-            if self.exists() or not self._fs.rename(staged._path, self._path):
+            # A rename onto a folder that has just appeared puts the staged one inside it.
+            if self.exists() or not staged.move_to(self) or (staged := self / name).exists():
                 raise FileExistsError(f"{self.path} was published by another writer")
         except Exception:
             staged.discard()

@@ -1,6 +1,5 @@
 """Named units of work, by which tables recognise what they have already taken in."""
 
-import re
 from dataclasses import dataclass
 
 
@@ -10,11 +9,3 @@ class Load:
 
     source: str
     number: int = 0
-
-    def __post_init__(self):
-        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", self.source):
-            raise ValueError(f"a load's source must be usable as a folder name: {self.source!r}")
-
-    @property
-    def name(self) -> str:
-        return f"{self.source}-{self.number}"

@@ -1,7 +1,7 @@
 """Folders that advance in numbered versions, and tables that are revised that way."""
 
-from collections import deque
 from collections.abc import Callable, Collection, Iterable, Sequence
+from time import monotonic
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,47 +13,61 @@ from tickloom.session import configure
 from tickloom.sources.files import Folder
 from tickloom.sources.loads import Load
 
+# For how long a reader can go on with files that a writer has superseded.
+RETAIN_SECONDS_SETTING = "spark.tickloom.retainSeconds"
+RETAIN_SECONDS = 6 * 3600
+
 _VERSION = "version-"
 _PART = "part"
 _WHOLE_TABLE = "all"
 
-# Readers that started this many versions ago can still finish.
-_READABLE_VERSIONS = 10
-
 
 class Versions:
-    """Subfolders published one after another by a single writer.
+    """Subfolders published one after another. Of two writers of the same one, the second fails.
 
-    The newest one's note records the loads taken in so far, so data and record appear together.
+    The newest one's note records each source's last load, so data and record appear together. A
+    marker names a recent version, which spares readers a listing of all of them.
     """
 
     def __init__(self, folder: Folder):
-        self.folder = folder
+        self.folder, self._markers = folder, folder / "_recent"
         self._newest: dict[str, Any] = {"number": 0, "loads": {}}
+        # The folders made here, the newest version last, with the time when each went out of use.
+        self._own: dict[str, float | None] = {}
 
     def current(self) -> dict[str, Any]:
-        """The newest version's note."""
-        names = self.folder.names(_VERSION)
-        if names and names[-1] != _version_name(self._newest["number"]):
-            self._newest = (self.folder / names[-1]).note()
+        """The newest version's note, with its ``number`` and its folder's name, ``version``."""
+        recent = self._markers.names() or self.folder.names(_VERSION) or [_version_name(0)]
+        number = max(int(recent[-1].removeprefix(_VERSION)), self._newest["number"])
+        while (self.folder / _version_name(number + 1)).exists():
+            number += 1
+        if number > self._newest["number"]:
+            self._newest = (self.folder / _version_name(number)).note()
         return self._newest
 
     def has(self, load: Load) -> bool:
         return self.current()["loads"].get(load.source, -1) >= load.number
 
-    def add(self, fill: Callable[[Folder, str], dict], load: Load | None = None) -> str:
-        """Publish the next version and return its name.
-
-        ``fill`` gets the folder to write to and that name, and returns the note.
-        """
-        current = self.current()
-        number = current["number"] + 1
-        name = _version_name(number)
-        loads = current["loads"] | ({load.source: load.number} if load else {})
-        (self.folder / name).publish(
-            lambda staged: fill(staged, name) | {"number": number, "loads": loads}
-        )
-        return name
+    def add(self, fill: Callable[[Folder, dict], dict], load: Load | None = None) -> None:
+        """Publish the next version. ``fill`` gets its folder and its note, and returns changes."""
+        note = dict(self.current())
+        note |= {"number": note["number"] + 1, "version": _version_name(note["number"] + 1)}
+        note["loads"] = note["loads"] | ({load.source: load.number} if load else {})
+        version, marker = self.folder / note["version"], self._markers / note["version"]
+        version.publish(lambda staged: note | fill(staged, note))
+        self._own[version.path] = None
+        if not any((self._markers / name).move_to(marker) for name in self._markers.names()):
+            marker.create()
+
+    def tidy(self, in_use: Iterable[str] = (), made: Iterable[str] = ()) -> None:
+        """After `add`, remove the folders that this writer made and that are long out of use."""
+        retain = float(self.folder.spark.conf.get(RETAIN_SECONDS_SETTING, str(RETAIN_SECONDS)))
+        self._own = dict.fromkeys(made) | self._own
+        for path in set(list(self._own)[:-1]).difference(in_use):
+            self._own[path] = self._own[path] or monotonic()
+            if monotonic() - self._own[path] >= retain:
+                Folder(self.folder.spark, path).discard()
+                del self._own[path]
 
 
 class SnapshotTable:
@@ -67,61 +81,55 @@ class SnapshotTable:
         self.spark = configure(spark)
         self.folder = Folder(spark, path)
         self.partition = partition
-        self._versions = Versions(self.folder)
-        self._written: set[str] = set()
-        self._recently_used: deque[set[str]] = deque(maxlen=_READABLE_VERSIONS + 1)
-
-    def exists(self) -> bool:
-        return self._versions.current()["number"] > 0
+        self.versions = Versions(self.folder)
 
     def has(self, load: Load) -> bool:
         """Whether the table already reflects ``load``."""
-        return self._versions.has(load)
-
-    def sources(self) -> list[str]:
-        """The sources from which the table has taken a load."""
-        return list(self._versions.current()["loads"])
+        return self.versions.has(load)
 
     def partitions(self) -> list[str]:
-        return sorted(self._versions.current().get("partitions", {}))
+        return sorted(self.versions.current().get("partitions", {}))
 
     def create(self, schema: StructType) -> None:
         """Make the table readable, and empty, unless it exists."""
-        if not self.exists():
-            self._versions.add(lambda *_: {"schema": schema.jsonValue(), "partitions": {}})
+        if not self.versions.current()["number"]:
+            self.versions.add(lambda *_: {"schema": schema.jsonValue(), "partitions": {}})
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
-        note = self._versions.current()
+        note = self.versions.current()
         if "schema" not in note:
             raise FileNotFoundError(f"no table at {self.folder.path}")
         paths = [
-            f"{self.folder.path}/{place}"
-            for name, place in note["partitions"].items()
+            f"{self.folder.path}/{version}/{_PART}={name}"
+            for name, version in note["partitions"].items()
             if partitions is None or name in partitions
         ]
         return self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(*paths)
 
     def replace(
-        self, rows: DataFrame, load: Load | None = None, partitions: Collection[str] | None = None
+        self,
+        rows: DataFrame,
+        load: Load | None = None,
+        partitions: Collection[str] | None = None,
+        **noted: Any,
     ) -> None:
         """Put ``rows`` in the place of the given partitions, or of the whole table."""
-        before = self._versions.current().get("partitions", {})
+        before = self.versions.current().get("partitions", {})
         replaced = before if partitions is None else partitions
-        after = {name: place for name, place in before.items() if name not in replaced}
+        after = {name: version for name, version in before.items() if name not in replaced}
 
-        def fill(staged: Folder, version: str) -> dict:
+        def fill(staged: Folder, note: dict) -> dict:
             named = rows.withColumn(_PART, self._partition_name())
             named.write.mode("append").partitionBy(_PART).parquet(staged.path)
-            written = {
-                name.split("=")[1]: f"{version}/{name}" for name in staged.names(f"{_PART}=")
-            }
-            if strays := written.keys() & after.keys():
+            written = {name.split("=")[1] for name in staged.names(f"{_PART}=")}
+            if strays := written & after.keys():
                 raise ValueError(f"rows belong to partitions that are kept: {sorted(strays)}")
-            after.update(written)
-            return {"schema": rows.schema.jsonValue(), "partitions": after}
+            after.update(dict.fromkeys(written, note["version"]))
+            return {"schema": rows.schema.jsonValue(), "partitions": after, **noted}
 
-        self._tidy(self._versions.add(fill, load), after.values())
+        self.versions.add(fill, load)
+        self.versions.tidy(f"{self.folder.path}/{version}" for version in after.values())
 
     def upsert(
         self, changes: DataFrame, load: Load, merge: Callable[[DataFrame], DataFrame]
@@ -143,14 +151,6 @@ class SnapshotTable:
     def _partitions_of(self, rows: DataFrame) -> Sequence[str]:
         return rows.agg(F.collect_set(self._partition_name())).first()[0]
 
-    def _tidy(self, written: str, places: Iterable[str]) -> None:
-        """Remove the long-superseded versions, but only those that this writer made itself."""
-        self._written.add(written)
-        self._recently_used.append({written, *(place.split("/")[0] for place in places)})
-        for version in self._written.difference(*self._recently_used):
-            (self.folder / version).discard()
-            self._written.remove(version)
-
 
 def _version_name(number: int) -> str:
     return f"{_VERSION}{number:012d}"

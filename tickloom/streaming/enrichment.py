@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tickloom.functions.clock import HOUR, SECOND, bucket_no, utc_date
+from tickloom.functions.clock import HOUR, SECOND, bucket_no, time_span
 from tickloom.functions.money import change_pct, exact_pct
+from tickloom.jobs.compaction import compact_crowded_days
 from tickloom.operators.alert_log import trading_after_alerts
 from tickloom.operators.bars import daily_closes, priced
 from tickloom.operators.ingest import accepted_trades
@@ -57,6 +58,7 @@ class MovesFromClose:
             with cached(batch), cached(_prior_closes(batch, closes)) as prior:
                 moves = join_lookup(batch, prior, SYMBOL_DAY).where(is_far)
                 self.table.append(moves.withColumn("change_pct", change_pct(price, close)), load)
+            compact_crowded_days(self.table)
 
         return start_batches(live.drop("volume", "trade_ts"), self.checkpoint, flag, interval)
 
@@ -99,14 +101,15 @@ class AlertFollowups:
         # The trades join the history last, so a batch that is repeated cannot meet them twice.
         if not self.table.has(load):
             shares = self._shares_of_new_trades(alerts, trades)
-            if self.seen.loads():
+            if self.seen.parts():
                 shares = shares.unionByName(self._shares_of_seen_trades(alerts))
             self.table.upsert(shares, load, lambda rows: merge_tallies(rows, *_ALERT))
         self.seen.append(trades, load)
+        compact_crowded_days(self.seen)
 
     def _shares_of_new_trades(self, new_alerts: DataFrame, trades: DataFrame) -> DataFrame:
         alerts = new_alerts.withColumn("is_new", F.lit(True))
-        if (hours := self.table.partitions()) and (span := _span(trades, "ingested_at")):
+        if (hours := self.table.partitions()) and (span := time_span(trades, "ingested_at")):
             reached = range((span[0] - self.seconds * SECOND) // HOUR, span[1] // HOUR + 1)
             known = self.table.read([hour for hour in hours if int(hour) in reached])
             alerts = alerts.unionByName(known.select(*_ALERT, F.lit(False).alias("is_new")))
@@ -114,14 +117,8 @@ class AlertFollowups:
         return shares.where(F.col("is_new") | (F.col("trade_count") > 0)).drop("is_new")
 
     def _shares_of_seen_trades(self, new_alerts: DataFrame) -> DataFrame:
-        first, last = _span(new_alerts, "created_at") or (0, 0)
-        since, until = (
-            F.timestamp_micros(F.lit(at)) for at in (first, last + self.seconds * SECOND)
-        )
-        trades = self.seen.read().where(
-            F.col("trade_date").between(utc_date(since), utc_date(until))
-            & F.col("ingested_at").between(since, until)
-        )
+        first, last = time_span(new_alerts, "created_at") or (0, 0)
+        trades = self.seen.read_between(first, last + self.seconds * SECOND)
         return trading_after_alerts(new_alerts, trades, self.seconds)
 
 
@@ -138,9 +135,3 @@ def _prior_closes(trades: DataFrame, closes: DataFrame) -> DataFrame:
             F.max("close_date").alias("close_date"),
         )
     )
-
-
-def _span(rows: DataFrame, time: str) -> tuple[int, int] | None:
-    """The earliest and the latest time in epoch microseconds, if there are rows."""
-    first, last = rows.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
-    return None if first is None else (first, last)
