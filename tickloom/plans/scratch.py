@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.session import configure
 from tickloom.sources.files import Folder
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _written: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
@@ -33,11 +35,13 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     That cuts the lineage, lets several passes share one computation, and shows the planner the
-    true size, so that it broadcasts the result only if it is small.
+    true size, so that it broadcasts the result only if it is small. The shuffle files behind the
+    result are freed at once, since nothing will read them again.
     """
     spark = configure(rows.sparkSession)
     folder = Folder(spark, scratch_folder(spark, "step"))
-    rows.write.parquet(f"{folder.path}/rows", partitionBy=partition_by)
+    with _switched_on(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(f"{folder.path}/rows", partitionBy=partition_by)
     written = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _written[written] = folder
     return written
@@ -66,3 +70,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Switch a setting on within a block, unless the session has a value for it."""
+    if unset := spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(setting)
