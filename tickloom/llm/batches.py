@@ -14,12 +14,8 @@ from tickloom.session import ship_with_tasks
 BATCH_BYTES = 4 * 2**20
 BATCH_ROWS = 4096
 
-SETTINGS = {
-    # A row can be a whole book, so batches are bounded in bytes.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
-    # Each step's result is written out, after which its shuffle files only take up disk.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+# A row can be a whole book, so what Spark sends at once is bounded in bytes as well.
+_SENT_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[Sequence]
 
@@ -35,8 +31,8 @@ def map_tasks(
     A batch holds at most `BATCH_ROWS` rows, and ``batch_bytes`` of text besides its last row.
     """
     ship_with_tasks()
-    for key, value in SETTINGS.items():
-        rows.sparkSession.conf.set(key, rows.sparkSession.conf.get(key, value))
+    settings = rows.sparkSession.conf
+    settings.set(_SENT_BYTES, settings.get(_SENT_BYTES, str(BATCH_BYTES)))
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
