@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
-A stage takes ``(spark, docs, sf_dir)`` and learns what it needs from its own input. All but the last
-return the columns of the documents table and drop any others; an empty input gives an empty output.
-Rows without a ``doc_id`` are dropped, and rows that share one count as the one with the greatest text.
+A stage takes ``(spark, docs, sf_dir)`` and learns what it needs from its own input. All but the
+last return the columns of the documents table and drop any others; an empty input gives an empty
+output. Rows without a ``doc_id`` are dropped, and rows that share one count as the one with the
+greatest text.
 """
 
 from pyspark.sql import DataFrame, SparkSession
