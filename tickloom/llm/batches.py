@@ -48,9 +48,17 @@ def map_batches(
     work: Callable[[pa.RecordBatch], Columns],
     schema: StructType | str,
     batch_bytes: int = BATCH_BYTES,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """`map_tasks` for work that carries nothing from one batch to the next."""
-    return map_tasks(rows, lambda batches: map(work, batches), schema, batch_bytes)
+    """`map_tasks` for work on one batch at a time. Columns to ``carry`` follow its results."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            yield [*work(batch), *(batch[name] for name in carry)]
+
+    carried = [rows.schema[name] for name in carry]
+    return map_tasks(rows, run, StructType([*schema, *carried]), batch_bytes)
 
 
 def _parts(batch: pa.RecordBatch, batch_bytes: int) -> Iterator[pa.RecordBatch]:

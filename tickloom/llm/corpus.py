@@ -39,9 +39,10 @@ def words_of(text: Column | str = "text") -> Column:
     return F.regexp_extract_all(text_or_empty(text), F.lit(WORD), 0)
 
 
-def texts_of(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, with a null text as an empty one."""
-    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+def texts_of(docs: DataFrame, *others: str) -> DataFrame:
+    """Only ``doc_id``, ``text`` and the named ``others``, with a null text as an empty one."""
+    typed = docs.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": text_or_empty()})
+    return typed.select(*dict.fromkeys(["doc_id", "text", *others]))
 
 
 def in_fold(fold: int, folds: int) -> Column:

@@ -49,17 +49,15 @@ def fingerprint_texts(
     per batch. A null or empty text has the empty fingerprint.
     """
     columns = columns or {"text": "fingerprint"}
-    others = rows.drop(*columns, *columns.values()).schema.fields
+    others = rows.drop(*columns, *columns.values()).columns
     texts = rows.withColumns({name: text_or_empty(name) for name in columns})
-    names, carried = list(columns), [field.name for field in others]
 
     def sign(batch):
         once = cache(lambda text: fingerprint(text, size))
-        signed = [list(map(once, objects(batch[name]))) for name in names]
-        return [*batch.select(carried).columns, *signed]
+        return [list(map(once, objects(batch[name]))) for name in columns]
 
-    new = [StructField(name, StringType()) for name in columns.values()]
-    return map_batches(texts, sign, StructType([*others, *new]))
+    schema = StructType([StructField(name, StringType()) for name in columns.values()])
+    return map_batches(texts, sign, schema, carry=others).select(*others, *schema.names)
 
 
 def likeness(left: Column | str, right: Column | str, size: int = SIGNATURE_SIZE) -> Column:

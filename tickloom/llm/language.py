@@ -7,6 +7,7 @@ The n-grams are the runs of one to three characters in each lower-cased word, wh
 of letters with a space on either side. Equally frequent n-grams are ranked in code point order.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -66,8 +67,10 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> LanguagePro
     return LanguageProfiles(dict(profiles), size)
 
 
-def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` for every row, whatever its id.
+def identify_languages(
+    docs: DataFrame, profiles: LanguageProfiles, carry: Sequence[str] = ()
+) -> DataFrame:
+    """For every row, whatever its ``doc_id``: ``lang_pred``, ``score`` and columns to ``carry``.
 
     The distance to a language sums how far each n-gram of the document's profile is out of place
     there; one that is missing counts as the profile's size. The score is one minus the distance
@@ -95,7 +98,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
         return batch["doc_id"], pa.array([*names, UNDETERMINED]).take(nearest), score
 
     schema = "doc_id BIGINT, lang_pred STRING, score DOUBLE"
-    return map_batches(texts_of(docs), identify, schema, _BATCH_BYTES)
+    return map_batches(texts_of(docs, *carry), identify, schema, _BATCH_BYTES, carry)
 
 
 def _document_profiles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

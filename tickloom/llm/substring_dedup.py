@@ -15,7 +15,7 @@ whole window. Hashes only route text: matches are made on the words themselves,
 exact.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
@@ -123,6 +123,7 @@ def remove_repeats(
     window: int = WINDOW,
     broadcast_bytes: int = BROADCAST_BYTES,
     stream_bytes: int = STREAM_BYTES,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Per document: ``n_words``, ``n_removed``, the removed word ``spans`` and the ``text`` left.
 
@@ -130,9 +131,11 @@ def remove_repeats(
     the input, in the same document too. No occurrence is favoured, so exact copies all lose
     everything. A span goes with the white space after it, and the rest of the text stays as it was.
     A null text stays null and has no words. See `one_per_id` for null and repeated ids. The two
-    sizes decide where the work is done, never the result.
+    sizes decide where the work is done, never the result. Further columns to ``carry`` are passed
+    on.
     """
-    docs = one_per_id(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
+    typed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *carry)
+    docs = one_per_id(typed)
     undecided, phrase = texts_of(docs).withColumn("start", F.lit(0).cast("long")), (window + 1) // 2
     spans = None
     while spans is None or not undecided.isEmpty():
@@ -148,7 +151,7 @@ def remove_repeats(
         "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, "
         "spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, text STRING"
     )
-    return map_batches(docs.join(per_doc, "doc_id", "left"), _cut_spans, schema)
+    return map_batches(docs.join(per_doc, "doc_id", "left"), _cut_spans, schema, carry=carry)
 
 
 def _route(passages: DataFrame, window: int, phrase: int) -> DataFrame:
