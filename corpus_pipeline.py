@@ -30,9 +30,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     profiles = learn_profiles(docs)
     if not profiles.grams:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    known = identify_languages(docs, profiles).where(F.col("score") >= MIN_LANGUAGE_SCORE)
-    labelled = docs.join(known, "doc_id").withColumn("lang", F.coalesce("lang", "lang_pred"))
-    return labelled.select(DOCUMENT_COLUMNS)
+    return (
+        identify_languages(docs, profiles, carry=DOCUMENT_COLUMNS[1:])
+        .where(F.col("score") >= MIN_LANGUAGE_SCORE)
+        .withColumn("lang", F.coalesce("lang", "lang_pred"))
+        .select(DOCUMENT_COLUMNS)
+    )
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +58,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     docs = _documents(docs)
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    cut = remove_repeats(docs).join(docs.drop("text"), "doc_id")
+    cut = remove_repeats(docs, carry=DOCUMENT_COLUMNS[2:])
     return cut.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
 
 
