@@ -20,7 +20,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = self._java("org.apache.hadoop.fs.Path")(self.path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -55,12 +55,7 @@ class Folder:
     def names(self, prefix: str = "") -> list[str]:
         """Sorted names of the entries that start with ``prefix``."""
         entries = self._fs.listStatus(self._path) if self.exists() else []
-        if not len(entries):
-            return []
-        # Printed as "{parent/a,parent/b}", a long listing costs one call to the JVM, not thousands.
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        names = f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
+        names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if name.startswith(prefix))
 
     def note(self) -> Any:
@@ -104,9 +99,6 @@ class Folder:
         else:
             self._fs.delete(self._path, True)
 
-    def _java(self, class_name: str) -> Any:
-        return getattr(self.spark._jvm, class_name)
-
     def _write_note(self, note: Any) -> None:
         stream = self._fs.create((self / _NOTE)._path, False)
         try:

@@ -1,6 +1,6 @@
 """Folders that advance in numbered versions, and tables that are revised that way."""
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable
 from time import monotonic
 from typing import Any
 
@@ -142,15 +142,12 @@ class SnapshotTable:
             self.replace(merge(changes.unionByName(self.read())), load)
             return
         with cached(changes):
-            touched = self._partitions_of(changes)
+            touched = changes.agg(F.collect_set(self._partition_name())).first()[0]
             self.replace(merge(changes.unionByName(self.read(touched))), load, touched)
 
     def _partition_name(self) -> Column:
         return F.lit(_WHOLE_TABLE) if self.partition is None else self.partition.cast("string")
 
-    def _partitions_of(self, rows: DataFrame) -> Sequence[str]:
-        return rows.agg(F.collect_set(self._partition_name())).first()[0]
-
 
 def _version_name(number: int) -> str:
     return f"{_VERSION}{number:012d}"
