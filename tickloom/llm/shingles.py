@@ -19,7 +19,7 @@ from tickloom.llm.batches import (
     raw_bytes,
     run_bounds,
 )
-from tickloom.llm.words import gram_hashes, split_words
+from tickloom.llm.words import gram_hashes, scramble, split_words
 
 # One task counts the shingles of this much text: at most eight million, and usually under three.
 TEXT_BYTES_PER_BUCKET = 16 * 2**20
@@ -47,7 +47,8 @@ def private_shingles(texts: DataFrame, size: int) -> DataFrame:
 
     Documents with none have no row. Shingles are dealt into buckets, and travel as packed arrays of
     32-bit tags rather than as rows. Two tags may clash, which is why the count is a lower bound.
-    A shingle that repeats within a batch is sent once, so frequent ones load no bucket.
+    A shingle that repeats within a batch is sent once, so frequent ones load no bucket. The counts
+    travel back to their documents as packed arrays too.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = texts.sparkSession.sparkContext.defaultParallelism
@@ -62,27 +63,45 @@ def private_shingles(texts: DataFrame, size: int) -> DataFrame:
         # A bucket's shingles go in the order of their documents, whose ids then compress well.
         keys = (bucket.astype(np.int64) * 2 + (np.diff(runs) > 1)) * len(shingles) + distinct
         parcel, distinct = np.divmod(np.sort(keys), max(len(shingles), 1))
-        parcels = run_bounds(parcel)
         holders = np.where(parcel % 2, 0, batch["doc_id"].to_numpy()[owners_of(offsets)[distinct]])
-        tags = shingles[distinct].astype(np.int32)
-        packed = [cut_bytes(parcels * each.itemsize, each) for each in (tags, holders)]
-        return parcel[parcels[:-1]] // 2, parcel[parcels[:-1]] % 2 == 1, *packed
+        parcel, *packed = _parcels(parcel, shingles[distinct].astype(np.int32), holders)
+        return parcel // 2, parcel % 2 == 1, *packed
 
-    def count(batches):
+    def find_private(batches):
         tags, holders, repeated = [], [], []
         for batch in batches:
             single = batch.filter(pc.invert(batch["repeated"]))
-            tags.append(raw_bytes(single["tags"])[1].view(np.int32))
-            holders.append(raw_bytes(single["holders"])[1].view(np.int64))
-            repeated.append(raw_bytes(batch["tags"].filter(batch["repeated"]))[1].view(np.int32))
+            tags.append(_unpacked(single["tags"], np.int32))
+            holders.append(_unpacked(single["holders"], np.int64))
+            repeated.append(_unpacked(batch["tags"].filter(batch["repeated"]), np.int32))
         if tags:
             holders = np.concatenate(holders)
             shared = pd.Index(np.concatenate(tags + repeated)).duplicated(keep=False)
-            yield np.unique(holders[~shared[: len(holders)]], return_counts=True)
-
-    parcels = map_batches(texts, deal, "bucket INT, repeated BOOLEAN, tags BINARY, holders BINARY")
-    return (
-        map_tasks(parcels.repartitionById(buckets, "bucket"), count, "doc_id BIGINT, n BIGINT")
-        .groupBy("doc_id")
-        .agg(F.sum("n").alias("n_private"))
-    )
+            holders, counts = np.unique(holders[~shared[: len(holders)]], return_counts=True)
+            home = (scramble(holders.view(np.uint64)) % buckets).astype(np.int32)
+            order = np.argsort(home, kind="stable")
+            yield _parcels(home[order], holders[order], counts[order].astype(np.int32))
+
+    def add_up(batches):
+        if batches := list(batches):
+            holders = np.concatenate([_unpacked(batch["holders"], np.int64) for batch in batches])
+            counts = np.concatenate([_unpacked(batch["counts"], np.int32) for batch in batches])
+            codes, doc_ids = pd.factorize(holders)
+            yield doc_ids, np.bincount(codes, counts).astype(np.int64)
+
+    def by_bucket(parcels: DataFrame, work, schema: str) -> DataFrame:
+        return map_tasks(parcels.repartitionById(buckets, "bucket"), work, schema)
+
+    dealt = map_batches(texts, deal, "bucket INT, repeated BOOLEAN, tags BINARY, holders BINARY")
+    found = by_bucket(dealt, find_private, "bucket INT, holders BINARY, counts BINARY")
+    return by_bucket(found, add_up, "doc_id BIGINT, n_private BIGINT")
+
+
+def _parcels(addresses: np.ndarray, *arrays: np.ndarray) -> tuple:
+    """Each of the sorted ``addresses`` once, with its stretch of every array as a binary value."""
+    bounds = run_bounds(addresses)
+    return addresses[bounds[:-1]], *(cut_bytes(bounds * each.itemsize, each) for each in arrays)
+
+
+def _unpacked(parcels: pa.Array, kind: type) -> np.ndarray:
+    return raw_bytes(parcels)[1].view(kind)
