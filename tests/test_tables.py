@@ -259,15 +259,14 @@ def test_serving_from_new_rows_equals_a_refresh_from_all(spark, warehouse, tmp_p
         [trade(4, 35, 99, 8, stored=DAY), trade(5, 1_825, 8, 16, "B")],
         [],
     ]
+    volumes = [[3, 4], [4, 10, 16], [4, 11, 16]]
     for number, (rows, seconds) in enumerate(zip(loads, [100, 1_830, 1_805])):
         alerts = table(spark, "alerts", [alert(number, seconds)])
         import_history(warehouse, table(spark, "trades", rows), alerts, Load("a", number))
         serving = Serving(spark, tmp_path / "serving")
         serving.refresh(warehouse.trades, warehouse.alerts, at(seconds))
         minutes = serving.export.read("volume_per_minute").select("volume")
-        assert sorted(
-            volume for (volume,) in rows_of(minutes)
-        ) == [[3, 4], [4, 10, 16], [4, 11, 16]][number]
+        assert sorted(volume for (volume,) in rows_of(minutes)) == volumes[number]
     whole = Dashboard(spark, tmp_path / "whole")
     whole.refresh(warehouse.trades.read(), warehouse.alerts.read(), at(1_805))
     assert_same_rows(rows_of(serving.dashboard.read()), rows_of(whole.read()))
