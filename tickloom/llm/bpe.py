@@ -146,7 +146,11 @@ class BytePairCodec:
 
 
 def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """``doc_id`` and the token ``ids`` of every row, whatever its id. A null text has no tokens."""
+    """``doc_id`` and the token ``ids`` of every row, whatever its id.
+
+    A null or empty text has no tokens, and repeated rows are each encoded. Texts of any length are
+    read whole, other columns are ignored, and no rows give no rows.
+    """
 
     def encode(batches):
         encoder = ChunkEncoder(codec.encoder())

@@ -40,7 +40,8 @@ def format_conversations(messages: DataFrame, branches: int | None = 1) -> DataF
 
     A span (``start`` from 0, ``length``; in code points) covers the text of one assistant turn,
     even an empty one. `best_paths` says which paths are chosen and what becomes of odd messages; no
-    messages give no rows. A path becomes one value, and so has to fit into one.
+    messages give no rows. A path becomes one value, and so has to fit into one. No text is cut
+    short, and other columns are ignored.
     """
     role = F.col("role")
     opener, closer = F.concat(F.lit(ROLE), escape(role), F.lit(TEXT)), F.lit(END_TEXT)

@@ -46,7 +46,8 @@ def fingerprint_texts(
 
     ``columns`` maps each text column to its new name. All rows stay, and so do other columns unless
     they have one of the new names. Equal texts have equal fingerprints, and are parsed only once
-    per batch. A null or empty text has the empty fingerprint.
+    per batch. A null or empty text has the empty fingerprint. Texts of any length are read whole,
+    and no rows give no rows.
     """
     columns = columns or {"text": "fingerprint"}
     others = rows.drop(*columns, *columns.values()).columns

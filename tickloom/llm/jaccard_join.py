@@ -45,7 +45,8 @@ def similarity_classes(
     Two documents link if the Jaccard similarity of their `shingle_sets` is at least ``threshold``.
     Shingles are compared as 64-bit hashes. A text that is null or has no word has no shingles and
     links with nothing. See `one_per_id` for null and repeated ids. ``slice_shingles`` bounds the
-    work of one tree and does not change the result.
+    work of one tree and does not change the result. Texts of any length are read whole, other
+    columns are ignored, and no rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")

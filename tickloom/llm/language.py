@@ -76,6 +76,7 @@ def identify_languages(
     there; one that is missing counts as the profile's size. The score is one minus the distance
     over the greatest possible. Of equally near languages the first by name wins. A text that is
     null or has no letter is ``und`` with score 0, and so is every text if no language was learned.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     names = sorted(profiles.grams)
     known = pd.Index(sorted({gram for grams in profiles.grams.values() for gram in grams}))

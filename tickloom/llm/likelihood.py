@@ -128,6 +128,7 @@ def score_documents(
 
     Fewer than ``common_words`` words can each make up more than that fraction of the tokens. Those
     are looked up in the tasks, and all others by a join, which therefore has no frequent keys.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     is_common = (F.col("times") > model.tokens / common_words) & (
         F.octet_length("word") <= COMMON_WORD_BYTES

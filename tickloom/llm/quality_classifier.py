@@ -73,6 +73,7 @@ def classify_quality(
     """``doc_id``, ``score`` from 0 to 1, and ``kept`` from ``min_score`` on, for every row.
 
     A text that is null or has no word scores 0. Ids play no part, so they may be null or repeated.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     weights, bias = classifier.weights, classifier.bias
 

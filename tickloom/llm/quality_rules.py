@@ -45,7 +45,8 @@ def judge_quality(docs: DataFrame, min_probability: float = 0.5) -> DataFrame:
     ``base_failed`` marks a text with under `MIN_WORDS` words, or with more than
     `MAX_REPEAT_PERCENT` of them in repeated phrases. Such a text is never kept, so neither is a
     null or empty one. Any other is kept from a posterior of ``min_probability`` on. Repeated rows
-    each count and each get a result, whatever their ids; no rows give no rows.
+    each count and each get a result, whatever their ids; no rows give no rows. Texts of any length
+    are read whole, and other columns are ignored.
     """
     signals = materialize(text_signals(docs).drop("text"))
     p_good = fit_rules(signals).probability_column(F.col("votes"))

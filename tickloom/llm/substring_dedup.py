@@ -131,8 +131,8 @@ def remove_repeats(
     the input, in the same document too. No occurrence is favoured, so exact copies all lose
     everything. A span goes with the white space after it, and the rest of the text stays as it was.
     A null text stays null and has no words. See `one_per_id` for null and repeated ids. The two
-    sizes decide where the work is done, never the result. Further columns to ``carry`` are passed
-    on.
+    sizes decide where the work is done, never the result. Texts of any length are read whole,
+    columns other than those to ``carry`` are ignored, and no rows give no rows.
     """
     typed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *carry)
     docs = one_per_id(typed)
