@@ -1,5 +1,8 @@
 """Running NumPy and Arrow code on small batches of rows."""
 
+import ctypes
+import gc
+import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -39,6 +42,7 @@ def map_tasks(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(part for batch in batches for part in _parts(batch, batch_bytes)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        _return_free_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -61,6 +65,14 @@ def map_batches(
     return map_tasks(rows, run, StructType([*schema, *carried]), batch_bytes)
 
 
+def _return_free_memory() -> None:
+    """Workers are reused, and would otherwise hold on to the peak of every earlier task."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _parts(batch: pa.RecordBatch, batch_bytes: int) -> Iterator[pa.RecordBatch]:
     sizes = np.zeros(len(batch), np.int64)
     for column in batch.columns:
