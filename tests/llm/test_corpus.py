@@ -4,11 +4,13 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns, words
+from tickloom.llm import corpus
 from tickloom.llm.batches import BATCH_ROWS, map_batches
 from tickloom.llm.corpus import in_fold, one_per_id, words_of
 from tickloom.llm.words import gram_hashes, sliding_minimum, split_words
@@ -39,6 +41,14 @@ def test_an_id_names_one_document(spark):
     assert sorted(rows_of(kept.select("doc_id", "text"))) == [(1, "c"), (2, "same")]
 
 
+@pytest.mark.parametrize("limit", [0, 10])
+def test_rejected_ids_go_whether_or_not_they_are_few(spark, monkeypatch, limit):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_IDS", limit)
+    docs = documents(spark, list("abcd"))
+    kept = corpus.without(docs, docs.where("doc_id % 2 = 1"))
+    assert sorted(rows_of(kept.select("text"))) == [("a",), ("c",)]
+
+
 def test_folds_follow_the_checksum_of_the_id(spark):
     ids = [*range(-5, 30), None]
     found = dict(rows_of(documents(spark, [""] * 36, ids).select("doc_id", in_fold(2, 4))))

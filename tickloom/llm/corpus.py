@@ -7,12 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import as_column
+from tickloom.plans.scratch import materialize
 from tickloom.sources.datasets import table_path
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 DOCUMENT_COLUMNS = [field.split()[0] for field in DOCUMENTS.split(",")]
 CONVERSATIONS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 
+MAX_BROADCAST_IDS = 2**20
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -67,3 +70,10 @@ def one_per_id(docs: DataFrame) -> DataFrame:
         .where("place = 1")
         .select("row.*")
     )
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose ids are not ``rejected``. Texts are shuffled only if those are many."""
+    ids = materialize(rejected.select("doc_id"))
+    few = ids.count() <= MAX_BROADCAST_IDS
+    return docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_anti")
