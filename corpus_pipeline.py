@@ -9,7 +9,7 @@ greatest text.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.corpus import DOCUMENT_COLUMNS, one_per_id, read_documents
+from tickloom.llm.corpus import DOCUMENT_COLUMNS, one_per_id, read_documents, without
 from tickloom.llm.jaccard_join import similarity_classes
 from tickloom.llm.language import identify_languages, learn_profiles
 from tickloom.llm.quality_rules import judge_quality
@@ -41,14 +41,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, which includes null, empty and very short texts."""
     docs = _documents(docs)
-    return docs.join(judge_quality(docs).where("NOT kept"), "doc_id", "left_anti")
+    return without(docs, judge_quality(docs).where("NOT kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each class of similar texts. Texts without words all stay."""
     docs = _documents(docs)
-    copies = similarity_classes(docs).where("doc_id != component_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    return without(docs, similarity_classes(docs).where("doc_id != component_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
