@@ -4,20 +4,16 @@ import json
 import re
 import zlib
 from collections.abc import Callable
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
-import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tickloom.llm.batches import as_lists, map_tasks, offsets_of, ranges
-from tickloom.llm.chunks import ChunkEncoder, byte_alphabet
+from tickloom.llm.chunks import PLAIN_LETTERS, ChunkEncoder, byte_alphabet
 from tickloom.llm.corpus import one_per_id, texts_of
 
-# Short runs of Latin text, which every Unicode version normalizes and classifies alike.
-_PLAIN_LATIN = re.compile(r"[\t-\r -~À-ɏ]{1,64}")
 _LOWER_CASING = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
@@ -26,10 +22,14 @@ _LOWER_CASING = [
 # The split pattern of lower-casing vocabularies that mark word ends and drop white space.
 _WORDS_AND_MARKS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLITTING = [
-    {"type": "Split", "pattern": {"Regex": _WORDS_AND_MARKS}, "behavior": "Removed", "invert": True},
+    {
+        "type": "Split",
+        "pattern": {"Regex": _WORDS_AND_MARKS},
+        "behavior": "Removed",
+        "invert": True,
+    },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-_REMEMBERED_WORDS = 2**17
 
 
 def cut_into_pieces(
@@ -38,8 +38,8 @@ def cut_into_pieces(
     """Tokenize each text, append ``end_id`` and cut the ids after every ``max_length``.
 
     A piece has its ``doc_id``, its ``start`` in the document, its ``length``, the document's
-    ``doc_tokens``, ``ids_crc32`` (over little-endian 32-bit ids) and, if wanted, the ``ids``. A null
-    or empty text is just the end token. See `one_per_id` for null and repeated ids, and
+    ``doc_tokens``, ``ids_crc32`` (over little-endian 32-bit ids) and, if wanted, the ``ids``. A
+    null or empty text is just the end token. See `one_per_id` for null and repeated ids, and
     `ChunkEncoder` for the tokenizers that suit.
     """
     description = Path(tokenizer_path).read_text(encoding="utf-8")
@@ -47,7 +47,8 @@ def cut_into_pieces(
     def cut(batches):
         encoder = None
         for batch in batches:
-            encoder = encoder or ChunkEncoder(_chunk_encoder(description))
+            if encoder is None:
+                encoder = ChunkEncoder(_chunk_encoder(description))
             offsets, ids = encoder.encode(batch["text"])
             ids, doc_tokens = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             pieces = -(-doc_tokens // max_length)
@@ -66,7 +67,7 @@ def _chunk_encoder(description: str) -> Callable[[str], list[int]]:
     """The tokenizer as a function from a short text to its ids.
 
     Most of its time goes into tracking offsets while it normalizes and splits. Where those steps
-    are known, plain Latin text is split here and handed straight to its BPE model.
+    are known, a plain word is lower-cased here and handed straight to its BPE model.
     """
     tokenizer, file = Tokenizer.from_str(description), json.loads(description)
     tokenizer.no_truncation()
@@ -75,25 +76,21 @@ def _chunk_encoder(description: str) -> Callable[[str], list[int]]:
     def encode_any(text: str) -> list[int]:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
-    if (file["normalizer"] or {}).get("normalizers") != _LOWER_CASING or (
-        (file["pre_tokenizer"] or {}).get("pretokenizers") != _WORD_SPLITTING
-        or not all("<|" in token["content"] for token in file["added_tokens"])
+    plain_word = re.compile(f"[ \n]*([{PLAIN_LETTERS}]+)").fullmatch
+    if (
+        (file["normalizer"] or {}).get("normalizers") != _LOWER_CASING
+        or (file["pre_tokenizer"] or {}).get("pretokenizers") != _WORD_SPLITTING
+        or any(plain_word(token["content"]) for token in file["added_tokens"])
     ):
         return encode_any
 
-    alphabet, model, split = byte_alphabet(), tokenizer.model, regex.compile(_WORDS_AND_MARKS).findall
-
-    @lru_cache(_REMEMBERED_WORDS)
-    def encode_word(word: str) -> tuple[int, ...]:
-        spelling = word if word.isascii() else word.encode().decode("latin-1").translate(alphabet)
-        return tuple([token.id for token in model.tokenize(spelling)])
+    alphabet, tokenize = byte_alphabet(), tokenizer.model.tokenize
 
     def encode(text: str) -> list[int]:
-        if "<|" in text or not _PLAIN_LATIN.fullmatch(text):
+        if not (match := plain_word(text)):
             return encode_any(text)
-        ids = []
-        for word in split(text.lower()):
-            ids += encode_word(word)
-        return ids
+        word = match[1].lower()
+        spelling = word if word.isascii() else word.encode().decode("latin-1").translate(alphabet)
+        return [token.id for token in tokenize(spelling)]
 
     return encode
