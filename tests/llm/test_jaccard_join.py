@@ -1,6 +1,7 @@
 """The R-tree and the similarity classes, against comparing every pair."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -17,17 +18,19 @@ from tickloom.llm.queries import NEAR_DUPLICATE_CLASSES_SQL, near_duplicate_clas
 
 
 def plain_classes(ids, texts, size, threshold):
+    """(id, shingles, class, links) for each text."""
     sets = {}
     for doc_id, own in zip(ids, (words(ascii_lower(text)) for text in texts)):
         sets[doc_id] = {
             tuple(own[at : at + size]) for at in range(max(len(own) - size + 1, 1)) if own
         }
-    label, least = {doc_id: doc_id for doc_id in ids}, Fraction(str(threshold))
+    label, least, links = {doc_id: doc_id for doc_id in ids}, Fraction(str(threshold)), Counter()
     for (a, one), (b, other) in combinations(sets.items(), 2):
         if one and len(one & other) >= least * len(one | other):
+            links.update([a, b])
             low, high = sorted([label[a], label[b]])
             label = {doc_id: low if value == high else value for doc_id, value in label.items()}
-    return [(doc_id, len(sets[doc_id]), label[doc_id]) for doc_id in ids]
+    return [(doc_id, len(sets[doc_id]), label[doc_id], links[doc_id]) for doc_id in ids]
 
 
 def family(rng, members, length):
@@ -42,6 +45,16 @@ def family(rng, members, length):
     return list(map(" ".join, texts))
 
 
+def related_texts(seed):
+    """The ids and texts of some families, of short look-alikes and of odd rows, with copies."""
+    rng = random.Random(seed)
+    shapes = [(90, 70), (40, 45), (10, 200), (8, 12), (2, 60)]
+    texts = [text for members, length in shapes for text in family(rng, members, length)]
+    texts += [" ".join(rng.choices("ab", k=rng.randrange(30))) for _ in range(40)]
+    texts += [*ODD_TEXTS, *ODD_TEXTS, "ONE", "one  TWO", "école", "École"]
+    return rng.sample(range(-(2**40), 2**40), len(texts)), texts
+
+
 def test_the_tree_finds_exactly_the_points_within_the_bound():
     rng = np.random.default_rng(0)
     points = (rng.integers(0, 9, (12, 1, 20)) + rng.integers(0, 2, (12, 50, 20))).reshape(-1, 20)
@@ -57,14 +70,18 @@ def test_the_tree_finds_exactly_the_points_within_the_bound():
     "size, threshold, slice_shingles", [(3, 0.9, 2**20), (5, 0.8, 1_000), (2, 0.85, 300)]
 )
 def test_classes_equal_comparing_every_pair(spark, size, threshold, slice_shingles):
-    rng = random.Random(size)
-    shapes = [(90, 70), (40, 45), (10, 200), (8, 12), (2, 60)]
-    texts = [text for members, length in shapes for text in family(rng, members, length)]
-    texts += [" ".join(rng.choices("ab", k=rng.randrange(30))) for _ in range(40)]
-    texts += [*ODD_TEXTS, *ODD_TEXTS, "ONE", "one  TWO", "école", "École"]
-    ids = rng.sample(range(-(2**40), 2**40), len(texts))
+    ids, texts = related_texts(size)
     docs = with_clashing_columns(documents(spark, texts, ids))
     found = similarity_classes(docs, size, threshold, slice_shingles)
+    expected = plain_classes(ids, texts, size, threshold)
+    assert_same_rows(rows_of(found), [row[:3] for row in expected])
+
+
+@pytest.mark.parametrize("size, threshold, slice_shingles", [(3, 0.9, 2**20), (2, 0.7, 5_000)])
+def test_every_link_is_counted_once(spark, size, threshold, slice_shingles):
+    ids, texts = related_texts(size)
+    docs = with_clashing_columns(documents(spark, texts, ids))
+    found = similarity_classes(docs, size, threshold, slice_shingles, count_links=True)
     assert_same_rows(rows_of(found), plain_classes(ids, texts, size, threshold))
 
 
@@ -80,6 +97,7 @@ def test_the_threshold_itself_links_and_an_id_counts_once(spark):
 
 def test_corpora_without_any_link(spark):
     assert similarity_classes(documents(spark, [])).isEmpty()
+    assert similarity_classes(documents(spark, []), count_links=True).isEmpty()
     found = similarity_classes(documents(spark, [prose(0, 30), prose(1, 30)]))
     assert sorted(rows_of(found)) == [(0, 26, 0), (1, 26, 1)]
 

@@ -59,41 +59,65 @@ def _packing_order(points: np.ndarray, members: np.ndarray) -> np.ndarray:
     return np.concatenate([_packing_order(points, part) for part in np.split(members, [half])])
 
 
-def merge_similar(
-    offsets: np.ndarray,
-    tokens: np.ndarray,
-    labels: np.ndarray,
-    probes: np.ndarray,
-    threshold: Fraction,
-) -> np.ndarray:
+class TokenSets:
+    """Sets that lie one after the other: set ``i`` is ``tokens[offsets[i]:offsets[i + 1]]``."""
+
+    def __init__(self, offsets: np.ndarray, tokens: np.ndarray):
+        self.sizes = np.diff(offsets)
+        codes, self._tokens = pd.factorize(tokens)
+        # A token of only one set is in no overlap. Leaving those out makes the bounds much tighter.
+        shared = np.bincount(codes)[codes] > 1
+        self._offsets, self._codes = offsets_of(shared)[offsets], codes[shared]
+        self._in_probe = np.zeros(len(self._tokens), bool)
+
+    def count_vectors(self) -> np.ndarray:
+        """One point per set, with about two tokens to a group."""
+        sets = len(self.sizes)
+        groups = int(np.clip(len(self._codes) // (2 * sets), MIN_GROUPS, MAX_GROUPS))
+        cells = owners_of(self._offsets) * groups + (self._tokens % groups)[self._codes]
+        counts = np.bincount(cells, minlength=sets * groups)
+        return counts.astype(np.min_scalar_type(counts.max())).reshape(sets, groups)
+
+    def overlaps(self, probe: int, others: np.ndarray) -> np.ndarray:
+        """How many tokens set ``probe`` shares with each of some other sets."""
+        starts = self._offsets[others]
+        lengths = self._offsets[others + 1] - starts
+        own = self._codes[self._offsets[probe] : self._offsets[probe + 1]]
+        self._in_probe[own] = True
+        hits = self._in_probe[self._codes[ranges(starts, lengths)]]
+        self._in_probe[own] = False
+        return np.diff(offsets_of(hits)[offsets_of(lengths)])
+
+
+class SimilarityIndex:
+    """Finds a set's links: the tree bounds its overlaps, and the survivors are verified."""
+
+    def __init__(self, sets: TokenSets, threshold: Fraction):
+        self._sets, self._threshold = sets, threshold
+        self._points = sets.count_vectors()
+        self._tree = CountTree(self._points, sets.sizes)
+
+    def partners(self, probe: int, wanted: np.ndarray) -> np.ndarray:
+        """The numbers of the sets that link with ``probe``, which must not itself be ``wanted``."""
+        sizes = self._sets.sizes
+        found = self._tree.search(self._points[probe], sizes[probe], self._threshold, wanted)
+        if not len(found):
+            return found
+        overlaps = self._sets.overlaps(probe, found)
+        return found[similar_enough(overlaps, sizes[probe], sizes[found], self._threshold)]
+
+
+def merge_similar(index: SimilarityIndex, labels: np.ndarray, probes: np.ndarray) -> np.ndarray:
     """Merge the class ``labels`` of sets along every link that has one of ``probes`` as an end.
 
     A merged class takes its least label. Pairs within a class are not compared, so a crowd of near
     copies costs about one verification per set.
     """
-    sizes, labels = np.diff(offsets), labels.copy()
-    codes, distinct = pd.factorize(tokens)
-    # A token of only one set is in no overlap. Leaving those out makes the bounds much tighter.
-    shared = np.bincount(codes)[codes] > 1
-    offsets, codes, tokens = offsets_of(shared)[offsets], codes[shared], tokens[shared]
-    groups = int(np.clip(len(tokens) // (2 * len(sizes)), MIN_GROUPS, MAX_GROUPS))
-    counts = np.bincount(owners_of(offsets) * groups + tokens % groups, None, len(sizes) * groups)
-    points = counts.astype(np.min_scalar_type(counts.max())).reshape(-1, groups)
-
-    tree, lengths = CountTree(points, sizes), np.diff(offsets)
-    in_probe, unvisited = np.zeros(len(distinct), bool), np.ones(len(sizes), bool)
+    labels, unvisited = labels.copy(), np.ones(len(labels), bool)
     for probe in probes:
         unvisited[probe] = False
-        wanted = unvisited & (labels != labels[probe])
-        found = tree.search(points[probe], sizes[probe], threshold, wanted)
-        if not len(found):
-            continue
-        own = codes[offsets[probe] : offsets[probe + 1]]
-        in_probe[own] = True
-        hits = in_probe[codes[ranges(offsets[found], lengths[found])]]
-        in_probe[own] = False
-        overlaps = np.add.reduceat(hits, offsets_of(lengths[found])[:-1], dtype=np.int64)
-        linked = found[similar_enough(overlaps, sizes[probe], sizes[found], threshold)]
-        merged = labels[np.append(linked, probe)]
-        labels[np.isin(labels, merged)] = merged.min()
+        linked = index.partners(probe, unvisited & (labels != labels[probe]))
+        if len(linked):
+            merged = labels[np.append(linked, probe)]
+            labels[np.isin(labels, merged)] = merged.min()
     return labels

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.batches import as_lists, from_lists, map_batches, offsets_of, run_bounds
 from tickloom.llm.corpus import one_per_id, texts_of
-from tickloom.llm.count_tree import merge_similar, similar_enough
+from tickloom.llm.count_tree import SimilarityIndex, TokenSets, merge_similar, similar_enough
 from tickloom.llm.shingles import private_shingles, shingle_sets
 from tickloom.plans.components import component_roots
 from tickloom.plans.scratch import materialize, release
@@ -39,6 +39,7 @@ def similarity_classes(
     shingle_words: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
     slice_shingles: int = SLICE_SHINGLES,
+    count_links: bool = False,
 ) -> DataFrame:
     """Per document: ``n_shingles`` and ``component_id``, the least id that its links lead to.
 
@@ -47,31 +48,40 @@ def similarity_classes(
     links with nothing. See `one_per_id` for null and repeated ids. ``slice_shingles`` bounds the
     work of one tree and does not change the result. Texts of any length are read whole, other
     columns are ignored, and no rows give no rows.
+
+    ``count_links`` adds ``n_links``, the number of other documents that each one links with, its
+    copies included. Classes alone need few of the links. Counting verifies them all, which for a
+    crowd of different near copies takes quadratic time, spread over tiles; no pair leaves a task.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10**6)
     shingled = materialize(_shingled(one_per_id(texts_of(docs)), shingle_words, least))
     hopeful = shingled.where("digest IS NOT NULL")
-    firsts = materialize(hopeful.groupBy("digest").agg(F.min("doc_id").alias("set_id")))
+    firsts = materialize(
+        hopeful.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"))
+    )
     sets = materialize(
         hopeful.selectExpr("doc_id AS set_id", "n_shingles AS size", "shingles").join(
             firsts, "set_id", "left_semi"
         )
     )
-    roots = component_roots(_links(sets, _blocks(sets, least), least, slice_shingles))
-    classes = materialize(
-        firsts.join(roots, F.expr("set_id = node"), "left").selectExpr(
-            "digest", "coalesce(root, set_id) AS root"
-        )
-    )
+    members = _blocks(sets, least)
+    roots = component_roots(_links(sets, members, least, slice_shingles))
+    classes = firsts.join(roots, F.expr("set_id = node"), "left")
+    results = {"component_id": F.coalesce("root", "set_id")}
+    if count_links:
+        counts = _link_counts(sets.join(firsts, "set_id"), members, least, slice_shingles)
+        classes = classes.join(counts, "set_id", "left")
+        results["n_links"] = F.coalesce("partners", F.lit(0)) + F.col("copies") - 1
+    classes = materialize(classes.withColumns(results).select("digest", *results))
     release(firsts, sets, roots)
-    alone = shingled.where("digest IS NULL").withColumn("root", F.col("doc_id"))
-    return (
-        hopeful.join(classes, "digest")
-        .unionByName(alone)
-        .selectExpr("doc_id", "n_shingles", "root AS component_id")
+
+    alone = shingled.where("digest IS NULL").withColumns(
+        {"component_id": F.col("doc_id"), "n_links": F.lit(0)}
     )
+    columns = ["doc_id", "n_shingles", *results]
+    return hopeful.join(classes, "digest").select(columns).union(alone.select(columns))
 
 
 def _shingled(texts: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
@@ -129,20 +139,9 @@ def _blocks(sets: DataFrame, least: Fraction) -> DataFrame:
 
 def _links(sets: DataFrame, members: DataFrame, least: Fraction, slice_shingles: int) -> DataFrame:
     """(``set_id``, ``root``) pairs that connect exactly the sets which links connect."""
-
-    def slices(rows: DataFrame, name: str) -> DataFrame:
-        weight = F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT)))
-        return materialize(rows.groupBy("block").agg(F.ceil(weight / slice_shingles).alias(name)))
-
-    def own(count: str) -> Column:
-        return F.pmod(F.xxhash64("set_id"), count)
-
-    def every(count: str) -> Column:
-        return F.sequence(F.lit(0), F.col(count) - 1)
-
     is_elected = F.col("set_id") == F.col("block")
-    sizes = slices(members, "slices")
-    joined_slices = F.when(is_elected, every("slices")).otherwise(F.array(own("slices")))
+    sizes = _slice_counts(members, slice_shingles)
+    joined_slices = F.when(is_elected, _every("slices")).otherwise(F.array(_own("slices")))
     within = members.join(sizes, "block").select(
         "block",
         F.explode(joined_slices).alias("slice"),
@@ -155,12 +154,12 @@ def _links(sets: DataFrame, members: DataFrame, least: Fraction, slice_shingles:
 
     sliced = found.join(sizes.where("slices > 1"), "block").where(~is_elected)
     strays = sliced.where("root != block")
-    visits = slices(strays, "visits")
+    visits = _slice_counts(strays, slice_shingles).withColumnRenamed("slices", "visits")
     visitors = strays.join(visits, "block").withColumns(
-        {"slice": F.explode(every("slices")), "visit": own("visits"), "probe": F.lit(True)}
+        {"slice": F.explode(_every("slices")), "visit": _own("visits"), "probe": F.lit(True)}
     )
     hosts = sliced.join(visits, "block").withColumns(
-        {"slice": own("slices"), "visit": F.explode(every("visits")), "probe": F.lit(False)}
+        {"slice": _own("slices"), "visit": F.explode(_every("visits")), "probe": F.lit(False)}
     )
     across = visitors.unionByName(hosts).select(within.columns)
     return found.union(_join_tiles(across, sets, least)).select("set_id", "root")
@@ -176,8 +175,8 @@ def _join_tiles(tiles: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame
         roots, labels = np.unique(tile["root"].to_numpy(), return_inverse=True)
         labels[roots[labels] == block] = -1
         probes = np.flatnonzero(tile["probe"].to_numpy())
-        offsets, tokens = from_lists(tile["shingles"].combine_chunks())
-        labels = merge_similar(offsets, tokens, labels, probes[np.argsort(labels[probes])], least)
+        index = SimilarityIndex(_token_sets(tile["shingles"]), least)
+        labels = merge_similar(index, labels, probes[np.argsort(labels[probes])])
         root = np.append(roots, block)[labels]
         return tile.select(["block", "set_id", "size"]).append_column("root", pa.array(root))
 
@@ -186,3 +185,61 @@ def _join_tiles(tiles: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame
         .groupBy("block", "slice", "visit")
         .applyInArrow(join_tile, "block BIGINT, set_id BIGINT, size BIGINT, root BIGINT")
     )
+
+
+def _link_counts(
+    sets: DataFrame, members: DataFrame, least: Fraction, slice_shingles: int
+) -> DataFrame:
+    """Per ``set_id``: ``partners``, the summed ``copies`` of the other sets that it links with.
+
+    Every slice of a block visits every slice. Two sets may meet in several blocks, and are counted
+    in the first of them.
+    """
+
+    def count_tile(tile: pa.Table) -> pa.Table:
+        set_ids, copies, probe = (tile[name].to_numpy() for name in ["set_id", "copies", "probe"])
+        index = SimilarityIndex(_token_sets(tile["shingles"]), least)
+        earlier_blocks = _token_sets(tile["earlier_blocks"])
+
+        def count(visitor: int) -> int:
+            linked = index.partners(visitor, ~probe & (set_ids != set_ids[visitor]))
+            return copies[linked[earlier_blocks.overlaps(visitor, linked) == 0]].sum()
+
+        partners = np.fromiter(map(count, np.flatnonzero(probe)), np.int64)
+        return pa.table({"set_id": set_ids[probe], "partners": partners})
+
+    sliced = members.join(_slice_counts(members, slice_shingles), "block")
+    own, every = _own("slices"), F.explode(_every("slices"))
+    visitors = sliced.withColumns({"slice": every, "visit": own, "probe": F.lit(True)})
+    hosts = sliced.withColumns({"slice": own, "visit": every, "probe": F.lit(False)})
+    blocks = members.groupBy("set_id").agg(F.collect_list("block").alias("blocks"))
+    earlier = F.filter("blocks", lambda other: other < F.col("block")).alias("earlier_blocks")
+    return (
+        visitors.unionByName(hosts)
+        .join(sets.join(blocks, "set_id"), "set_id")
+        .select("block", "slice", "visit", "probe", "set_id", "copies", "shingles", earlier)
+        .groupBy("block", "slice", "visit")
+        .applyInArrow(count_tile, "set_id BIGINT, partners BIGINT")
+        .groupBy("set_id")
+        .agg(F.sum("partners").alias("partners"))
+    )
+
+
+def _slice_counts(members: DataFrame, slice_shingles: int) -> DataFrame:
+    """How many ``slices`` each ``block`` needs."""
+    weight = F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT)))
+    slices = F.ceil(weight / slice_shingles).alias("slices")
+    return materialize(members.groupBy("block").agg(slices))
+
+
+def _own(slices: str) -> Column:
+    """The one of so many ``slices`` that a set belongs to."""
+    return F.pmod(F.xxhash64("set_id"), slices)
+
+
+def _every(slices: str) -> Column:
+    return F.sequence(F.lit(0), F.col(slices) - 1)
+
+
+def _token_sets(lists: pa.ChunkedArray) -> TokenSets:
+    return TokenSets(*from_lists(lists.combine_chunks()))
