@@ -1,7 +1,9 @@
 """Sets of word shingles, and how many of a document's shingles no other document has."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import replace
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,8 +23,10 @@ from tickloom.llm.batches import (
 )
 from tickloom.llm.words import gram_hashes, scramble, split_words
 
-# One task counts the shingles of this much text: at most eight million, and usually under three.
+# A bucket holds the shingles of this much text: at most eight million, and usually under three.
 TEXT_BYTES_PER_BUCKET = 16 * 2**20
+# With more buckets than this, a task counts several, one after the other.
+MAX_TASKS = 2**15
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -42,17 +46,24 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.searchsorted(firsts, offsets), shingles[firsts]
 
 
-def private_shingles(texts: DataFrame, size: int) -> DataFrame:
+def private_shingles(
+    texts: DataFrame,
+    size: int,
+    bucket_bytes: int = TEXT_BYTES_PER_BUCKET,
+    max_tasks: int = MAX_TASKS,
+) -> DataFrame:
     """``doc_id`` and ``n_private``, a lower bound on the shingles that only this document has.
 
     Documents with none have no row. Shingles are dealt into buckets, and travel as packed arrays of
     32-bit tags rather than as rows. Two tags may clash, which is why the count is a lower bound.
     A shingle that repeats within a batch is sent once, so frequent ones load no bucket. The counts
-    travel back to their documents as packed arrays too.
+    travel back to their documents as packed arrays too. A task holds one bucket at a time, so
+    ``bucket_bytes`` bounds its memory and ``max_tasks`` the shuffle's width, for any corpus.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    buckets = max(cores, math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET))
+    buckets = max(cores, math.ceil(text_bytes / bucket_bytes))
+    tasks = min(buckets, max_tasks)
 
     def deal(batch):
         offsets, shingles = shingle_sets(batch["text"], size)
@@ -67,36 +78,55 @@ def private_shingles(texts: DataFrame, size: int) -> DataFrame:
         parcel, *packed = _parcels(parcel, shingles[distinct].astype(np.int32), holders)
         return parcel // 2, parcel % 2 == 1, *packed
 
-    def find_private(batches):
-        tags, holders, repeated = [], [], []
-        for batch in batches:
-            single = batch.filter(pc.invert(batch["repeated"]))
-            tags.append(_unpacked(single["tags"], np.int32))
-            holders.append(_unpacked(single["holders"], np.int64))
-            repeated.append(_unpacked(batch["tags"].filter(batch["repeated"]), np.int32))
-        if tags:
-            holders = np.concatenate(holders)
-            shared = pd.Index(np.concatenate(tags + repeated)).duplicated(keep=False)
-            holders, counts = np.unique(holders[~shared[: len(holders)]], return_counts=True)
+    def find_private(bucket):
+        shared = _shared_tags(bucket)
+        for batch in bucket:
+            private = shared.get_indexer(_unpacked(batch["tags"], np.int32)) < 0
+            holders = _unpacked(batch["holders"], np.int64)[private]
+            holders, counts = np.unique(holders, return_counts=True)
             home = (scramble(holders.view(np.uint64)) % buckets).astype(np.int32)
             order = np.argsort(home, kind="stable")
             yield _parcels(home[order], holders[order], counts[order].astype(np.int32))
 
-    def add_up(batches):
-        if batches := list(batches):
-            holders = np.concatenate([_unpacked(batch["holders"], np.int64) for batch in batches])
-            counts = np.concatenate([_unpacked(batch["counts"], np.int32) for batch in batches])
-            codes, doc_ids = pd.factorize(holders)
-            yield doc_ids, np.bincount(codes, counts).astype(np.int64)
+    def add_up(bucket):
+        holders = np.concatenate([_unpacked(batch["holders"], np.int64) for batch in bucket])
+        counts = np.concatenate([_unpacked(batch["counts"], np.int32) for batch in bucket])
+        codes, doc_ids = pd.factorize(holders)
+        yield doc_ids, np.bincount(codes, counts).astype(np.int64)
 
     def by_bucket(parcels: DataFrame, work, schema: str) -> DataFrame:
-        return map_tasks(parcels.repartitionById(buckets, "bucket"), work, schema)
+        parcels = parcels.repartitionById(tasks, F.col("bucket") % tasks)
+        if tasks < buckets:
+            parcels = parcels.sortWithinPartitions("bucket")
+        return map_tasks(
+            parcels, lambda batches: chain.from_iterable(map(work, _buckets(batches))), schema
+        )
 
     dealt = map_batches(texts, deal, "bucket INT, repeated BOOLEAN, tags BINARY, holders BINARY")
     found = by_bucket(dealt, find_private, "bucket INT, holders BINARY, counts BINARY")
     return by_bucket(found, add_up, "doc_id BIGINT, n_private BIGINT")
 
 
+def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """The batches of one bucket at a time, from parcels that arrive ordered by bucket."""
+    parts = (
+        batch.slice(start, end - start)
+        for batch in batches
+        for start, end in pairwise(run_bounds(batch["bucket"].to_numpy()))
+    )
+    return (list(own) for _, own in groupby(parts, lambda part: part["bucket"][0].as_py()))
+
+
+def _shared_tags(bucket: list[pa.RecordBatch]) -> pd.Index:
+    """The tags that arrived twice, or marked as repeated. Sorting them needs no hash table."""
+    parcels = [batch["tags"] for batch in bucket]
+    parcels += [batch["tags"].filter(batch["repeated"]) for batch in bucket]
+    tags = np.concatenate([_unpacked(each, np.int32) for each in parcels])
+    tags.sort()
+    again = tags[1:][tags[1:] == tags[:-1]]
+    return pd.Index(again[run_bounds(again)[:-1]])
+
+
 def _parcels(addresses: np.ndarray, *arrays: np.ndarray) -> tuple:
     """Each of the sorted ``addresses`` once, with its stretch of every array as a binary value."""
     bounds = run_bounds(addresses)
