@@ -29,7 +29,8 @@ from tickloom.plans.scratch import materialize, release
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-SLICE_SHINGLES = 2**20
+# A tree is built over about 2 MB of hashes, so a crowd of near copies spreads over many tasks.
+SLICE_SHINGLES = 2**18
 # A set counts as at least this many shingles, which bounds the sets in a slice as well.
 _LEAST_WEIGHT = 256
 
