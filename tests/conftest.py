@@ -1,8 +1,10 @@
 import os
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
+from tickloom.plans.scratch import scratch_folder
 from tickloom.plans.slicing import SLICE_ROWS_SETTING
 from tickloom.session import build_session
 
@@ -38,6 +40,12 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def scratch(spark):
+    """The folder in which the session keeps its intermediate results."""
+    return Path(urlparse(scratch_folder(spark, "probe")).path).parent
+
+
 @pytest.fixture(params=[None, 9], ids=["whole keys", "sliced keys"])
 def any_slicing(request, spark):
     """Run a test once as it is, and once with every key of more than a few rows cut up."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -13,6 +14,7 @@ from tickloom.sources.files import Folder
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _written: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+_recorded: ContextVar[list[DataFrame]] = ContextVar("recorded")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -44,6 +46,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         rows.write.parquet(f"{folder.path}/rows", partitionBy=partition_by)
     written = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _written[written] = folder
+    _recorded.get([]).append(written)
     return written
 
 
@@ -61,6 +64,21 @@ def supersede(previous: DataFrame, rows: DataFrame) -> DataFrame:
     return written
 
 
+@contextmanager
+def recorded_steps() -> Iterator[list[DataFrame]]:
+    """List what this thread materializes within a block.
+
+    An operator cannot free the steps that its result still reads. A caller that has written the
+    result can `release` them all.
+    """
+    steps: list[DataFrame] = []
+    outer = _recorded.set(steps)
+    try:
+        yield steps
+    finally:
+        _recorded.reset(outer)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached within a block. Lost blocks are recomputed from the lineage."""
