@@ -15,7 +15,7 @@ from tickloom.llm.language import identify_languages, learn_profiles
 from tickloom.llm.quality_rules import judge_quality
 from tickloom.llm.queries import packing_plan
 from tickloom.llm.substring_dedup import remove_repeats
-from tickloom.plans.scratch import supersede
+from tickloom.plans.scratch import recorded_steps, release, supersede
 
 MIN_LANGUAGE_SCORE = 0.2
 
@@ -76,10 +76,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all `STAGES` to a folder's documents, writing each result out for the next to read."""
+    """Apply all `STAGES` to a folder's documents, writing each result out for the next to read.
+
+    Once a result is written, the result before it and the stage's intermediate files are freed.
+    """
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = supersede(docs, stage(spark, docs, sf_dir))
+        with recorded_steps() as steps:
+            result = stage(spark, docs, sf_dir)
+        docs = supersede(docs, result)
+        release(*steps)
     return docs
 
 
