@@ -24,7 +24,7 @@ PLANTED = {
 }
 
 
-def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, tmp_path):
+def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, tmp_path, scratch):
     texts = CLEAN | PLANTED
     langs = ["xx" if doc_id in CLEAN else None for doc_id in texts]
     docs = documents(spark, list(texts.values()), list(texts), langs)
@@ -39,7 +39,9 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, tm
         (n, text, "xx", None, len(text)) for n, text in expected.items()
     ]
 
+    earlier_steps = set(scratch.iterdir())
     packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert len(set(scratch.iterdir()) - earlier_steps) == 1
     assert sorted(rows_of(packed)) == sorted(rows_of(STAGES["packing"](spark, docs, str(tmp_path))))
 
 
