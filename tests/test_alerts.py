@@ -6,9 +6,10 @@ from decimal import Decimal
 import pytest
 
 from tests.builders import alert, at, body, land, message, table, trade
-from tests.compare import rows_of
+from tests.compare import assert_matches_sql, rows_of
 from tickloom.operators.alert_rules import AlertRules, detect_alerts, window_price_swings
 from tickloom.operators.cooldown import alert_cooldown
+from tickloom.queries.alerts import ALERT_THRESHOLD_SWEEP_SQL, alert_threshold_sweep
 from tickloom.queries.streams import alert_stream
 from tickloom.sources.topics import FolderTopic
 from tickloom.sources.warehouse import Warehouse
@@ -139,6 +140,20 @@ def test_window_and_thresholds_are_parameters(spark):
         AlertRules(window_seconds=0)
 
 
+def test_the_sweep_writes_no_copy_of_the_trades_for_a_burst(spark, tmp_path, any_slicing, scratch):
+    rng, written = random.Random(1), set(scratch.iterdir())
+    sizes = rng.choices([0, 10, 90, 900], [5, 40, 3, 1], k=500)
+    symbols = rng.choices(["AAA", "BBB"], [20, 1], k=500)
+    rows = [
+        trade(n, rng.randrange(2_400, 3_600) / 2, rng.randrange(97, 104), size, symbol)
+        for n, (size, symbol) in enumerate(zip(sizes, symbols))
+    ]
+    land(tmp_path, "trades", rows)
+    swept = alert_threshold_sweep(spark, str(tmp_path))
+    assert_matches_sql(swept, ALERT_THRESHOLD_SWEEP_SQL, tmp_path)
+    assert set(scratch.iterdir()) == written
+
+
 def test_swings_are_exact_where_the_price_rule_is_not(spark):
     swings = window_price_swings(table(spark, "trades", [trade(1, 0, 10), trade(2, 1, 10.2)]))
     assert rows_of(swings) == [(2, "AAA", Decimal("10.2"), 10, Decimal("10.2"), 2.0)]

@@ -25,7 +25,7 @@ from tickloom.plans.running import (
 from tickloom.plans.scratch import materialize, release, supersede
 from tickloom.plans.selection import exact_percentile
 from tickloom.plans.slicing import groups_fit_tasks, slice_hot_keys
-from tickloom.plans.sliding import Oldest, look_back, trailing
+from tickloom.plans.sliding import Oldest, look_back, trailing, trailing_by_width
 
 BRUTE_FORCE = {
     Total: sum,
@@ -104,6 +104,25 @@ def test_trailing_windows_of_measures_that_can_be_subtracted(spark, any_slicing,
     assert sorted(rows_of(found.select("id", *measures))) == expected
 
 
+@pytest.mark.parametrize("widths", [[40], [30, 60, 300]])
+def test_crowded_buckets_need_no_pass_per_width(spark, any_slicing, scratch, widths):
+    rng, written = random.Random(10), set(scratch.iterdir())
+    times = sorted(round(rng.gauss(0, rng.choice([40, 900]))) for _ in range(900))
+    rows = [(key, times[number], number, value) for key, _, number, value in sample_rows(10, 900)]
+    expected = []
+    for key, time, number, _ in rows:
+        answers = [number]
+        for width in widths:
+            window = [row for row in rows[: number + 1] if row[0] == key and row[1] >= time - width]
+            answers += [len(window), brute_force(window[:-1])[0], window[0][2]]
+        expected.append(tuple(answers))
+    kinds = {"size": Total(F.lit(1)), "prior": Total("value", Reach.BEFORE), "first": Oldest("id")}
+    windows = {width: {f"{name}_{width}": one for name, one in kinds.items()} for width in widths}
+    found = trailing_by_width(frame_of(spark, rows), ["key"], "time", "id", windows)
+    assert sorted(rows_of(found.drop("key", "time", "value"))) == expected
+    assert set(scratch.iterdir()) == written
+
+
 def test_looking_back_from_probes(spark, any_slicing):
     probes, facts = sample_rows(4, 60), sample_rows(5)
     expected = [
