@@ -4,6 +4,7 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import alert, at, body, land, message, table, trade
 from tests.compare import assert_matches_sql, rows_of
@@ -159,6 +160,20 @@ def test_swings_are_exact_where_the_price_rule_is_not(spark):
     assert rows_of(swings) == [(2, "AAA", Decimal("10.2"), 10, Decimal("10.2"), 2.0)]
 
 
+def test_swings_of_a_long_history_are_sorted_in_small_tasks(spark):
+    session, total, symbols = spark.newSession(), 1_000_000, 25
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    trades = session.range(total).select(
+        "id",
+        (F.col("id") % symbols).cast("string").alias("symbol"),
+        (F.col("id") % 2 + 10).cast("decimal(12,4)").alias("price"),
+        F.timestamp_millis(F.col("id") * 10).alias("ingested_at"),
+    )
+    per_task = window_price_swings(trades).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in rows_of(per_task)]
+    assert sum(sizes) == total - symbols and max(sizes) < 300_000
+
+
 def test_cooldown_equals_a_walk_through_the_log(spark, any_slicing):
     rng = random.Random(0)
     times = [rng.choice([rng.randrange(0, 7_200, 20), rng.uniform(0, 7_200)]) for _ in range(2_000)]

@@ -147,7 +147,7 @@ def _with_side(trades: DataFrame) -> DataFrame:
     nothing = {"inherited_price": F.lit(None), "inherited_side": F.lit(None)}
     within = slices.window().orderBy(*TRADE_ORDER)
     if slices.is_cut is None:
-        return _tick_rule(trades.withColumns(nothing), within)
+        return _tick_rule(slices.spread(trades).withColumns(nothing), within)
     endings = (
         slices.rows.where(slices.is_cut)
         .groupBy(*slices.keys, "price")
@@ -163,7 +163,7 @@ def _with_side(trades: DataFrame) -> DataFrame:
         .where("from_end = 1")
         .select(*slices.keys, *before)
     )
-    return _tick_rule(slices.attach(slices.rows, inherited), within)
+    return _tick_rule(slices.attach(slices.spread(slices.rows), inherited), within)
 
 
 def _tick_rule(trades: DataFrame, in_order: WindowSpec) -> DataFrame:
